@@ -1,4 +1,8 @@
-"""Positions and distances on the globe. Coordinates are degrees, distances metres."""
+"""Positions and distances on the globe. Coordinates are degrees, distances metres.
+
+The formulas are SQL text, so that the DataFrame operators and the catalog's SQL function share
+them. Their operands are column names, other SQL or numbers.
+"""
 
 import math
 
@@ -12,76 +16,81 @@ METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 POINT = ("latitude", "longitude")
 CENTRE = ("centre_lat", "centre_lng")
 
-# Shortcuts err by this share on the safe side, so that only the exact distance decides a near miss.
+# Shortcuts err by this much on the safe side, so that only the exact distance decides a near miss.
 MARGIN = 1e-6
 
+Operand = str | float
+
+
+def operand(value: Operand) -> str:
+    """A number or a piece of SQL, ready to stand in a formula."""
+    return f"({value})" if isinstance(value, str) else f"({float(value)!r}d)"
+
 
 def is_located() -> Column:
     """Whether a row has a latitude within ±90 and a longitude within ±180."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return F.expr("latitude >= -90 AND latitude <= 90 AND longitude >= -180 AND longitude <= 180")
 
 
-def _haversine(degrees: Column) -> Column:
-    return F.pow(F.sin(F.radians(degrees) / 2), 2)
+def _arc_sql(lat_gap: str, lng_gap: str, lat_a: str, lat_b: str) -> str:
+    # `least` skips nulls, so its cap of 1 has to vanish along with a missing coordinate.
+    return f"""{2 * EARTH_RADIUS_M}d * asin(sqrt(least(
+        pow(sin(radians({lat_gap}) / 2), 2)
+            + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_gap}) / 2), 2),
+        nvl2(({lat_gap}) + ({lng_gap}), 1d, NULL))))"""
 
 
-def _arc_m(lat_gap: Column, lng_gap: Column, lat_a: Column, lat_b: Column) -> Column:
-    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    share = _haversine(lat_gap) + narrowing * _haversine(lng_gap)
-    # `least` skips nulls, so the cap has to vanish along with a missing coordinate.
-    cap = F.when((lat_gap + lng_gap).isNotNull(), 1.0)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(share, cap)))
+def distance_sql(lat_a: Operand, lng_a: Operand, lat_b: Operand, lng_b: Operand) -> str:
+    """The great-circle distance by the haversine formula; null if a coordinate is."""
+    lat_a, lng_a, lat_b, lng_b = map(operand, (lat_a, lng_a, lat_b, lng_b))
+    return _arc_sql(f"{lat_b} - {lat_a}", f"{lng_b} - {lng_a}", lat_a, lat_b)
 
 
-def distance_m(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
-    """The great-circle distance by the haversine formula; null if a coordinate is."""
-    return _arc_m(lat_b - lat_a, lng_b - lng_a, lat_a, lat_b)
+def distance_m(lat_a: Operand, lng_a: Operand, lat_b: Operand, lng_b: Operand) -> Column:
+    """`distance_sql` as a column."""
+    return F.expr(distance_sql(lat_a, lng_a, lat_b, lng_b))
 
 
 def distance_from_centre() -> Column:
     """The distance between the centre and the point of a row that has both."""
-    return distance_m(*map(F.col, CENTRE + POINT))
+    return distance_m(*CENTRE, *POINT)
 
 
-def longitude_gap(lng_a: Column, lng_b: Column) -> Column:
+def longitude_gap_sql(lng_a: str, lng_b: str) -> str:
     """The degrees between two meridians, the shorter way."""
-    return 180 - F.abs(180 - F.abs(lng_a - lng_b))
-
-
-def distance_to_box(lat: Column, lng: Column, box: Column) -> Column:
-    """A lower bound on the distance to any point of `box`, a struct of south, north, west, east."""
-    lat_gap = F.greatest(box["south"] - lat, lat - box["north"], F.lit(0.0))
-    to_nearer_side = F.least(longitude_gap(lng, box["west"]), longitude_gap(lng, box["east"]))
-    lng_gap = F.when(lng.between(box["west"], box["east"]), 0.0).otherwise(to_nearer_side)
-    poleward = F.greatest(F.abs(box["south"]), F.abs(box["north"]))
-    return _arc_m(lat_gap, lng_gap, lat, poleward) * (1 - MARGIN) - MARGIN
+    return f"(180 - abs(180 - abs({lng_a} - {lng_b})))"
 
 
 def bounding_box() -> Column:
-    """Aggregate: the box of south, north, west and east around a group's points."""
-    return F.struct(
-        F.min("latitude").alias("south"),
-        F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"),
-        F.max("longitude").alias("east"),
+    """Aggregate: the `box` of south, north, west and east that holds a group's points."""
+    return F.expr(
+        """struct(min(latitude) AS south, max(latitude) AS north,
+                  min(longitude) AS west, max(longitude) AS east) AS box"""
     )
 
 
-def latitude_reach(radius_m: Column) -> Column:
+def distance_to_box() -> Column:
+    """A lower bound on the distance from a row's centre to any point in its `box`."""
+    lat_gap = "greatest(box.south - centre_lat, centre_lat - box.north, 0)"
+    to_west, to_east = (longitude_gap_sql("centre_lng", side) for side in ("box.west", "box.east"))
+    lng_gap = f"if(centre_lng < box.west OR centre_lng > box.east, least({to_west}, {to_east}), 0)"
+    arc = _arc_sql(lat_gap, lng_gap, "centre_lat", "greatest(abs(box.south), abs(box.north))")
+    return F.expr(f"{arc} * {1 - MARGIN}d - {MARGIN}d")
+
+
+def latitude_reach_sql(radius_m: Operand) -> str:
     """How many degrees a circle extends north and south of its centre, at most."""
-    return (radius_m + MARGIN) * ((1 + MARGIN) / METRES_PER_DEGREE)
+    return f"(({operand(radius_m)} + {MARGIN}d) * {(1 + MARGIN) / METRES_PER_DEGREE}d)"
 
 
-def longitude_reach(lat: Column, lat_reach: Column) -> Column:
+def longitude_reach_sql(lat: Operand, lat_reach: str) -> str:
     """How many degrees a circle extends east and west; 180 if it holds a pole."""
-    ratio = F.sin(F.radians(lat_reach)) / F.cos(F.radians(lat))
-    half_width = F.degrees(F.asin(F.least(ratio, F.lit(1.0))))
-    return F.when(F.abs(lat) + lat_reach < 90, half_width).otherwise(180.0)
+    ratio = f"sin(radians({lat_reach})) / cos(radians({operand(lat)}))"
+    return f"if(abs({operand(lat)}) + {lat_reach} < 90, degrees(asin(least({ratio}, 1))), 180)"
 
 
 def map_tile(zoom: int) -> tuple[Column, Column]:
     """The x and y of the web-map tile that holds a row's point."""
-    tiles = 2**zoom
-    x = (F.col("longitude") + 180) / 360 * tiles
-    y = (1 - F.asinh(F.tan(F.radians("latitude"))) / math.pi) / 2 * tiles
-    return F.floor(x).cast("int"), F.floor(y).cast("int")
+    x = f"(longitude + 180) / 360 * {2**zoom}"
+    y = f"(1 - asinh(tan(radians(latitude))) / pi()) / 2 * {2**zoom}"
+    return F.expr(f"int(floor({x}))"), F.expr(f"int(floor({y}))")

@@ -12,8 +12,8 @@ TREND_THRESHOLD_PCT = 10
 def finite_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent; null for 'NaN', '1e999', '5d' or junk."""
     decimal = text.rlike(r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
-    number = F.nullif(F.nullif(text.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
-    return F.when(decimal, number)
+    number = F.when(decimal, text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def whole_number(text: Column) -> Column:

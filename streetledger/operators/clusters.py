@@ -24,8 +24,8 @@ def linked_clusters(points: DataFrame, link_m: float) -> DataFrame:
 
     visitors = as_centres(positions).withColumnRenamed("cell", "home")
     visits = grid.cover(visitors, link_m).where(F.col("cell") > F.col("home"))
-    boxes = positions.groupBy("cell").agg(geo.bounding_box().alias("box"))
-    near_box = geo.distance_to_box(*map(F.col, geo.CENTRE), F.col("box")) <= link_m
+    boxes = positions.groupBy("cell").agg(geo.bounding_box())
+    near_box = geo.distance_to_box() <= link_m
     hopeful = balanced_join(
         visits.select(*geo.CENTRE, "home", "cell"), boxes, ["cell"], "left_semi", near_box
     )
@@ -34,7 +34,8 @@ def linked_clusters(points: DataFrame, link_m: float) -> DataFrame:
         hopeful, positions, ["cell"], "left_semi", geo.distance_from_centre() <= link_m
     )
 
-    components = connected_components(linked.select("home", "cell").toDF("a", "b"))
+    edges = linked.select("home", "cell").toDF("a", "b")
+    components = connected_components(edges, region=Grid.block(F.col("a")))
     labelled = balanced_join(members, components.toDF("cell", "cluster"), ["cell"], "left")
     return labelled.withColumn("cluster", F.coalesce("cluster", "cell")).drop("cell")
 
@@ -47,19 +48,18 @@ def spaced_subset(points: DataFrame, spacing_m: float) -> DataFrame:
     is repeatable and a steady share of the cells is settled per pass.
     """
     cell = Grid.with_diameter(spacing_m).cell()
-    rank = F.struct(F.xxhash64(*geo.POINT).alias("draw"), *geo.POINT)
+    best = F.min(F.struct(F.xxhash64(*geo.POINT), *geo.POINT)).alias("best")
     uncovered = points.select(*geo.POINT)
     chosen = [uncovered.limit(0)]
     while not uncovered.isEmpty():
-        nominees = uncovered.groupBy(cell).agg(F.min(rank).alias("best")).select("best.*").drop("draw")
-        winners = (
+        nominees = uncovered.groupBy(cell).agg(best).select("best.latitude", "best.longitude")
+        winners = materialise(
             radius_join(nominees, as_centres(nominees), spacing_m)
             .groupBy(*geo.CENTRE)
-            .agg(F.min(rank).alias("best"))
+            .agg(best)
             .where("best.latitude = centre_lat AND best.longitude = centre_lng")
             .select(*geo.CENTRE)
         )
-        winners = materialise(winners)
         chosen.append(as_points(winners))
         uncovered = materialise(beyond_radius(uncovered, winners, spacing_m))
     return union_all(chosen)

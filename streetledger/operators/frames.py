@@ -20,10 +20,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores but is costly to decode."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than cores but is costly to parse."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,12 +1,20 @@
-"""Iterative graph operators. Each needs a logarithmic number of passes and writes every one out."""
+"""Iterative graph operators. They need a logarithmic number of passes, and write each one out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.operators.frames import union_all
 from streetledger.operators.skew import balanced_join
 from streetledger.runtime.scratch import materialise
 
+# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_CHUNK = 100
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """Follow each `node` from `target` to target until one is its own target.
@@ -33,19 +41,41 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return union_all([*finished, latest]).select("node", F.col("target").alias("root"), "steps")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, region: Column) -> DataFrame:
     """Map each `node` of the undirected edges (`a`, `b`) to the least node of its `component`.
 
-    The least nodes themselves are absent. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until only stars remain.
+    Nodes are 64-bit numbers, and the least ones themselves are absent from the result. Tasks first
+    contract the edges of each `region`, an expression on `a` that groups nodes likely to be linked.
+    What spans regions is settled by the alternating large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    downhill = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    links = materialise(downhill.where(F.col("node") != F.col("parent")).distinct())
+    placed = edges.select("a", "b").distinct().withColumn("region", region)
+    gathered = placed.hint("rebalance", "region").sortWithinPartitions("region", "a", "b")
+    links = materialise(_contracted(gathered).distinct())
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace each chunk of edges with links from its nodes to the least that they reach in it."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends = [batch[end].to_numpy() for end in "ab" for batch in chunk]
+            nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+            a, b = np.split(places, 2)
+            least = np.arange(len(nodes))
+            while (least[a] != least[b]).any():
+                np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+                while (least != least[least]).any():
+                    least = least[least]
+            linked = nodes != nodes[least]
+            yield pa.record_batch({"node": nodes[linked], "parent": nodes[least][linked]})
+
+    return edges.select("a", "b").mapInArrow(stars, "node long, parent long")
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -67,5 +97,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node that has a parent is part of any other link."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    roles = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("is_parent").alias("is_root"))
-    return roles.where((F.col("is_root") == 0) & (F.col("links") > 1)).isEmpty()
+    tangled = (F.min("is_parent") == 0) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()

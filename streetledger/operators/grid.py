@@ -1,6 +1,7 @@
 """A grid of nearly square cells over the whole globe, which turns nearness into an equi-join."""
 
 import math
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ class Grid:
     Bands near a pole have few cells, so a circle covers about as many cells anywhere.
     """
 
-    def __init__(self, side_m: float | Column):
-        self._side = F.greatest(F.lit(side_m), F.lit(0.1)) / geo.METRES_PER_DEGREE
+    def __init__(self, side_m: geo.Operand):
+        self._side = f"(greatest({geo.operand(side_m)}, 0.1d) / {geo.METRES_PER_DEGREE}d)"
 
     @classmethod
-    def with_diameter(cls, diameter_m: float) -> "Grid":
+    def with_diameter(cls, diameter_m: float) -> Self:
         """A grid in which any two points of one cell lie within `diameter_m` of each other."""
         if diameter_m < 1:
             raise ValueError(f"The distance must be at least one metre, not {diameter_m}")
@@ -26,45 +27,47 @@ class Grid:
 
     def cell(self) -> Column:
         """The cell that holds a row's point."""
-        band = self._band(F.col("latitude"))
+        band = self._band("latitude")
         width = self._cells_in(band)
-        return self._identify(band, self._position(F.col("longitude"), width), width)
+        return F.expr(_cell_number(band, _position("longitude", width), width))
 
-    def cover(self, centres: DataFrame, radius_m: float | Column) -> DataFrame:
-        """One row per centre and `cell` that its circle may touch.
+    def cover(self, centres: DataFrame, radius_m: geo.Operand) -> DataFrame:
+        """One row per centre and `cell` that its circle may touch; none for a negative radius.
 
-        `lat_reach` and `lng_reach` give the circle's extent in degrees. A negative radius has no cell.
+        `lat_reach` and `lng_reach` give the circle's extent in degrees.
         """
-        lat, lng = map(F.col, geo.CENTRE)
-        lat_reach, lng_reach = F.col("lat_reach"), F.col("lng_reach")
-        band, width = F.col("_band"), F.col("_width")
-        south = self._band(F.greatest(lat - lat_reach, F.lit(-90.0)))
-        north = self._band(F.least(lat + lat_reach, F.lit(90.0)))
-        west = self._position(lng - lng_reach, width)
-        east = F.least(self._position(lng + lng_reach, width), west + width - 1)
+        south = self._band("greatest(centre_lat - lat_reach, -90)")
+        north = self._band("least(centre_lat + lat_reach, 90)")
+        west = _position("centre_lng - lng_reach", "_width")
+        east = f"least({_position('centre_lng + lng_reach', '_width')}, {west} + _width - 1)"
         return (
-            centres.where(F.lit(radius_m) >= 0)
-            .withColumn("lat_reach", geo.latitude_reach(F.lit(radius_m)))
-            .withColumn("lng_reach", geo.longitude_reach(lat, lat_reach))
-            .withColumn("_band", F.explode(F.sequence(south, north)))
-            .withColumn("_width", self._cells_in(band))
-            .withColumn("_position", F.explode(F.sequence(west, east)))
-            .withColumn("cell", self._identify(band, F.col("_position"), width))
+            centres.where(f"{geo.operand(radius_m)} >= 0")
+            .selectExpr("*", f"{geo.latitude_reach_sql(radius_m)} AS lat_reach")
+            .selectExpr("*", f"{geo.longitude_reach_sql('centre_lat', 'lat_reach')} AS lng_reach")
+            .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
+            .selectExpr("*", f"{self._cells_in('_band')} AS _width")
+            .selectExpr("*", f"explode(sequence({west}, {east})) AS _position")
+            .selectExpr("*", f"{_cell_number('_band', '_position', '_width')} AS cell")
             .drop("_band", "_width", "_position")
         )
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor(lat / self._side)
+    @staticmethod
+    def block(cell: Column) -> Column:
+        """The block of at most 1024 by 1024 cells that a cell belongs to."""
+        return cell.bitwiseAND(~(1023 << 32 | 1023))
 
-    def _cells_in(self, band: Column) -> Column:
-        widest_parallel = F.greatest(band, -band - 1) * self._side
-        return F.greatest(F.ceil(360 * F.cos(F.radians(widest_parallel)) / self._side), F.lit(1))
+    def _band(self, lat: str) -> str:
+        return f"floor({lat} / {self._side})"
 
-    @staticmethod
-    def _position(lng: Column, width: Column) -> Column:
-        return F.floor((lng + 180) / 360 * width)
+    def _cells_in(self, band: str) -> str:
+        widest_parallel = f"greatest({band}, -{band} - 1) * {self._side}"
+        return f"greatest(ceil(360 * cos(radians({widest_parallel})) / {self._side}), 1)"
 
-    @staticmethod
-    def _identify(band: Column, position: Column, width: Column) -> Column:
-        """Positions beyond either end of a band wrap across the 180th meridian."""
-        return F.shiftleft(band, 32) + F.pmod(position, width)
+
+def _position(lng: str, width: str) -> str:
+    return f"floor(({lng} + 180) / 360 * {width})"
+
+
+def _cell_number(band: str, position: str, width: str) -> str:
+    """Positions beyond either end of a band wrap across the 180th meridian."""
+    return f"shiftleft({band}, 32) + pmod({position}, {width})"

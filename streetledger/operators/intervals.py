@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import utc_date
 from streetledger.operators.frames import levels_in_use
-from streetledger.operators.skew import balanced_join, hot_buckets
+from streetledger.operators.skew import fan_out_join, hot_buckets
 
 # Time slots grow by a factor of 2 ** LEVEL_BITS from one level to the next.
 LEVEL_BITS = 4
@@ -48,11 +48,11 @@ def overlapping_pairs(
     shared_start = F.greatest(span["start"], other["start"])
     shared = F.least(span["end"], other["end"]) - shared_start
     once = (span < other) & (slot(shared_start) == F.col("slot"))
-    pairs = balanced_join(
+    pairs = fan_out_join(
         shorter,
         longer.withColumnRenamed("span", "other"),
         [*keys, "level", "slot"],
-        condition=once & (shared > 0),
+        once & (shared > 0),
     )
     return pairs.select(
         *keys,
@@ -77,7 +77,7 @@ def validity_periods(readings: DataFrame, key: str, time: str, value: str) -> Da
     return periods.select(key, "version_no", value, "valid_from", "valid_to")
 
 
-def _repeats_previous(value: Column, previous: Column, history: Window) -> Column:
+def _repeats_previous(value: Column, previous: Column, history: WindowSpec) -> Column:
     return (F.row_number().over(history) > 1) & value.eqNullSafe(F.lag(previous).over(history))
 
 

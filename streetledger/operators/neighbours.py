@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streetledger.functions import geo
 from streetledger.operators.frames import union_all
 from streetledger.operators.grid import Grid
-from streetledger.operators.skew import balanced_join
+from streetledger.operators.skew import balanced_join, fan_out_join
 from streetledger.runtime.scratch import materialise, reusable
 
 # A cell with more points than this is cut into SPLIT by SPLIT parts.
@@ -22,24 +22,24 @@ SPLIT = 4
 
 
 def nearest_within(centres: DataFrame, points: DataFrame, radius_m: float, tie: str) -> DataFrame:
-    """For each distinct centre, the nearest point within `radius_m` and its `distance_m`.
+    """Each distinct centre with the nearest point within `radius_m`, and its `distance_m`.
 
-    Equal distances go to the least value of the column `tie`. Points must have distinct positions.
+    Equal distances go to the least value of the column `tie`.
     Centres with no point in reach are absent.
     """
-    best = _least_cost(centres, points, radius_m, [tie], lambda distance, point: distance)
+    best = _least_cost(centres, points, radius_m, tie, cost=lambda distance: distance)
     return best.withColumnRenamed("cost", "distance_m")
 
 
 def heaviest_within(
     centres: DataFrame, points: DataFrame, radius_m: float, weight: str
 ) -> DataFrame:
-    """For each distinct centre, the point within `radius_m` with the greatest `weight`.
+    """Each distinct centre with the point within `radius_m` that has the greatest `weight`.
 
-    Equal weights go to the least latitude, then longitude. Points must have distinct positions.
+    Equal weights go to the least latitude, then longitude.
     """
     ranked = points.withColumn("_rank", -F.col(weight))
-    best = _least_cost(centres, ranked, radius_m, ["_rank"], lambda distance, point: point["_rank"])
+    best = _least_cost(centres, ranked, radius_m, "_rank", cost=lambda distance: F.lit(0))
     return best.drop("cost", "_rank")
 
 
@@ -47,42 +47,45 @@ def _least_cost(
     centres: DataFrame,
     points: DataFrame,
     radius_m: float,
-    order: list[str],
-    cost: Callable[[Column, Column], Column],
+    rank: str,
+    cost: Callable[[Column], Column],
 ) -> DataFrame:
-    """Pick by `cost`, then `order`, then position. The cost may not fall as any of them rises."""
-    fields = dict.fromkeys([*order, *geo.POINT, *points.columns])
-    centre, point = centres.columns, F.col("point")
-    position = [F.col(name) for name in geo.CENTRE]
+    """Pick by the `cost` of the distance, which may not fall with it, then `rank`, then place."""
+    centre = centres.columns
+    distance = geo.distance_m(*geo.CENTRE, "point.latitude", "point.longitude")
 
-    def offer_at(distance: Column) -> Column:
-        return F.when(distance <= radius_m, F.struct(cost(distance, point).alias("cost"), point))
-
-    offer = offer_at(geo.distance_m(*position, point["latitude"], point["longitude"]))
-    best_possible = offer_at(geo.distance_to_box(*position, F.col("box")))
+    def offer_at(metres: Column) -> Column:
+        return F.struct(cost(metres).alias("cost"), "point").alias("offer")
 
     def compare(visits: DataFrame, members: DataFrame) -> DataFrame:
-        pairs = balanced_join(visits, members.select("cell", "point"), ["cell"])
-        return pairs.select(*centre, F.explode(F.array(offer)).alias("offer")).dropna(subset="offer")
+        pairs = fan_out_join(visits, members.select("cell", "point"), ["cell"], distance <= radius_m)
+        return pairs.select(*centre, offer_at(distance))
+
+    def promising(visits: DataFrame) -> DataFrame:
+        """No point of a cell can do better than its best point would at the edge of its box."""
+        in_hand = F.min(F.when(distance <= radius_m, offer_at(distance)))
+        best_possible = offer_at(geo.distance_to_box())
+        return (
+            visits.where(geo.distance_to_box() <= radius_m)
+            .withColumn("_in_hand", in_hand.over(Window.partitionBy(*centre)))
+            .where(F.col("_in_hand").isNull() | (best_possible <= F.col("_in_hand")))
+        )
 
     grid = Grid(radius_m)
-    members = points.select(*geo.POINT, grid.cell().alias("cell"), F.struct(*fields).alias("point"))
+    point = F.struct(*dict.fromkeys([rank, *geo.POINT, *points.columns])).alias("point")
+    members = points.select(*geo.POINT, grid.cell().alias("cell"), point)
     visits = grid.cover(centres, radius_m).select(*centre, "cell")
     offers = []
     while not (crowded := _crowded_cells(members)).isEmpty():
         tagged = balanced_join(members, crowded.drop("point"), ["cell"], "left")
-        offers.append(compare(visits, tagged.where(F.col("box").isNull())))
-        members = materialise(
-            tagged.where(F.col("box").isNotNull())
-            .withColumn("cell", _part_of_cell(_part_number()))
-            .drop("box")
-        )
-        visits = materialise(
-            balanced_join(visits, crowded, ["cell"])
-            .withColumn("_best", F.min(offer).over(Window.partitionBy(*centre)))
-            .where(best_possible <= F.coalesce("_best", best_possible))
+        offers.append(compare(visits, tagged.where("box IS NULL")))
+        divided = tagged.where("box IS NOT NULL").withColumn("cell", _part(_part_number()))
+        members = materialise(divided.drop("box"))
+        entered = promising(balanced_join(visits, crowded, ["cell"])).select(*centre, "cell")
+        visits = (
+            materialise(entered)
             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT * SPLIT - 1))))
-            .select(*centre, _part_of_cell(F.col("_part")).alias("cell"))
+            .select(*centre, _part(F.col("_part")).alias("cell"))
         )
     offers.append(compare(visits, members))
     best = union_all(offers).groupBy(*centre).agg(F.min("offer").alias("offer"))
@@ -92,22 +95,23 @@ def _least_cost(
 def _crowded_cells(members: DataFrame) -> DataFrame:
     """The crowded cells, each with the `box` around its points and the best `point` among them."""
     cells = members.groupBy("cell").agg(
-        F.count("*").alias("size"), geo.bounding_box().alias("box"), F.min("point").alias("point")
+        F.count("*").alias("size"), geo.bounding_box(), F.min("point").alias("point")
     )
-    return reusable(cells.where(F.col("size") > CROWDED_CELL).drop("size"))
+    divisible = "box.south < box.north OR box.west < box.east"
+    return reusable(cells.where(F.col("size") > CROWDED_CELL).where(divisible).drop("size"))
 
 
 def _part_number() -> Column:
     """Which part of its cell's box holds a point. Opposite sides always differ, so cutting ends."""
 
-    def step(value: str, low: str, high: str) -> Column:
-        share = F.try_divide(F.col(value) - F.col(low), F.col(high) - F.col(low))
-        return F.least(F.floor(share * SPLIT), F.lit(SPLIT - 1))
+    def step(value: str, low: str, high: str) -> str:
+        return f"least(floor(try_divide({value} - {low}, {high} - {low}) * {SPLIT}), {SPLIT - 1})"
 
-    row, column = step("latitude", "box.south", "box.north"), step("longitude", "box.west", "box.east")
-    return (row * SPLIT + column).cast("int")
+    row = step("latitude", "box.south", "box.north")
+    column = step("longitude", "box.west", "box.east")
+    return F.expr(f"int({row} * {SPLIT} + {column})")
 
 
-def _part_of_cell(part: Column) -> Column:
-    """Should two parts get the same number, they merely act as one cell."""
-    return F.xxhash64("cell", part)
+def _part(number: Column) -> Column:
+    """The cell that is one part of a row's cell. Two that share a hash merely act as one."""
+    return F.xxhash64("cell", number)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from streetledger.functions import geo
 from streetledger.operators.frames import levels_in_use, with_computed
-from streetledger.operators.skew import balanced_join
+from streetledger.operators.skew import fan_out_join
+from streetledger.runtime.scratch import reusable
 
 # A polygon goes on the finest grid of this ladder on which it spans at most LEVEL_FACTOR cells.
 FINEST_CELL_DEGREES = 2.0**-8
@@ -24,15 +25,15 @@ def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     its southern end, cross its latitude strictly east of it, so neighbours never share a point.
     """
     shapes = _measured(polygons.select(key, "ring"))
-    candidates = _points_in_boxes(points.select(*geo.POINT), shapes.drop("ring")).select(
-        key, *geo.POINT, _strip(F.col("latitude")).alias("strip")
+    boxed = _points_in_boxes(points.select(*geo.POINT), shapes.drop("ring"))
+    candidates = reusable(boxed.select(key, *geo.POINT, _strip("latitude").alias("strip")))
+    crosses = F.expr(
+        """low.lat <= latitude AND latitude < high.lat AND longitude
+           < low.lng + try_divide((latitude - low.lat) * (high.lng - low.lng), high.lat - low.lat)"""
     )
-    low, high, latitude = F.col("low"), F.col("high"), F.col("latitude")
-    rise, run = high["lat"] - low["lat"], high["lng"] - low["lng"]
-    crossing_lng = low["lng"] + F.try_divide((latitude - low["lat"]) * run, rise)
-    crosses = (low["lat"] <= latitude) & (latitude < high["lat"]) & (crossing_lng > F.col("longitude"))
-    crossings = balanced_join(candidates, _edges(shapes, key), [key, "strip"], condition=crosses)
-    return crossings.groupBy(key, *geo.POINT).count().where(F.col("count") % 2 == 1).drop("count")
+    crossings = fan_out_join(candidates, _edges(shapes, key), [key, "strip"], crosses)
+    counted = crossings.groupBy(key, "strip", *geo.POINT).count()
+    return counted.where("count % 2 = 1").select(key, *geo.POINT)
 
 
 def _measured(polygons: DataFrame) -> DataFrame:
@@ -63,14 +64,14 @@ def _points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
         {"y": cell("latitude"), "x": cell("longitude")}
     )
     in_box = F.expr("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
-    return balanced_join(placed, covers, ["level", "y", "x"], condition=in_box)
+    return fan_out_join(placed, covers, ["level", "y", "x"], in_box)
 
 
 def _edges(shapes: DataFrame, key: str) -> DataFrame:
     """Each edge that is not level, from its `low` to its `high` end, once per strip it passes."""
     successors = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
     ends = F.arrays_zip(F.col("ring").alias("start"), successors.alias("end"))
-    strips = F.sequence(_strip(F.col("low.lat")), _strip(F.col("high.lat")))
+    strips = F.sequence(_strip("low.lat"), _strip("high.lat"))
     return (
         shapes.select(key, "south", "north", "strips", F.inline(ends).alias("start", "end"))
         .where(F.col("start.lat") != F.col("end.lat"))
@@ -79,7 +80,6 @@ def _edges(shapes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _strip(lat: Column) -> Column:
-    south, north = F.col("south"), F.col("north")
-    height = F.try_divide(F.least(F.greatest(lat, south), north) - south, north - south)
-    return F.coalesce(F.floor(height * F.col("strips")), F.lit(0))
+def _strip(lat: str) -> Column:
+    height = f"try_divide(least(greatest({lat}, south), north) - south, north - south)"
+    return F.expr(f"coalesce(floor({height} * strips), 0)")

@@ -3,15 +3,13 @@
 Points have `latitude` and `longitude`, centres `centre_lat` and `centre_lng`. Limits are inclusive.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions import geo
 from streetledger.operators.frames import levels_in_use
 from streetledger.operators.grid import Grid
-from streetledger.operators.skew import balanced_join
+from streetledger.operators.skew import balanced_join, fan_out_join
 from streetledger.runtime.scratch import reusable
 
 # Circles of mixed sizes use a ladder of grids. Each takes the finest on which its radius spans
@@ -36,17 +34,18 @@ def within_radius(points: DataFrame, lat: float, lng: float, radius_m: float) ->
 
     The circle's bounding box folds to constants, so the scan skips row groups outside it.
     """
-    lat_reach = geo.latitude_reach(F.lit(radius_m))
-    lng_reach = geo.longitude_reach(F.lit(lat), lat_reach)
+    if not (-90 <= lat <= 90 and -180 <= lng <= 180):
+        raise ValueError(f"Not a position on the globe: {lat}, {lng}")
+    reach = geo.latitude_reach_sql(radius_m)
+    lat_reach, lng_reach = F.expr(reach), F.expr(geo.longitude_reach_sql(lat, reach))
     latitude, longitude = map(F.col, geo.POINT)
+    west, east = lng - lng_reach, lng + lng_reach
     in_box = latitude.between(lat - lat_reach, lat + lat_reach) & (
-        longitude.between(lng - lng_reach, lng + lng_reach)
-        | (longitude >= lng - lng_reach + 360)
-        | (longitude <= lng + lng_reach - 360)
+        longitude.between(west, east) | (longitude >= west + 360) | (longitude <= east - 360)
     )
     return (
         points.where(geo.is_located() & in_box)
-        .withColumn("distance_m", geo.distance_m(F.lit(lat), F.lit(lng), latitude, longitude))
+        .withColumn("distance_m", geo.distance_m(lat, lng, *geo.POINT))
         .where(F.col("distance_m") <= radius_m)
     )
 
@@ -57,46 +56,47 @@ def radius_join(points: DataFrame, centres: DataFrame, radius_m: float) -> DataF
     Both sides must be located. Count rows per point and make centres distinct beforehand, so that
     the work follows the number of places and not the number of rows.
     """
-    pairs = _join_on_grid(reusable(points), centres, Grid(1.5 * radius_m), F.lit(radius_m))
-    return pairs.withColumn("distance_m", geo.distance_from_centre())
-
-
-def beyond_radius(points: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
-    """The points that have no centre within `radius_m`."""
-    return _join_on_grid(points, centres, Grid(1.5 * radius_m), F.lit(radius_m), how="left_anti")
+    sides = _on_grid(reusable(points), centres, Grid(2 * radius_m), radius_m)
+    return _with_distance(fan_out_join(*sides, ["cell"], _in_circle(radius_m)))
 
 
 def varying_radius_join(points: DataFrame, centres: DataFrame, radius: str) -> DataFrame:
     """Like `radius_join`, with each centre's own radius in metres in the column `radius`."""
-    relative = F.greatest(F.col(radius) / (FINEST_CELL_M * MAX_RADIUS_CELLS), F.lit(1.0))
-    centres = centres.withColumn("_level", F.ceil(F.log(float(LEVEL_FACTOR), relative)).cast("int"))
+    relative = f"greatest({radius} / {FINEST_CELL_M * MAX_RADIUS_CELLS}, 1)"
+    centres = centres.selectExpr("*", f"int(ceil(log({LEVEL_FACTOR}, {relative}))) AS _level")
     points = reusable(points).withColumn("_level", F.explode(levels_in_use(centres, "_level")))
-    grid = Grid(FINEST_CELL_M * F.pow(F.lit(LEVEL_FACTOR), "_level"))
-    pairs = _join_on_grid(points, centres, grid, F.col(radius), ["_level"])
-    return pairs.withColumn("distance_m", geo.distance_from_centre())
-
-
-def _join_on_grid(
-    points: DataFrame,
-    centres: DataFrame,
-    grid: Grid,
-    radius_m: Column,
-    keys: Sequence[str] = (),
-    how: str = "inner",
-) -> DataFrame:
-    widest_parallel = F.greatest(F.abs("centre_lat") - F.col("lat_reach"), F.lit(0.0))
-    circles = grid.cover(centres, radius_m).withColumn("_scale", F.cos(F.radians(widest_parallel)))
-    placed = points.withColumn("cell", grid.cell())
-    pairs = balanced_join(placed, circles, [*keys, "cell"], how, _in_circle(radius_m))
-    return pairs.drop(*keys, "cell", "lat_reach", "lng_reach", "_scale")
-
-
-def _in_circle(radius_m: Column) -> Column:
-    """Plain arithmetic settles points outside the circle's box or well inside the circle."""
-    lat_gap = F.abs(F.col("latitude") - F.col("centre_lat"))
-    lng_gap = geo.longitude_gap(F.col("longitude"), F.col("centre_lng"))
-    in_box = (lat_gap <= F.col("lat_reach")) & (lng_gap <= F.col("lng_reach"))
-    # Measured along the widest parallel, the flat distance is never shorter than the true one.
-    flat_squared = F.pow(lat_gap, 2) + F.pow(lng_gap * F.col("_scale"), 2)
-    well_inside = flat_squared < F.pow(radius_m * ((1 - geo.MARGIN) / geo.METRES_PER_DEGREE), 2)
-    return in_box & (well_inside | (geo.distance_from_centre() <= radius_m))
+    grid = Grid(f"{FINEST_CELL_M} * pow({LEVEL_FACTOR}, _level)")
+    sides = _on_grid(points, centres, grid, radius)
+    return _with_distance(fan_out_join(*sides, ["_level", "cell"], _in_circle(radius)))
+
+
+def beyond_radius(points: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
+    """The points that have no centre within `radius_m`."""
+    sides = _on_grid(points, centres, Grid(2 * radius_m), radius_m)
+    return balanced_join(*sides, ["cell"], "left_anti", _in_circle(radius_m)).drop("cell")
+
+
+def _on_grid(
+    points: DataFrame, centres: DataFrame, grid: Grid, radius_m: geo.Operand
+) -> tuple[DataFrame, DataFrame]:
+    widest_parallel = "cos(radians(greatest(abs(centre_lat) - lat_reach, 0))) AS _lng_scale"
+    circles = grid.cover(centres, radius_m).selectExpr("*", widest_parallel)
+    return points.withColumn("cell", grid.cell()), circles
+
+
+def _in_circle(radius_m: geo.Operand) -> Column:
+    """Plain arithmetic settles the points outside the circle's box or well inside the circle."""
+    radius = geo.operand(radius_m)
+    lat_gap = "abs(latitude - centre_lat)"
+    lng_gap = geo.longitude_gap_sql("longitude", "centre_lng")
+    # Measured along the circle's widest parallel, a flat distance is never below the true one.
+    flat_squared = f"pow({lat_gap}, 2) + pow({lng_gap} * _lng_scale, 2)"
+    well_inside = f"{flat_squared} < pow({radius} * {(1 - geo.MARGIN) / geo.METRES_PER_DEGREE}d, 2)"
+    inside = f"{geo.distance_sql(*geo.CENTRE, *geo.POINT)} <= {radius}"
+    in_box = f"{lat_gap} <= lat_reach AND {lng_gap} <= lng_reach"
+    return F.expr(f"{in_box} AND ({well_inside} OR {inside})")
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    plain = pairs.drop("_level", "cell", "lat_reach", "lng_reach", "_lng_scale")
+    return plain.withColumn("distance_m", geo.distance_from_centre())

@@ -2,12 +2,12 @@
 
 Adaptive execution only splits a partition that is large in bytes and feeds a join directly. It
 misses a hot key whose partner comes out of an aggregation, and one that is small but fans out.
+Here the rows of a hot key are dealt over several slices, and their partners copied to each slice.
+Finding the hot keys reads the key columns once more, so pass scans or reusable results.
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +21,48 @@ MAX_SLICES = 4096
 BUCKETS_PER_SLICE = 16
 
 # Fewer rows than this are not worth a task of their own.
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 10_000
 
 _HOT_BUCKETS = StructType().add("_bucket", "long").add("_slices", "integer")
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join `rows`, whose keys may be skewed, with `lookup` on `keys` and an optional `condition`.
 
+    `how` is inner, left, left_semi or left_anti. The sides share only the key columns, with equal
+    types. Spark broadcasts a `lookup` within its threshold, and only a larger one needs slices.
+    """
+    if not is_small(rows) and not is_small(lookup) and (hot := hot_buckets(rows, keys)):
+        rows, lookup = _salted(rows, lookup, keys, hot, "_salt")
+        keys = [*keys, "_salt"]
+    return _join(rows, lookup, keys, how, condition).drop("_salt")
 
-def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_slice_count(rows) * BUCKETS_PER_SLICE))
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column
+) -> DataFrame:
+    """An inner join in which a row has many partners and either side may have hot keys.
+
+    Spark judges work and broadcasts by input size, which says little about exploded rows that then
+    multiply. So neither side is ever broadcast, and small partitions are not merged.
+    """
+    left_hot, right_hot = hot_buckets(left, keys), hot_buckets(right, keys)
+    salts = []
+    if left_hot:
+        left, right = _salted(left, right, keys, left_hot, "_left_salt")
+        salts.append("_left_salt")
+    if right_hot:
+        right, left = _salted(right, left, keys, right_hot, "_right_salt")
+        salts.append("_right_salt")
+    keys, tasks = [*keys, *salts], shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return _join(left, right.hint("merge"), keys, "inner", condition).drop(*salts)
 
 
 def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -46,41 +77,35 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
 
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
-    sliced = rows.withColumn("_bucket", _bucket(rows, keys)).join(
-        F.broadcast(hot), "_bucket", "left"
-    )
-    return sliced.fillna(1, "_slices").select(*rows.columns, salt.alias("_salt"))
+def _slice_count(rows: DataFrame) -> int:
+    return min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+
 
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_slice_count(rows) * BUCKETS_PER_SLICE))
 
-def balanced_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, with `lookup` on `keys` and an optional `condition`.
 
-    `how` is inner, left, left_semi or left_anti. The sides share only the key columns, with equal
-    types. Spark broadcasts a `lookup` within its threshold. For a larger one, the rows of each hot
-    key are dealt over several slices and its `lookup` rows are copied to each of them. Finding the
-    hot keys reads the key columns of `rows` once more, so pass a scan or a reusable result.
-    """
-    keys = list(keys)
-    hot = {} if is_small(rows) or is_small(lookup) else hot_buckets(rows, keys)
-    if hot:
-        slices = literal_rows(rows.sparkSession, hot.items(), _HOT_BUCKETS)
-        # A retried task deals the same way, and the partition number separates exact copies.
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_slices"))
-        copied = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        rows = _with_salt(rows, keys, slices, dealt)
-        lookup = _with_salt(lookup, keys, slices, copied)
-        keys.append("_salt")
-
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    terms = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    if condition is not None:
-        terms.append(condition)
-    joined = rows.join(lookup.withColumnsRenamed(renamed), reduce(and_, terms), how)
-    return joined.drop("_salt", *renamed.values())
+def _salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one slice number in the column `name`, and each partner all of its key's."""
+    slices = F.broadcast(literal_rows(rows.sparkSession, hot.items(), _HOT_BUCKETS))
+    bucket = _bucket(rows, keys)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = side.withColumn("_bucket", bucket).join(slices, "_bucket", "left")
+        return sliced.fillna(1, "_slices").select(*side.columns, salt.alias(name))
+
+    # A retried task deals the same way, and the partition number separates exact copies.
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_slices"))
+    copied = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return with_salt(rows, dealt), with_salt(partners, copied)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
+    on = same_key if condition is None else same_key & condition
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())

@@ -111,7 +111,8 @@ class UnpackedArchives:
         # The key is unique per line, so even a shuffle cannot gather a large file in one task.
         key = ["archive_id", "entry_path", "line_no"]
         headers = files.withColumnRenamed("header_no", "line_no").select(key)
-        return lines.where(has_content(F.col("line_text"))).join(headers, key, "left_anti")
+        filled = spread(lines.where(has_content(F.col("line_text"))), *key)
+        return filled.join(headers, key, "left_anti")
 
 
 class PackedArchives:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.numbers import finite_decimal
-from streetledger.operators.frames import with_computed
+from streetledger.operators.frames import spread, with_computed
 from streetledger.runtime.reporting import report_problems
 from streetledger.runtime.scratch import materialise
 
@@ -20,12 +20,12 @@ def _vertex(numbers: Column) -> Column:
 def valid_rings(boundaries: DataFrame) -> DataFrame:
     """The valid boundaries, each with a `ring` in place of its `polygon`. The rest are reported."""
     pairs = F.transform(F.split("polygon", ":", -1), lambda text: F.split(text, ",", -1))
-    parsed = with_computed(boundaries, ring=F.transform(pairs, _vertex)).drop("polygon")
+    parsed = with_computed(spread(boundaries, "boundary_id"), ring=F.transform(pairs, _vertex))
     problem = (
         F.when(F.col("ring").isNull(), "no_polygon")
         .when(F.size("ring") < MIN_VERTICES, "too_few_vertices")
         .when(F.exists("ring", lambda v: v["lat"].isNull() | v["lng"].isNull()), "bad_vertex")
     )
-    judged = materialise(parsed.withColumn("problem", problem))
+    judged = materialise(parsed.withColumn("problem", problem).drop("polygon"))
     report_problems(judged, "Boundaries", F.col("problem"), "boundary_id")
     return judged.where(F.col("problem").isNull()).drop("problem")

@@ -1,6 +1,8 @@
 """Comparing a job's result with rows worked out another way."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -59,7 +61,7 @@ def _alike(a, b) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both results hold the same rows as often, in any order. Doubles may differ by rounding."""
+    """Both results hold the same rows as often, in any order. Doubles may differ in the last digits."""
     got, wanted = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for a, b in zip(got, wanted, strict=False):
         assert a == b or (len(a) == len(b) and all(map(_alike, a, b))), f"got {a}, expected {b}"
@@ -71,3 +73,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = query(data_dir, sql)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints for a result."""
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()
