@@ -29,7 +29,7 @@ TEXTS = [
     "#hash",
     "Dégât",
     "\U0001f3e0 Row",
-    "～ Row",
+    "\uff5e Row",
     "long " * 2000,
 ]
 
@@ -165,7 +165,7 @@ def archive_lines() -> list[tuple]:
     files = [
         *[(1, old, entry_path(month), [HEADER, street_line(month)]) for month in MONTHS[:-1]],
         (2, new, entry_path("2024-01"), [HEADER, street_line(), street_line(kind="Robbery")]),
-        (3, newest, entry_path("2024-01"), ["", " \t", "﻿" + HEADER, *ODD_LINES, "", *BAD_LINES]),
+        (3, newest, entry_path("2024-01"), ["", " \t", "\ufeff" + HEADER, *ODD_LINES, "", *BAD_LINES]),
         (4, newest, f"2023-02/2024-01{STREET_FILE_SUFFIX}", [street_line(), street_line()]),
         (4, newest, f"2024-02{STREET_FILE_SUFFIX}", [HEADER]),
         (4, newest, entry_path("2024-03"), [" "]),
@@ -184,7 +184,7 @@ def archive_zips() -> list[tuple]:
     one_line = f"{HEADER}\n{street_line('2024-05')}"
     sound = {
         "2024-01/": "",
-        entry_path("2024-01"): "\r\n".join(["", "﻿" + HEADER, *ODD_LINES, " ", *BAD_LINES, ""]),
+        entry_path("2024-01"): "\r\n".join(["", "\ufeff" + HEADER, *ODD_LINES, " ", *BAD_LINES, ""]),
         entry_path("2024-05"): f"{HEADER}\r{street_line(street='@')}\r".encode().replace(b"@", b"\xff"),
         f"2024-02{STREET_FILE_SUFFIX}": HEADER,
         entry_path("2024-03"): "",
@@ -193,7 +193,7 @@ def archive_zips() -> list[tuple]:
     stored = zipped({entry_path("2025-03"): one_line, "notes.txt": "intact"}, zipfile.ZIP_STORED)
     contents = [
         zipped(sound),
-        zipped({entry_path("2024-05"): one_line + "\x0b\x85  is no line end"}),
+        zipped({entry_path("2024-05"): one_line + "\x0b\x85\u2028 is no line end"}),
         stored.replace(b"intact", b"broken"),
         zipped({entry_path("2025-04"): one_line})[:-30],
         zipped({}),

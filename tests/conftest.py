@@ -8,14 +8,33 @@ from pyspark.sql import SparkSession
 
 from streetledger.operators import skew
 from streetledger.runtime.session import build_session, configured
+from streetledger.schemas import TABLES
 from tests import awkward
+from tests.builders import land
+
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--exhaustive",
+        action="store_true",
+        help="also run every job on empty tables, and on the paths meant for large input",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        more = ["empty", "large"] if metafunc.config.getoption("--exhaustive", False) else []
+        metafunc.parametrize("data_dir", ["sample", "awkward", *more], indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """The zone is far from UTC on purpose: no result may depend on it."""
     home = tmp_path_factory.mktemp("spark")
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     session = build_session(
         "local[*]",
         {
@@ -32,6 +51,14 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Take the paths meant for large input: no broadcasts, written intermediates, salted keys."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables, at the least size that has over 20 districts."""
@@ -44,17 +71,19 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_all(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """All tables, without a row."""
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Take the paths meant for large input: no broadcasts, written intermediates and salted keys."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+def large_dir(awkward_dir, as_if_large) -> str:
+    """The awkward tables, treated as if they were large."""
+    return awkward_dir
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture
 def data_dir(request) -> str:
-    """The generated tables as they are, then the awkward ones treated as if they were large."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
+    """Each data folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -14,3 +14,10 @@ def test_job_matches_its_statement(spark, data_dir, name):
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["geocode_requests", "postcode_category_counts", "archive_revision_diff"]
+)
+def test_paths_for_large_input_give_the_same_result(spark, large_dir, name):
+    assert_matches_sql(JOBS[name](spark, large_dir), large_dir, statement(name))
