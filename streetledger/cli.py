@@ -12,31 +12,36 @@ from pyspark.sql import functions as F
 
 from streetledger import __version__, defaults
 from streetledger.jobs.catalogue import JOBS
-from streetledger.plans import searches
+from streetledger.plans import feed, searches
 from streetledger.plans.geocoding import UnknownPostcodeError
 from streetledger.plans.loading import MonthLoader, OutputMode, check_month
+from streetledger.runtime import files
 from streetledger.runtime.session import build_session
 from streetledger.schemas import POSTCODES
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.sources.archives import StoredArchives
+from streetledger.sources.saved_files import saved_replies
 
 log = logging.getLogger("streetledger")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a month failed or a postcode is unknown."""
+    """Run one command. The exit status is 1 if a month failed or something was not found."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         return args.action(build_session(args.master), args) or 0
-    except UnknownPostcodeError as error:
+    except (FileNotFoundError, UnknownPostcodeError) as error:
         log.error("%s", error)
         return 1
 
 
 def _set_up(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).register(args.database, args.as_of)
+    if args.query:
+        spark.catalog.setCurrentDatabase(args.database)
+        _print(spark.sql(args.query), args.show)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -55,7 +60,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(run.status == defaults.FAILED for run in runs))
 
 
+def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    take_in = feed.merge_replies if args.merge else feed.append_replies
+    replies = saved_replies(spark, args.replies, args.district)
+    take_in(Warehouse(spark, args.warehouse).crimes, replies)
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not files.any_match(spark, f"{args.warehouse}/crimes"):
+        raise FileNotFoundError(f"No warehouse at {args.warehouse}")
     crimes = Warehouse(spark, args.warehouse).crimes.read()
     postcodes = spark.read.schema(POSTCODES).parquet(args.postcodes)
     search = crimes, postcodes, args.postcode, args.radius_m
@@ -95,7 +108,13 @@ def _parser() -> argparse.ArgumentParser:
 
     set_up = warehouse_command("setup", _set_up, "register the tables and views for SQL users")
     set_up.add_argument("--database", default="streetledger")
+    set_up.add_argument("--query", help="SQL to run on them afterwards")
+    set_up.add_argument("--show", type=int, default=20, help="rows of its result to print")
     _add_load_options(warehouse_command("load", _load, "load street files from ZIP archives"))
+    load_feed = warehouse_command("feed", _load_feed, "load saved replies of the JSON feed")
+    load_feed.add_argument("replies", nargs="+", help="JSON files, folders or glob patterns")
+    load_feed.add_argument("--district", required=True, help="that the calls asked for")
+    load_feed.add_argument("--merge", action="store_true", help="keep one version per incident")
     summary = warehouse_command("summary", _search, "sum up the crimes near a postcode")
     summary.add_argument("--months", type=int, default=defaults.SEARCH_MONTHS)
     hotspots = warehouse_command("hotspots", _search, "list the busiest streets near a postcode")
@@ -111,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        _add_job_options(jobs.add_parser(name, help=purpose.split("\n")[0], description=purpose), job)
+        options = jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_job_options(options, job)
     return parser
 
 

@@ -15,7 +15,7 @@ from streetledger.plans.loading import MonthLoader, OutputMode, check_month
 from streetledger.plans.quality import source_profile
 from streetledger.runtime.scratch import materialise
 from streetledger.schemas import SCRAPE_RUNS
-from streetledger.sinks.tables import CrimeTable, Run, bulk_month
+from streetledger.sinks.tables import CrimeTable, Run
 from streetledger.sinks.views import VIEW_NAMES
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.sources.archives import PackedArchives, UnpackedArchives

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.jobs.common import SNAPSHOT_DATE
-from streetledger.plans import feed, load_history, quality
+from streetledger.plans import feed, gazetteer, load_history, quality
 from streetledger.sources.tables import read_table, read_tables
 
 
@@ -26,6 +26,21 @@ def bulk_api_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bulk_against_feed(read_table(spark, data_dir, "crimes"))
 
 
+def street_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every street point its usual name, and count the spellings that split its hotspot."""
+    return gazetteer.street_points(read_table(spark, data_dir, "crimes"))
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the true position of crimes that searches miss because of a slip in a coordinate."""
+    return gazetteer.coordinate_repairs(read_table(spark, data_dir, "crimes"))
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months incidents take to arrive, to judge how complete a recent month is."""
+    return quality.arrival_delays(read_table(spark, data_dir, "crimes"))
+
+
 def scrape_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the audit log per target month: attempts, failures, volume and duration."""
     return load_history.health(read_table(spark, data_dir, "scrape_runs"))

@@ -38,7 +38,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 
 def levels_in_use(rows: DataFrame, column: str) -> Column:
-    """The distinct values of a size class, as an array. Classes are logarithmic, so they are few."""
+    """The distinct values of a size class, as an array. Being logarithmic, they are few."""
     levels = sorted(row[0] for row in rows.select(column).distinct().collect())
     return F.lit(levels).cast("array<int>")
 

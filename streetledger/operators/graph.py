@@ -12,7 +12,7 @@ from streetledger.operators.frames import union_all
 from streetledger.operators.skew import balanced_join
 from streetledger.runtime.scratch import materialise
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+# A task collapses this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
 
 
@@ -45,19 +45,19 @@ def connected_components(edges: DataFrame, region: Column) -> DataFrame:
     """Map each `node` of the undirected edges (`a`, `b`) to the least node of its `component`.
 
     Nodes are 64-bit numbers, and the least ones themselves are absent from the result. Tasks first
-    contract the edges of each `region`, an expression on `a` that groups nodes likely to be linked.
+    collapse the edges of each `region`, an expression on `a` that groups nodes likely to be linked.
     What spans regions is settled by the alternating large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014).
     """
     placed = edges.select("a", "b").distinct().withColumn("region", region)
     gathered = placed.hint("rebalance", "region").sortWithinPartitions("region", "a", "b")
-    links = materialise(_contracted(gathered).distinct())
+    links = materialise(_collapsed(gathered).distinct())
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _collapsed(edges: DataFrame) -> DataFrame:
     """Replace each chunk of edges with links from its nodes to the least that they reach in it."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,32 +46,10 @@ def with_hex_cell(points: DataFrame, spacing_m: float) -> DataFrame:
     placed = with_computed(
         points, _x=F.cos(lat) * F.cos(lng), _y=F.cos(lat) * F.sin(lng), _z=F.sin(lat)
     )
-
-    # The three nearest corners are those of the face that holds the point.
-    nearness = [
-        F.expr(f"struct({x}d * _x + {y}d * _y + {z}d * _z AS dot, {number} AS corner)")
-        for number, (x, y, z) in enumerate(CORNERS)
-    ]
-    placed = with_computed(placed, _face=F.sort_array(F.array(*nearness), asc=False))
-    face = [F.col("_face")[i] for i in range(3)]
-    total = sum(corner["dot"] for corner in face)
-    overlap = _EDGE_COSINE / (1 + 2 * _EDGE_COSINE)
-    mix = [F.abs(corner["dot"] / total - overlap) / (1 - 3 * overlap) * steps for corner in face]
-
-    # The nearest lattice point gives the steps that whole numbers leave over to the largest remainders.
-    shares = [
-        F.struct((share % 1).alias("rest"), F.floor(share).alias("whole"), corner["corner"].alias("corner"))
-        for share, corner in zip(mix, face, strict=True)
-    ]
-    placed = with_computed(placed, _mix=F.sort_array(F.array(*shares), asc=False))
-    ranked = [F.col("_mix")[i] for i in range(3)]
-    left_over = steps - sum(part["whole"] for part in ranked)
-    parts = []
-    for place, part in enumerate(ranked):
-        share = part["whole"] + (left_over > place).cast("int")
-        parts.append(F.when(share > 0, F.shiftleft(part["corner"], _SHARE_BITS) + share).otherwise(0))
-    placed = with_computed(placed, _parts=F.sort_array(F.array(*parts)))
-    cell = sum(F.shiftleft(F.col("_parts")[i], i * _PART_BITS) for i in range(3))
+    placed = with_computed(placed, _face=_corners_by_nearness())
+    placed = with_computed(placed, _mix=_mix_by_remainder(_first_three("_face"), steps))
+    placed = with_computed(placed, _parts=_nearest_whole_mix(_first_three("_mix"), steps))
+    cell = sum(F.shiftleft(part, i * _PART_BITS) for i, part in enumerate(_first_three("_parts")))
     return placed.select(*points.columns, cell.alias("hex_cell"))
 
 
@@ -88,3 +66,39 @@ def hex_centre(cell: Column) -> tuple[Column, Column]:
 
     x, y, z = map(mixed, range(3))
     return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+
+
+def _first_three(array: str) -> list[Column]:
+    return [F.col(array)[i] for i in range(3)]
+
+
+def _corners_by_nearness() -> Column:
+    """The first three are the corners of the face that holds the point."""
+    corners = [
+        F.expr(f"struct({x}d * _x + {y}d * _y + {z}d * _z AS dot, {number} AS corner)")
+        for number, (x, y, z) in enumerate(CORNERS)
+    ]
+    return F.sort_array(F.array(*corners), asc=False)
+
+
+def _mix_by_remainder(face: list[Column], steps: int) -> Column:
+    """Each corner's share of `steps` in the point, split into a `whole` number and the `rest`."""
+    total = sum(corner["dot"] for corner in face)
+    overlap = _EDGE_COSINE / (1 + 2 * _EDGE_COSINE)
+    mix = []
+    for corner in face:
+        share = F.abs(corner["dot"] / total - overlap) * (steps / (1 - 3 * overlap))
+        rest, whole = (share % 1).alias("rest"), F.floor(share).alias("whole")
+        mix.append(F.struct(rest, whole, corner["corner"].alias("corner")))
+    return F.sort_array(F.array(*mix), asc=False)
+
+
+def _nearest_whole_mix(mix: list[Column], steps: int) -> Column:
+    """Give the steps that are left over to the largest remainders, and pack each corner's part."""
+    left_over = steps - sum(part["whole"] for part in mix)
+    parts = []
+    for place, part in enumerate(mix):
+        share = part["whole"] + (left_over > place).cast("int")
+        packed = F.shiftleft(part["corner"], _SHARE_BITS) + share
+        parts.append(F.when(share > 0, packed).otherwise(0))
+    return F.sort_array(F.array(*parts))

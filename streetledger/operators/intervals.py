@@ -65,8 +65,8 @@ def overlapping_pairs(
 def validity_periods(readings: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Turn timed readings into one row per stretch in which a key's `value` did not change.
 
-    Returns the key, `version_no` from 1, the value, `valid_from` and `valid_to` (null for the last).
-    Of simultaneous readings the greatest counts. Null is a value like any other.
+    Returns the key, `version_no` from 1, the value, `valid_from` and `valid_to`, which is null for
+    the last. Of simultaneous readings the greatest counts. Null is a value like any other.
     """
     settled = readings.groupBy(key, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
     if hot_buckets(readings, [key]):
@@ -102,7 +102,8 @@ def _join_days(daily: DataFrame, key: str, value: str) -> DataFrame:
         F.min(F.when(version > 1, F.col("valid_from"))).alias("second_start"),
     )
     calendar = Window.partitionBy(key).orderBy("_day")
-    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("_day"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continued = F.col("_continued")
     started = F.col("periods") - continued.cast("int")
     first_change = F.when(continued, F.col("second_start")).otherwise(F.col("first_start"))

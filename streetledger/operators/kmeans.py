@@ -52,7 +52,7 @@ def _nearest(vector: str, centres: np.ndarray) -> Column:
 
 
 def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Spread centres as in k-means++ and settle them. There are fewer than k only for want of vectors."""
+    """Spread k centres, or one per distinct vector, as in k-means++ and let them settle."""
 
     def gaps(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)

@@ -53,17 +53,18 @@ def _least_cost(
     """Pick by the `cost` of the distance, which may not fall with it, then `rank`, then place."""
     centre = centres.columns
     distance = geo.distance_m(*geo.CENTRE, "point.latitude", "point.longitude")
+    in_reach = distance <= radius_m
 
     def offer_at(metres: Column) -> Column:
         return F.struct(cost(metres).alias("cost"), "point").alias("offer")
 
     def compare(visits: DataFrame, members: DataFrame) -> DataFrame:
-        pairs = fan_out_join(visits, members.select("cell", "point"), ["cell"], distance <= radius_m)
+        pairs = fan_out_join(visits, members.select("cell", "point"), ["cell"], in_reach)
         return pairs.select(*centre, offer_at(distance))
 
     def promising(visits: DataFrame) -> DataFrame:
         """No point of a cell can do better than its best point would at the edge of its box."""
-        in_hand = F.min(F.when(distance <= radius_m, offer_at(distance)))
+        in_hand = F.min(F.when(in_reach, offer_at(distance)))
         best_possible = offer_at(geo.distance_to_box())
         return (
             visits.where(geo.distance_to_box() <= radius_m)

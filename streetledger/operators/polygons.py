@@ -27,10 +27,8 @@ def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     shapes = _measured(polygons.select(key, "ring"))
     boxed = _points_in_boxes(points.select(*geo.POINT), shapes.drop("ring"))
     candidates = reusable(boxed.select(key, *geo.POINT, _strip("latitude").alias("strip")))
-    crosses = F.expr(
-        """low.lat <= latitude AND latitude < high.lat AND longitude
-           < low.lng + try_divide((latitude - low.lat) * (high.lng - low.lng), high.lat - low.lat)"""
-    )
+    run = "try_divide((latitude - low.lat) * (high.lng - low.lng), high.lat - low.lat)"
+    crosses = F.expr(f"low.lat <= latitude AND latitude < high.lat AND low.lng + {run} > longitude")
     crossings = fan_out_join(candidates, _edges(shapes, key), [key, "strip"], crosses)
     counted = crossings.groupBy(key, "strip", *geo.POINT).count()
     return counted.where("count % 2 = 1").select(key, *geo.POINT)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.defaults import SCORED_CATEGORIES, UNDATED
-from streetledger.functions.dates import as_of_date, month_key
+from streetledger.functions.dates import as_of_date, month_index, month_key, utc_date
 from streetledger.functions.geo import POINT, is_located
 from streetledger.functions.text import has_content, humanise, slugify
+from streetledger.plans.duplicates import is_identified
 from streetledger.sinks.tables import bulk_month
 
 
@@ -80,3 +81,14 @@ def bulk_against_feed(crimes: DataFrame) -> DataFrame:
     return totals.withColumns(
         {"bulk_only": F.expr("bulk_rows - matched"), "api_only": F.expr("api_rows - matched")}
     )
+
+
+def arrival_delays(crimes: DataFrame) -> DataFrame:
+    """Dated incidents by the `kind` of load that first brought them, and how many months later."""
+    kind = F.when(bulk_month().isNull(), "feed").otherwise("bulk").alias("kind")
+    lag = month_index(utc_date(F.col("scraped_at"))) - month_index(F.col("crime_date"))
+    arrival = F.struct("scraped_at", kind, lag.alias("lag_months")).alias("arrival")
+    rows = crimes.where(F.col("crime_date") != UNDATED).select("persistent_id", arrival)
+    firsts = rows.where(is_identified()).groupBy("persistent_id").agg(F.min("arrival"))
+    incidents = rows.where(~is_identified()).union(firsts).select("arrival.*")
+    return incidents.groupBy("kind", "lag_months").agg(F.count("*").alias("incidents"))

@@ -11,14 +11,13 @@ from pyspark.sql.types import StructType
 
 from streetledger.defaults import BULK_SOURCE_PREFIX
 from streetledger.functions.dates import month_key, month_text
+from streetledger.functions.geo import POINT
 from streetledger.operators.frames import literal_rows
 from streetledger.schemas import CRIME_COLUMNS, CRIMES, SCRAPE_RUNS, extended
 from streetledger.sinks.parquet import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
-CRIME_ORDER = ("postcode_district", "crime_date", "category")
-
 POSTCODE_POINTS = (
     StructType()
     .add("postcode_key", "string", nullable=False)
@@ -46,10 +45,11 @@ class CrimeTable(PartitionedTable):
     Bulk rows lie under their file's month (`load_month=bulk-2024-01`) even if they report another,
     so reloading a file month swaps exactly one folder. Feed rows lie under their own month
     (`load_month=feed-2024-01`), and their files also note the `response_id` that brought them.
+    Files are in order of position, so a search reads only the pages that its circle touches.
     """
 
     partition = "load_month"
-    file_order = CRIME_ORDER
+    file_order = POINT
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, extended(CRIMES, response_id="long"))
@@ -80,7 +80,7 @@ class MonthlyStore(PartitionedTable):
 
     partition = "month_key"
     partition_type = "integer"
-    file_order = CRIME_ORDER
+    file_order = ("postcode_district", "crime_date", "category", *POINT)
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = CRIMES):
         super().__init__(spark, path, schema)

@@ -125,31 +125,26 @@ class PackedArchives:
         self._zips = spread(zips, "zip_id")
         self._suffix = suffix
 
-    @cached_property
+    @property
     def files(self) -> DataFrame:
         """One row per street file of a readable archive."""
-        suffix = self._suffix
-
-        def names(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
-            archive = unzip.sound_archive(content)
-            yield zip_id, time, archive and [n for n in archive.namelist() if n.endswith(suffix)]
-
-        listing = materialise(
-            _expanded(self._scan(), names, "zip_id long, time long, entries array<string>")
-        )
-        unreadable = F.when(F.col("entries").isNull(), "unreadable")
-        report_problems(listing, "Archives", unreadable, "zip_id")
-        entries = listing.select(
+        entries = self._listing.select(
             "zip_id",
             F.timestamp_micros("time").alias("downloaded_at"),
             F.explode("entries").alias("entry_path"),
         )
-        return _with_month(entries, suffix)
+        return _with_month(entries, self._suffix)
 
     def data_lines(self, editions: Sequence[Edition]) -> DataFrame:
         """The lines of those editions, less headers and blank lines."""
-        zips = self._scan(_downloaded({edition.downloaded_at for edition in editions}))
-        pieces = self._pieces(zips, {(e.month + self._suffix, e.downloaded_at) for e in editions})
+        chosen = {edition.downloaded_at for edition in editions}
+        wanted = {(edition.month + self._suffix, edition.downloaded_at) for edition in editions}
+        pieces = self._pieces(self._scan(_downloaded(chosen)), wanted)
+        # Parsing costs far more than unpacking, so the lines of an outsized archive are shared out.
+        tasks = shuffle_partitions(pieces.sparkSession)
+        outsized = F.max("size") > F.greatest(F.sum("size") / tasks, F.lit(unzip.PIECE_CHARS))
+        if self._listing.where(F.col("time").isin(chosen)).agg(outsized).first()[0]:
+            pieces = pieces.repartition(tasks, "zip_id", "entry_path", "first_line")
         return _numbered_lines(pieces, self._suffix).where(F.col("line_no") > 0)
 
     def all_lines(self) -> DataFrame:
@@ -159,6 +154,24 @@ class PackedArchives:
         report_problems(pieces, "Archives", unreadable, "zip_id")
         return _numbered_lines(pieces, self._suffix)
 
+    @cached_property
+    def _listing(self) -> DataFrame:
+        """Each archive's street files and their unpacked `size`; null if it is unreadable."""
+        suffix = self._suffix
+
+        def listed(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
+            archive = unzip.sound_archive(content)
+            if archive is None:
+                return [(zip_id, time, None, None)]
+            found = [entry for entry in archive.infolist() if entry.filename.endswith(suffix)]
+            return [(zip_id, time, [e.filename for e in found], sum(e.file_size for e in found))]
+
+        columns = "zip_id long, time long, entries array<string>, size long"
+        listing = materialise(_expanded(self._scan(), listed, columns))
+        unreadable = F.when(F.col("entries").isNull(), "unreadable")
+        report_problems(listing, "Archives", unreadable, "zip_id")
+        return listing
+
     def _scan(self, condition: Column | None = None) -> DataFrame:
         zips = self._zips if condition is None else self._zips.where(condition)
         return zips.select("zip_id", F.unix_micros("downloaded_at").alias("time"), "zip_bytes")
@@ -185,7 +198,7 @@ class StoredArchives:
     """ZIP files of any size on shared storage. A file's modification time is its download time.
 
     Entries are dealt over the tasks, and each task reads only its own from the archive, so other
-    regions' files are never unpacked. An archive with a damaged street file is reported and skipped.
+    regions' files stay packed. An archive with a damaged street file is reported and skipped.
     """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], suffix: str = STREET_FILE_SUFFIX):
@@ -240,8 +253,10 @@ class StoredArchives:
                     yield entry.filename, *piece
 
         entries = self._dealt(self.files.where(belongs_to(editions)).select("address", "entry_no"))
-        lines = _numbered_lines(_expanded(entries, pieces, _PIECE), self._suffix)
-        return lines.where(F.col("line_no") > 0)
+        # One task has to unpack a whole entry, but all of them share its parsing.
+        unpacked = _expanded(entries, pieces, _PIECE)
+        shared = unpacked.repartition(self._tasks, "entry_path", "first_line")
+        return _numbered_lines(shared, self._suffix).where(F.col("line_no") > 0)
 
     def _dealt(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self._tasks, "address", "entry_no")

@@ -1,4 +1,4 @@
-"""A data folder of edge cases. All rows, including the corrupted text, are made up for the tests."""
+"""A data folder of edge cases. Every row, corrupted text included, is made up for the tests."""
 
 import json
 import random
@@ -13,6 +13,10 @@ from tests.builders import HEADER, at, crime, entry_path, land, street_file, str
 NAN = float("nan")
 MONTHS = [f"{2021 + n // 12}-{n % 12 + 1:02}" for n in range(5, 42)]
 
+IDS = [None, "", " \t", " a", "a", "A"]
+CATEGORIES = ["burglary", "drugs", "Drugs", "", "-other--theft-", "misuse-of-CCTV"]
+FIRST_LOAD = at("2024-03-30T23:00:00.000001")
+
 TEXTS = [
     "High Street",
     "HIGH STREET",
@@ -46,11 +50,12 @@ PLACES = [
 ]
 MISPLACED = [(None, -5.93), (54.6, None), (None, None), (546.0, -5.93), (54.6, 354.07)]
 
+NOT_NUMBERS = ["", "west", "NaN", "Infinity", "1e999", "5d", "0x1p3", "."]
 BAD_LINES = [
     ",2024-01,F,F,-5.93,54.6,Eight fields,",
     HEADER,
     ',2024-01,F,F,-5.93,54.6,"Open quote,,,Drugs,,',
-    *[street_line(lng=junk) for junk in ("", "west", "NaN", "Infinity", "1e999", "5d", "0x1p3", ".")],
+    *[street_line(lng=junk) for junk in NOT_NUMBERS],
 ]
 ODD_LINES = [
     street_line(),
@@ -64,6 +69,7 @@ ODD_LINES = [
     ",2024-01,F,F,-5.93,54.6,Nine fields,,",
     street_line() + ",extra,fields," + "note " * 5000,
 ]
+MESSY_FILE = ["", " \t", "\ufeff" + HEADER, *ODD_LINES, "", " ", *BAD_LINES, ""]
 
 
 def crimes() -> list[dict]:
@@ -77,9 +83,9 @@ def crimes() -> list[dict]:
         rows.append(
             crime(
                 month,
-                persistent_id="hot" if hot else pick([None, "", " \t", " a", "a", "A", f"p{number % 40}"]),
+                persistent_id="hot" if hot else pick([*IDS, f"p{number % 40}"]),
                 api_id=pick([None, 1, 2, 2**63 - 1]),
-                category=pick(["burglary", "drugs", "Drugs", "", "-other--theft-", "misuse-of-CCTV"]),
+                category=pick(CATEGORIES),
                 category_name=pick(["Burglary", "Drugs", "", "Dégât léger", "(Other  theft)"]),
                 postcode_district="QX1" if hot else pick(["QX1", "qx1", "NI", "NI", ""]),
                 street_name=pick([None, *TEXTS]),
@@ -87,7 +93,7 @@ def crimes() -> list[dict]:
                 longitude=longitude,
                 outcome_category=pick([None, "", "Still under review", "No suspect found", "Fine"]),
                 outcome_date=pick([None, "2024-02", "2021-01", "2024-2", "soon"]),
-                scraped_at=at("2024-03-30T23:00:00.000001") + timedelta(hours=pick(range(0, 99, 3))),
+                scraped_at=FIRST_LOAD + timedelta(hours=pick(range(0, 99, 3))),
                 source_endpoint=pick([None, "/feed", f"bulk-csv-archive/{month}"]),
             )
         )
@@ -95,8 +101,12 @@ def crimes() -> list[dict]:
         *rows,
         *rows[:20],
         crime(crime_month="unknown", crime_date=date(1970, 1, 1), outcome_date="2024-01"),
-        *[crime(crime_date=date(year, 6, day)) for year in (2022, 2023, 2024) for day in (14, 15, 16)],
+        *[crime(crime_date=date(y, 6, day)) for y in (2022, 2023, 2024) for day in (14, 15, 16)],
         crime("2019-05", postcode_district="OLD", source_endpoint="bulk-csv-archive/2024-01"),
+        crime(latitude=-5.93, longitude=54.6),
+        crime(longitude=5.93),
+        crime(longitude=-59.3),
+        crime(latitude=546.0),
         crime(source_endpoint="bulk-csv-archive/"),
         crime(source_endpoint="bulk-csv-archive/z/*%é="),
     ]
@@ -165,7 +175,7 @@ def archive_lines() -> list[tuple]:
     files = [
         *[(1, old, entry_path(month), [HEADER, street_line(month)]) for month in MONTHS[:-1]],
         (2, new, entry_path("2024-01"), [HEADER, street_line(), street_line(kind="Robbery")]),
-        (3, newest, entry_path("2024-01"), ["", " \t", "\ufeff" + HEADER, *ODD_LINES, "", *BAD_LINES]),
+        (3, newest, entry_path("2024-01"), MESSY_FILE),
         (4, newest, f"2023-02/2024-01{STREET_FILE_SUFFIX}", [street_line(), street_line()]),
         (4, newest, f"2024-02{STREET_FILE_SUFFIX}", [HEADER]),
         (4, newest, entry_path("2024-03"), [" "]),
@@ -184,8 +194,8 @@ def archive_zips() -> list[tuple]:
     one_line = f"{HEADER}\n{street_line('2024-05')}"
     sound = {
         "2024-01/": "",
-        entry_path("2024-01"): "\r\n".join(["", "\ufeff" + HEADER, *ODD_LINES, " ", *BAD_LINES, ""]),
-        entry_path("2024-05"): f"{HEADER}\r{street_line(street='@')}\r".encode().replace(b"@", b"\xff"),
+        entry_path("2024-01"): "\r\n".join(MESSY_FILE),
+        entry_path("2024-05"): f"{HEADER}\r{street_line(street='Dégât')}\r".encode("latin-1"),
         f"2024-02{STREET_FILE_SUFFIX}": HEADER,
         entry_path("2024-03"): "",
         "2025-01/2025-01-elsewhere-street.csv": one_line,
@@ -201,8 +211,9 @@ def archive_zips() -> list[tuple]:
         b"<html>Busy</html>",
         None,
     ]
-    older = zipped({entry_path(month): f"{HEADER}\n{street_line(month)}\n" for month in MONTHS[:-1]})
-    return [(0, at("2024-05-15"), older), *[(n, at("2024-06-15"), c) for n, c in enumerate(contents, 1)]]
+    older = zipped({entry_path(m): f"{HEADER}\n{street_line(m)}\n" for m in MONTHS[:-1]})
+    newer = [(number, at("2024-06-15"), content) for number, content in enumerate(contents, 1)]
+    return [(0, at("2024-05-15"), older), *newer]
 
 
 def api_responses() -> list[tuple]:
@@ -222,13 +233,13 @@ def api_responses() -> list[tuple]:
         {},
     ]
     sound = json.dumps(incidents)
-    replies = [
-        *[(200, body) for body in (sound, sound, json.dumps(incidents[:3], indent=2))],
-        *[(200, body) for body in (None, "", " \n\x01", "null", " [ ] ")],
-        *[(200, body) for body in (sound[:-1], sound[:200], sound + "]", sound + " x", sound + sound)],
-        *[(200, body) for body in ("{}", "[1]", "[null]", "[{}, []]", "[{'id': 1}]", '"[]"', "[],[]")],
-        *[(status, sound) for status in (404, 500, None)],
+    bodies = [
+        *(sound, sound, json.dumps(incidents[:3], indent=2)),
+        *(None, "", " \n\x01", "null", " [ ] "),
+        *(sound[:-1], sound[:200], sound + "]", sound + " x", sound + sound),
+        *("{}", "[1]", "[null]", "[{}, []]", "[{'id': 1}]", '"[]"', "[],[]"),
     ]
+    replies = [(200, body) for body in bodies] + [(status, sound) for status in (404, 500, None)]
     times = ["2024-03-01", "2024-06-01", "2024-06-01"]
     return [
         (n, at(times[n % 3]), f"QX{n % 2 + 1}", "/feed" if n else None, status, body)
@@ -238,7 +249,7 @@ def api_responses() -> list[tuple]:
 
 def month_catalogues() -> list[tuple]:
     bodies = [
-        (200, '[{"date": "2024-02", "stop-and-search": ["a"]}, {"date": "2024-01"}, {"date": "2024-02"}]'),
+        (200, '[{"date": "2024-02", "stop-and-search": ["a"]}, {"date": "2024-02"}]'),
         (200, '[{"date": "soon", "other": 1}, {"date": null}, {}, {"date": "2024-01"}]'),
         (200, '[{"date": "2030-01"}, {"date": "2030-0'),
         (200, '{"date": "2030-02"}'),
@@ -248,7 +259,8 @@ def month_catalogues() -> list[tuple]:
         (503, '[{"date": "2030-03"}]'),
         (None, '[{"date": "2030-04"}]'),
     ]
-    return [(n, at("2024-01-31T23:30") + timedelta(days=30 * (n % 4)), *b) for n, b in enumerate(bodies)]
+    first = at("2024-01-31T23:30")
+    return [(n, first + timedelta(days=30 * (n % 4)), *body) for n, body in enumerate(bodies)]
 
 
 def postcode_lookups() -> list[tuple]:
@@ -306,7 +318,7 @@ def export_files() -> list[tuple]:
         "api_id": ["-7", "1.0", " 1", "9223372036854775808"],
         "latitude": ["1e1", "NaN", "1e999", "5d", " 1"],
         "crime_date": ["", "2024-02-30", "2024-1-1", "2024-01"],
-        "scraped_at": ["", "2024-03-15T02:00", "2024-03-15T02:00:07", "2024-03-15", "2024-03-15T24:00"],
+        "scraped_at": ["", *[f"2024-03-15{t}" for t in ("T02:00", "T02:00:07", "", "T24:00")]],
         "category": [""],
         "street_name": TEXTS,
     }

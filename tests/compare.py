@@ -61,7 +61,7 @@ def _alike(a, b) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both results hold the same rows as often, in any order. Doubles may differ in the last digits."""
+    """Both results hold the same rows as often, in any order, up to the last digits of doubles."""
     got, wanted = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for a, b in zip(got, wanted, strict=False):
         assert a == b or (len(a) == len(b) and all(map(_alike, a, b))), f"got {a}, expected {b}"

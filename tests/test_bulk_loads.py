@@ -12,7 +12,12 @@ from streetledger.plans.loading import MonthLoader
 from streetledger.schemas import CRIME_COLUMNS
 from streetledger.sinks.tables import AuditLog
 from streetledger.sources import unzip
-from streetledger.sources.archives import PackedArchives, StoredArchives, UnpackedArchives
+from streetledger.sources.archives import (
+    PackedArchives,
+    StoredArchives,
+    UnpackedArchives,
+    newest_editions,
+)
 from tests import by_hand
 from tests.builders import (
     HEADER,
@@ -85,8 +90,8 @@ def loader(spark, tmp_path) -> MonthLoader:
     """A warehouse with one feed row, and one old row for each of three file months."""
     loader = MonthLoader.open(spark, str(tmp_path))
     old = [
-        crime("2023-12", street_name=f"old {month}", source_endpoint=f"bulk-csv-archive/2024-0{month}")
-        for month in (1, 2, 3)
+        crime("2023-12", street_name=f"old {n}", source_endpoint=f"bulk-csv-archive/2024-0{n}")
+        for n in (1, 2, 3)
     ]
     loader.warehouse.crimes.append(table(spark, "crimes", [*old, crime(street_name="feed")]))
     return loader
@@ -110,14 +115,13 @@ def test_a_reload_replaces_its_file_month_only_and_can_be_repeated(spark, loader
 
 def test_a_failed_month_keeps_its_rows_and_is_the_only_one_resumed(spark, loader, monkeypatch):
     archives = download(spark, **{f"m0{n}": [street_line(street=f"new {n}")] for n in (1, 2, 3)})
-    replace = loader.warehouse.crimes.replace
+    crimes, replace = loader.warehouse.crimes, loader.warehouse.crimes.replace
     fault = F.when(F.col("source_month") == "2024-02", F.raise_error("disk full")).otherwise("x")
     with monkeypatch.context() as patch:
-        patch.setattr(
-            loader.warehouse.crimes, "replace", lambda rows: replace(rows.withColumn("category", fault))
-        )
+        patch.setattr(crimes, "replace", lambda rows: replace(rows.withColumn("category", fault)))
         runs = loader.backfill(archives)
-    assert [(run.status, run.records_found) for run in runs] == [("SUCCESS", 1), ("FAILED", 0), ("SUCCESS", 1)]
+    assert [run.status for run in runs] == ["SUCCESS", "FAILED", "SUCCESS"]
+    assert [run.records_found for run in runs] == [1, 0, 1]
     assert "disk full" in runs[1].error_message
     assert stored_streets(loader) == ["feed", "new 1", "new 3", "old 2"]
 
@@ -132,7 +136,7 @@ def test_a_failing_audit_log_only_warns(spark, loader, monkeypatch, caplog):
         raise OSError("read-only")
 
     monkeypatch.setattr(AuditLog, "append", refuse)
-    (run,) = loader.load_latest(download(spark, m01=[street_line()], m04=[street_line(street="new")]))
+    (run,) = loader.load_latest(download(spark, m01=[street_line()], m04=[street_line()]))
     assert (run.target_month, run.status) == ("2024-04", "SUCCESS")
     assert "Could not write 1 audit rows: read-only" in caplog.messages
 
@@ -166,13 +170,19 @@ def test_both_outputs_give_a_row_the_same_load_time(spark, tmp_path):
     assert_same_rows(loader.exports.read().drop("file_name"), loader.warehouse.crimes.read())
 
 
-def test_lines_keep_their_numbers_across_pieces(spark, monkeypatch, caplog):
+def test_a_large_file_is_shared_out_and_keeps_its_line_numbers(spark, monkeypatch, caplog):
     monkeypatch.setattr(unzip, "PIECE_CHARS", 7)
     lines = [f"é{'x' * (number % 9)}{number}" for number in range(300)]
     content = zipped({"a/m.other": "\r\n \r".join(lines), entry_path("2024-01"): "unwanted"})
-    zips = table(spark, "archive_zips", [(1, at("2024-06-15"), content), (2, at("2024-06-15"), None)])
-    found = PackedArchives(zips, ".other").all_lines().select("source_month", "line_no", "line_text")
-    assert_same_rows(found, [("m", *line) for line in enumerate(lines)])
+    time = at("2024-06-15")
+    zips = table(spark, "archive_zips", [(1, time, content), (2, time, None)])
+    archives = PackedArchives(zips, ".other")
+    columns = "source_month", "line_no", "line_text"
+    expected = [("m", *line) for line in enumerate(lines)]
+    assert_same_rows(archives.all_lines().select(*columns), expected)
+    shared = archives.data_lines(newest_editions(archives.files, 1))
+    assert_same_rows(shared.select(*columns), expected[1:])
+    assert shared.select(F.spark_partition_id()).distinct().count() == 8
     assert "Archives: 1 unreadable, such as zip_id 2" in caplog.messages
 
 

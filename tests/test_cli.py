@@ -22,9 +22,9 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_load_then_search(run, tmp_path):
-    months = {entry_path(m): f"{HEADER}\n{street_line(m)}" for m in ("2024-01", "2024-02", "2024-03")}
+    months = "2024-01", "2024-02", "2024-03"
     archive, warehouse = tmp_path / "latest.zip", tmp_path / "warehouse"
-    archive.write_bytes(zipped(months))
+    archive.write_bytes(zipped({entry_path(m): f"{HEADER}\n{street_line(m)}" for m in months}))
     assert run("load", warehouse, archive, "--latest") == (0, ["2024-03 SUCCESS 1"])
     assert run("load", warehouse, archive, "--resume", "--months", 2) == (0, ["2024-02 SUCCESS 1"])
 
@@ -35,6 +35,20 @@ def test_load_then_search(run, tmp_path):
     _, (hotspot,) = run("hotspots", *where, "qx1 1aa", "--as-of", "2024-06-15")
     assert json.loads(hotspot)["crime_types"] == ["Burglary", "Burglary"]
     assert run("summary", *where, "unknown") == (1, [])
+    assert run("summary", tmp_path / "mistyped", where[1], "qx1 1aa") == (1, [])
+
+
+def test_load_saved_replies_then_query_a_view(run, spark, tmp_path):
+    reply, warehouse = tmp_path / "reply.json", tmp_path / "warehouse"
+    reply.write_text('[\n{"month": "2024-01"},\n{"month": "2024-01"}\n]')
+    for _ in range(2):
+        run("feed", warehouse, reply, "--district", "QX1")
+    query = "SELECT postcode_district, crime_count FROM v_crime_by_postcode_month"
+    try:
+        _, (row,) = run("setup", warehouse, "--database", "from_the_shell", "--query", query)
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert json.loads(row) == {"postcode_district": "QX1", "crime_count": 2}
 
 
 def test_a_jobs_keyword_arguments_are_its_options(run, sample_dir, tmp_path):

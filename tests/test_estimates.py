@@ -74,7 +74,8 @@ def test_the_sample_copies_real_rows_and_its_weights_restore_the_counts(spark, d
     sample = rows_of(hotspots.map_point_sample(spark, data_dir))
     assert Counter((draw[0], *draw[2:6]) for draw in sample) <= Counter(rows)
     sizes = Counter(row[0] for row in rows)
-    due = [(d, n + 1, size / min(size, 50)) for d, size in sizes.items() for n in range(min(size, 50))]
+    draws = {district: min(size, 50) for district, size in sizes.items()}
+    due = [(d, number + 1, sizes[d] / draws[d]) for d in sizes for number in range(draws[d])]
     assert_same_rows([(*draw[:2], draw[6]) for draw in sample], due)
     spread = math.hypot(*(draw[6] for draw in sample))
     for category, count in Counter(row[3] for row in rows).items():
@@ -128,7 +129,8 @@ def test_the_forecast_sees_through_gaps_and_stops_but_not_into_the_future(spark)
         for month, count in enumerate(counts, start=1)
         for _ in range(count)
     ]
-    result = forecast.district_forecast(table(spark, "crimes", rows), date(2024, 1, 1), date(2024, 9, 1), 1)
+    crimes = table(spark, "crimes", rows)
+    result = forecast.district_forecast(crimes, date(2024, 1, 1), date(2024, 9, 1), 1)
     predicted = {row[0]: row[3] for row in rows_of(result)}
     assert predicted == pytest.approx({"steady": 20, "gap": 20, "late": 20, "stopped": 0})
 
@@ -147,10 +149,11 @@ def test_the_outcome_model_beats_a_constant_without_seeing_the_test(spark, sampl
     def error(count: int, hits: int, chance: float) -> float:
         return hits * (1 - chance) ** 2 + (count - hits) * chance**2
 
-    assert sum(error(*row[2:]) for row in rows) <= 0.85 * sum(error(*row[2:4], share) for row in rows)
+    constant = sum(error(*row[2:4], share) for row in rows)
+    assert sum(error(*row[2:]) for row in rows) <= 0.85 * constant
 
-    solved = "if(crime_date >= '2024-01-01', replace(outcome_category, 'No ', 'A '), outcome_category)"
-    altered = read_table(spark, sample_dir, "crimes").withColumn("outcome_category", F.expr(solved))
+    solved = F.expr("replace(outcome_category, 'No ', if(crime_date < '2024-01-01', 'No ', 'A '))")
+    altered = read_table(spark, sample_dir, "crimes").withColumn("outcome_category", solved)
     again = unsolved.unsolved_chances(altered, date(2024, 1, 1))
     assert_same_rows(again, [(*row[:3], 0, row[4]) for row in rows])
 

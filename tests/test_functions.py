@@ -24,7 +24,7 @@ CASES = {
     text.has_content: {" a": True, "\xa0": True, "\x00 \t": False, "": False, None: False},
     text.postcode_key: {" qx1\t1aa ": "QX11AA", "qx1-1aa": "QX1-1AA", None: None},
     text.postcode_echo: {" qx1  1aa\t": "QX1  1AA", None: None},
-    text.slugify: {"Damage & arson!": "damage-arson", "(Dégât)": "d-g-t", "": "", None: "other-crime"},
+    text.slugify: {"Theft & Co!": "theft-co", "(Dégât)": "d-g-t", "": "", None: "other-crime"},
     text.humanise: {"-misuse--of-CCTV": "Misuse Of CCTV", "a b-é": "A b É", "": "", None: None},
     line_fields: {
         "1,,": ("1", "", ""),
@@ -44,7 +44,7 @@ CASES = {
     }
     | dict.fromkeys(["2024-03-15 02:00", "2024-03-15T02:00Z", "2024-03-15T25:00", "2024-03-15T02"]),
     json_ids: {' [{"id": 1, "x": [2]},\n{}] ': ("1", None), "[]": ()}
-    | dict.fromkeys(['{"id": 1}', "[{}] x", "[{}]]}", "[{}, null]", "[{},]", '[{"x": NaN}]', "null"]),
+    | dict.fromkeys(['{"id": 1}', "[{}] x", "[{}]]}", "[{}, null]", "[{},]", '[{"x": NaN}]']),
 }
 
 

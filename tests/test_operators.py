@@ -29,7 +29,7 @@ def busiest_task_share(rows) -> float:
 def test_salting_changes_no_join_result(spark, as_if_large, how):
     rows = spark.range(600).selectExpr("array(0, NULL, id % 50)[int(id % 3)] AS key", "id % 7 AS a")
     lookup = spark.range(80).selectExpr("id % 40 AS key", "id % 9 AS b")
-    plain = rows.join(lookup.toDF("other", "b"), F.expr("key = other AND a <= b"), how).drop("other")
+    plain = rows.join(lookup.toDF("k", "b"), F.expr("key = k AND a <= b"), how).drop("k")
     assert_same_rows(balanced_join(rows, lookup, ["key"], how, F.expr("a <= b")), plain)
 
 
@@ -50,7 +50,8 @@ def test_fan_out_join_splits_a_key_that_is_hot_on_both_sides(spark, as_if_large)
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = ranking.top_rows(spark.range(99).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2, "n")
+    rows = spark.range(99).selectExpr("id % 2 AS key", "id")
+    top = ranking.top_rows(rows, ["key"], ["id"], 2, "n")
     assert_same_rows(top, [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)])
     assert "row_number(), 2, Partial" in physical_plan(top)
 
@@ -69,7 +70,7 @@ def test_links_are_followed_to_their_roots(spark):
     assert_same_rows(follow_to_roots(links), [(n, n - n % 40, n % 40) for n in range(120)])
 
 
-def test_components_are_found_when_every_edge_is_contracted_apart(spark, monkeypatch):
+def test_components_are_found_when_every_edge_is_collapsed_apart(spark, monkeypatch):
     monkeypatch.setattr("streetledger.operators.graph.BATCHES_PER_CHUNK", 1)
     nodes = list(range(-30, 30))
     random.Random(2).shuffle(nodes)
@@ -103,7 +104,8 @@ def test_periods_of_a_hot_key_are_joined_across_days(spark, as_if_large):
     for key, hours in (("hot", 900), ("cold", 60), ("single", 1)):
         value = None
         for hour in range(0, hours, 5):
-            time, value = at("2024-01-01") + timedelta(hours=hour), pick([value] * 6 + [None, "a", "b"])
+            time = at("2024-01-01") + timedelta(hours=hour)
+            value = pick([value] * 6 + [None, "a", "b"])
             readings += [(key, time, value), (key, time, None)]
             if not changes[key] or changes[key][-1][0] != value:
                 changes[key].append((value, time))

@@ -68,7 +68,7 @@ def test_an_unknown_postcode_is_an_error(crimes, postcodes, search):
 
 
 @pytest.mark.parametrize("job", [postcode_summary, postcode_hotspots])
-def test_a_search_job_logs_an_unknown_postcode_and_keeps_its_columns(spark, sample_dir, caplog, job):
+def test_a_job_logs_an_unknown_postcode_and_keeps_its_columns(spark, sample_dir, caplog, job):
     nothing = job(spark, sample_dir, postcode="nowhere")
     assert nothing.isEmpty() and nothing.dtypes == job(spark, sample_dir).dtypes
     assert [record.levelname for record in caplog.records] == ["ERROR"]
@@ -109,5 +109,6 @@ def test_trend_is_ordered_and_leaves_out_districts_without_current_crimes(crimes
 
 
 def test_month_counts_and_street_ranking_are_ordered(crimes):
-    assert [row[-1] for row in rows_of(districts.month_counts(crimes))[:7]] == [5, 3, 4, 1, 2, 12, 11]
+    counts = rows_of(districts.month_counts(crimes))
+    assert [row[-1] for row in counts[:7]] == [5, 3, 4, 1, 2, 12, 11]
     assert [row[-2] for row in rows_of(streets.ranking(crimes, TODAY))] == [11, 7, 4, 3, 3]

@@ -26,6 +26,12 @@ from tests.compare import assert_same_rows, rows_of
 POSITION = "latitude double, longitude double"
 
 
+@pytest.fixture
+def places(spark):
+    """Makes a DataFrame of positions."""
+    return lambda points: frame(spark, POSITION, points)
+
+
 def scatter(seed: int, each: int) -> list[tuple[float, float]]:
     """Points in a town, across the 180th meridian, on the equator and at both poles."""
     uniform = random.Random(seed).uniform
@@ -42,46 +48,45 @@ def scatter(seed: int, each: int) -> list[tuple[float, float]]:
 
 
 @pytest.mark.parametrize("radius_m", [-1, 0, 500, 3_000_000])
-def test_radius_join_finds_each_pair_once(spark, radius_m):
+def test_radius_join_finds_each_pair_once(places, radius_m):
     points = scatter(1, 40)
     centres = scatter(2, 8) + points[:5]
-    pairs = radius_join(frame(spark, POSITION, points), as_centres(frame(spark, POSITION, centres)), radius_m)
+    pairs = radius_join(places(points), as_centres(places(centres)), radius_m)
     expected = [(*c, *p) for c in centres for p in points if metres(c, p) <= radius_m]
     assert_same_rows(pairs.select(*CENTRE, *POINT), expected)
 
 
-def test_radius_join_takes_a_radius_per_centre_and_hot_cells(spark, as_if_large):
+def test_radius_join_takes_a_radius_per_centre_and_hot_cells(spark, places, as_if_large):
     points = scatter(3, 30)
     radii = itertools.cycle([-5, 0, 300, 5000, 5001, 90_000, 5_000_000, 2**31 - 1])
     centres = [(*centre, radius) for centre, radius in zip(scatter(4, 16), radii, strict=False)]
     circles = as_centres(frame(spark, f"{POSITION}, reach int", centres))
-    pairs = varying_radius_join(frame(spark, POSITION, points), circles, "reach")
+    pairs = varying_radius_join(places(points), circles, "reach")
     expected = [(*c, *p) for c in centres for p in points if metres(c, p) <= c[2]]
     assert_same_rows(pairs.select(*CENTRE, "reach", *POINT), expected)
 
 
-def test_beyond_radius_keeps_the_points_without_a_pair(spark):
+def test_beyond_radius_keeps_the_points_without_a_pair(places):
     points, centres = scatter(5, 30), scatter(6, 2)
-    far = beyond_radius(frame(spark, POSITION, points), as_centres(frame(spark, POSITION, centres)), 600)
+    far = beyond_radius(places(points), as_centres(places(centres)), 600)
     assert_same_rows(far, [p for p in points if all(metres(c, p) > 600 for c in centres)])
 
 
 @pytest.mark.parametrize("centre", [(54.6, -5.93), (10.0, 179.999), (10.0, -180.0), (89.997, 30.0)])
-def test_box_of_one_circle_loses_no_point(spark, centre):
+def test_box_of_one_circle_loses_no_point(places, centre):
     points = scatter(7, 80)
-    rows = frame(spark, POSITION, [*points, (None, centre[1]), (centre[0], centre[1] + 360.1)])
+    rows = places([*points, (None, centre[1]), (centre[0], centre[1] + 360.1)])
     found = within_radius(rows, *centre, 700).select(*POINT)
     assert_same_rows(found, [point for point in points if metres(centre, point) <= 700])
 
 
-def test_nearest_point_is_exact_in_crowded_cells(spark, monkeypatch):
+def test_nearest_point_is_exact_in_crowded_cells(spark, places, monkeypatch):
     monkeypatch.setattr(neighbours, "CROWDED_CELL", 3)
     points = [(*point, f"n{number:03}") for number, point in enumerate(scatter(8, 60))]
     points += [(*points[0][:2], f"a{number}") for number in range(6)]
     centres = [*scatter(10, 25), (30.0, 30.0), points[0][:2]]
-    nearest = neighbours.nearest_within(
-        as_centres(frame(spark, POSITION, centres)), frame(spark, f"{POSITION}, name string", points), 800, "name"
-    )
+    named = frame(spark, f"{POSITION}, name string", points)
+    nearest = neighbours.nearest_within(as_centres(places(centres)), named, 800, "name")
     best = {centre: min((metres(centre, p), p[2]) for p in points) for centre in centres}
     expected = [(*centre, name) for centre, (distance, name) in best.items() if distance <= 800]
     assert_same_rows(nearest.select(*CENTRE, "name"), expected)
@@ -99,9 +104,9 @@ def test_heaviest_point_is_exact_in_crowded_cells(spark, monkeypatch):
     assert_same_rows(heaviest, expected)
 
 
-def test_clusters_follow_chains_of_any_length(spark):
+def test_clusters_follow_chains_of_any_length(places):
     points = scatter(14, 50) + [(-1 + step * 0.0013, 40.0) for step in range(1500)]
-    labels = {p[:2]: p[2] for p in rows_of(linked_clusters(frame(spark, POSITION, points), 150))}
+    labels = {p[:2]: p[2] for p in rows_of(linked_clusters(places(points), 150))}
     groups = {point: {point} for point in points[:250]}
     for a, b in itertools.combinations(points[:250], 2):
         if metres(a, b) <= 150:
@@ -112,15 +117,15 @@ def test_clusters_follow_chains_of_any_length(spark):
         assert {other for other in points if labels[other] == labels[point]} == group
 
 
-def test_spaced_subset_is_spaced_covering_and_repeatable(spark):
+def test_spaced_subset_is_spaced_covering_and_repeatable(places):
     points = scatter(15, 60)
-    chosen = rows_of(spaced_subset(frame(spark, POSITION, points), 900))
+    chosen = rows_of(spaced_subset(places(points), 900))
     assert all(metres(a, b) > 900 for a, b in itertools.combinations(chosen, 2))
     assert all(any(metres(point, centre) <= 900 for centre in chosen) for point in points)
-    assert_same_rows(spaced_subset(frame(spark, POSITION, points[::-1] * 2), 900), chosen)
+    assert_same_rows(spaced_subset(places(points[::-1] * 2), 900), chosen)
 
 
-def test_polygons_of_any_size_hold_the_points_with_odd_crossings(spark, as_if_large):
+def test_polygons_of_any_size_hold_the_points_with_odd_crossings(spark, places, as_if_large):
     uniform = random.Random(16).uniform
     rings = [
         [(54.6 + uniform(-size, size), -5.93 + uniform(-size, size)) for _ in range(corners)]
@@ -138,7 +143,7 @@ def test_polygons_of_any_size_hold_the_points_with_odd_crossings(spark, as_if_la
 
     polygons = frame(spark, "id long, ring array<struct<lat:double,lng:double>>", enumerate(rings))
     expected = [(n, *p) for n, ring in enumerate(rings) for p in points if inside(p, ring)]
-    assert_same_rows(polygon_join(frame(spark, POSITION, points), polygons, "id"), expected)
+    assert_same_rows(polygon_join(places(points), polygons, "id"), expected)
 
 
 def test_hexagons_tile_the_globe(spark):
@@ -154,10 +159,10 @@ def test_hexagons_tile_the_globe(spark):
     assert sides == {5: 12, 6: len(found) - 12}
 
 
-def test_a_point_lies_near_its_hexagons_centre_which_is_in_the_same_cell(spark):
+def test_a_point_lies_near_its_hexagons_centre_which_is_in_the_same_cell(places):
     points = [*scatter(19, 100), (0.0, 0.0), (0.0, 90.0), (58.28252558853899, 90.0)]
-    cells = with_hex_cell(frame(spark, POSITION, points), 500)
+    cells = with_hex_cell(places(points), 500)
     placed = rows_of(cells.select("*", *hex_centre(F.col("hex_cell"))))
     assert all(metres(row[:2], row[3:]) < 360 for row in placed)
-    centres = frame(spark, POSITION, [row[3:] for row in placed])
+    centres = places([row[3:] for row in placed])
     assert [row[2] for row in rows_of(with_hex_cell(centres, 500))] == [row[2] for row in placed]

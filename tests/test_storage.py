@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import month_text
 from streetledger.jobs import feed, searches, storage
 from streetledger.plans import districts, streets
+from streetledger.plans.feed import newest_months
 from streetledger.runtime import files, scratch
 from streetledger.schemas import CRIME_COLUMNS
 from streetledger.sinks.csv_exports import CsvExports
 from streetledger.sinks.database import DatabaseTable, trial_database_url
 from streetledger.sinks.tables import MonthlyStore
 from streetledger.sinks.warehouse import Warehouse
+from streetledger.sources.exports import check_records
+from streetledger.sources.saved_files import saved_catalogues, saved_exports
 from streetledger.sources.tables import read_table
 from tests import by_hand
+from tests.awkward import export_record
 from tests.builders import TODAY, at, crime, land, table
 from tests.compare import assert_same_rows, physical_plan, rows_of
 
@@ -28,6 +32,15 @@ def test_reimport_matches_a_plain_csv_reader(spark, data_dir, tmp_path):
     assert pq.read_table(tmp_path / "rejected_records").num_rows == rejected
 
 
+def test_saved_files_are_read_as_their_tables(spark, tmp_path):
+    (tmp_path / "months.json").write_text('[{"date": "2024-02"},\n{"date": "2024-01"}]')
+    catalogues = saved_catalogues(spark, [str(tmp_path / "*.json")])
+    assert newest_months(catalogues).first().latest_month == "2024-02"
+    (tmp_path / "crimes.csv").write_text(export_record(street_name="two\nlines"))
+    records = check_records(saved_exports(spark, [str(tmp_path / "*.csv")]))
+    assert rows_of(records.select("street_name", "reject_reason")) == [("two\nlines", None)]
+
+
 def test_an_export_replaces_its_own_month_and_only_if_it_succeeds(spark, tmp_path):
     exports = CsvExports(spark, str(tmp_path / "it's new"))
     month = month_text(F.col("crime_date"))
@@ -56,7 +69,8 @@ def test_monthly_store_is_sorted_and_opens_only_the_months_asked_for(spark, tmp_
 
     wanted = store.read(since=date(2023, 12, 2), until=date(2024, 1, 1))
     assert_same_rows(wanted, rows[3:6])
-    pruning = next(line for line in physical_plan(wanted).splitlines() if "PartitionFilters" in line)
+    plan = physical_plan(wanted).splitlines()
+    pruning = next(line for line in plan if line.startswith("PartitionFilters"))
     assert ">= 202312" in pruning and "<= 202401" in pruning
 
 
@@ -94,17 +108,19 @@ def test_views_equal_the_reports_and_follow_later_loads(spark, awkward_dir, tmp_
         view = spark.table(f"views_under_test.{name}")
         assert view.dtypes == report.dtypes
         assert_same_rows(view, report)
+    one_degree = spark.sql("SELECT views_under_test.distance_m(0, 0, 0, 1)").first()[0]
+    assert one_degree == pytest.approx(by_hand.metres((0, 0), (0, 1)))
 
 
 @pytest.mark.parametrize("job", [feed.api_response_load, feed.api_incident_upsert])
 def test_taking_the_same_replies_again_adds_nothing(spark, tmp_path, caplog, job):
     body = '[{"month": "2024-01"}, {"month": "2024-01"}, {"persistent_id": "a"}]'
-    replies = [(n, at("2024-06-02"), "QX1", "/feed", status, body) for n, status in enumerate((200, 503))]
+    replies = [(status, at("2024-06-02"), "QX1", "/feed", status, body) for status in (200, 503)]
     data = land(tmp_path / "data", crimes=[], api_responses=replies)
     first = rows_of(job(spark, data, output_dir=str(tmp_path)))
     assert len(first) == 3
     assert_same_rows(job(spark, data, output_dir=str(tmp_path)), first)
-    assert "Feed replies: 1 failed, such as response_id 1" in caplog.messages
+    assert "Feed replies: 1 failed, such as response_id 503" in caplog.messages
 
 
 def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_path):
@@ -116,7 +132,8 @@ def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_
     replies = [(1, at("2024-06-02"), "QX1", "/feed", 200, body)]
     data = land(tmp_path / "data", crimes=[], api_responses=replies)
     merged = feed.api_incident_upsert(spark, data, output_dir=str(tmp_path))
-    assert_same_rows(merged.select("persistent_id", "crime_month"), [("moved", "2024-02"), ("quiet", "2023-05")])
+    months = merged.select("persistent_id", "crime_month")
+    assert_same_rows(months, [("moved", "2024-02"), ("quiet", "2023-05")])
     assert untouched.exists()
 
 

@@ -14,7 +14,7 @@ from streetledger.streaming import archives, batches, incidents, load_status, re
 from tests.builders import frame, land, stored_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 
-# Each stream with the table that it follows, the module that runs it and the tables that stay fixed.
+# Each stream with the table that it follows, the module that runs it and its fixed tables.
 STREAMS = {
     "scheduled_archive_stream": ("archive_lines", archives, []),
     "stream_district_month_counts": ("crimes", incidents, []),
@@ -47,7 +47,7 @@ def stop_before_commit(stream, folder, process, *mode):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_late_rows_a_stop_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_stream_survives_late_rows_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, name):
     followed, module, fixed = STREAMS[name]
     data = land(tmp_path / "data", **{table: stored_rows(awkward_dir, table) for table in fixed})
     first, second, third = deliveries(stored_rows(awkward_dir, followed), 3)
