@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streetledger.runtime.scratch import estimated_bytes
+
+# The usual size of a Parquet row group, the least unit that a task can scan.
+ROW_GROUP_BYTES = 128 << 20
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new, costly columns so that each is evaluated once per row.
@@ -21,9 +26,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores but is costly to parse."""
+    """Share out a scan that is costly to parse but may have fewer row groups than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
+    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, *key)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

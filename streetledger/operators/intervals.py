@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import utc_date
 from streetledger.operators.frames import levels_in_use
 from streetledger.operators.skew import fan_out_join, hot_buckets
+from streetledger.runtime.scratch import materialise
 
 # Time slots grow by a factor of 2 ** LEVEL_BITS from one level to the next.
 LEVEL_BITS = 4
@@ -71,7 +72,7 @@ def validity_periods(readings: DataFrame, key: str, time: str, value: str) -> Da
     settled = readings.groupBy(key, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
     if hot_buckets(readings, [key]):
         by_day = settled.withColumn("_day", utc_date(F.col("valid_from")))
-        periods = _join_days(_periods(by_day, [key, "_day"], value), key, value)
+        periods = _join_days(materialise(_periods(by_day, [key, "_day"], value)), key, value)
     else:
         periods = _periods(settled, [key], value)
     return periods.select(key, "version_no", value, "valid_from", "valid_to")

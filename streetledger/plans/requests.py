@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streetledger.defaults import SEARCH_MONTHS, SEARCH_RADIUS_M, TOP_HOTSPOTS
 from streetledger.functions.dates import utc_date
 from streetledger.functions.geo import CENTRE, POINT, is_located
+from streetledger.operators.frames import with_computed
 from streetledger.operators.radius import varying_radius_join
 from streetledger.operators.ranking import top_rows
 from streetledger.operators.skew import balanced_join
@@ -44,13 +45,19 @@ def answer_summaries(requests: DataFrame, postcodes: DataFrame, crimes: DataFram
     )
 
 
-def answer_totals(requests: DataFrame, postcodes: DataFrame, crimes: DataFrame) -> DataFrame:
+def daily_totals(crimes: DataFrame) -> DataFrame:
+    """All that `answer_totals` needs of the crimes, worth keeping for many batches of requests."""
+    return point_totals(crimes, "crime_date")
+
+
+def answer_totals(requests: DataFrame, postcodes: DataFrame, daily: DataFrame) -> DataFrame:
     """Only the `total_crimes` of each summary request; null where the postcode is unknown."""
-    searches = _searches(requests, "summary", F.col("months_back"), postcodes, crimes)
-    nearby = _counts_in_reach(searches, crimes, lambda rows: point_totals(rows, "day"))
-    totals = nearby.groupBy(*SEARCH).agg(F.sum("total_crimes").alias("total_crimes"))
+    added = F.sum("total_crimes").alias("total_crimes")
+    searches = _searches(requests, "summary", F.col("months_back"), postcodes, daily)
+    nearby = _counts_in_reach(searches, daily, lambda rows: rows.groupBy(*POINT, "day").agg(added))
+    answers = balanced_join(searches, nearby.groupBy(*SEARCH).agg(added), SEARCH, "left")
     total = F.when(F.col("found"), F.coalesce("total_crimes", F.lit(0))).alias("total_crimes")
-    return balanced_join(searches, totals, SEARCH, "left").select("request_id", "found", total)
+    return answers.select("request_id", "found", total)
 
 
 def answer_hotspots(
@@ -74,7 +81,8 @@ def _searches(
     """Each distinct request of one type with its search. Unknown postcodes are reported.
 
     `first_day` is the first day of the period on which any crime is dated, in days since 1970.
-    Crimes are dated by month, so requests made on different days end up as the same search.
+    Crimes are dated by month, so requests made on different days end up as the same search. The
+    list of those days is bounded by the calendar, not by the data.
     """
     typed = requests.where(F.col("request_type") == request_type).select(
         "request_id",
@@ -85,9 +93,9 @@ def _searches(
     )
     period = F.least(F.greatest("months_analysed", F.lit(-_MAX_MONTHS)), F.lit(_MAX_MONTHS))
     crime_days = crimes.select(F.unix_date("crime_date").alias("day")).distinct()
+    located = with_centres(typed.distinct(), postcodes)
     searches = materialise(
-        with_centres(typed.distinct(), postcodes)
-        .withColumn("start", F.unix_date(F.add_months("today", -period)))
+        with_computed(located, start=F.unix_date(F.add_months("today", -period)))
         .withColumn("days", crime_days.agg(F.collect_list("day")).scalar())
         .withColumn("first_day", F.array_min(F.filter("days", lambda day: day >= F.col("start"))))
         .select("request_id", "found", "months_analysed", *SEARCH)

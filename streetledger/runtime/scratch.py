@@ -40,10 +40,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files read, scaled to the columns kept."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark puts the size of `rows` within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

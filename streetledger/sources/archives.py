@@ -118,13 +118,25 @@ class UnpackedArchives:
 class PackedArchives:
     """Archives held as one row of ZIP bytes each, as in the `archive_zips` table.
 
-    An archive that cannot be read in full is reported and gives no lines at all.
+    They are all checked on opening. One that cannot be read in full is reported and gives no lines.
     """
 
     def __init__(self, zips: DataFrame, suffix: str = STREET_FILE_SUFFIX):
         self._zips = spread(zips, "zip_id")
         self._suffix = suffix
 
+        def listed(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
+            archive = unzip.sound_archive(content)
+            if archive is None:
+                return [(zip_id, time, None, None)]
+            found = [entry for entry in archive.infolist() if entry.filename.endswith(suffix)]
+            return [(zip_id, time, [e.filename for e in found], sum(e.file_size for e in found))]
+
+        columns = "zip_id long, time long, entries array<string>, size long"
+        self._listing = materialise(_expanded(self._contents(self._zips), listed, columns))
+        unreadable = F.when(F.col("entries").isNull(), "unreadable")
+        report_problems(self._listing, "Archives", unreadable, "zip_id")
+
     @property
     def files(self) -> DataFrame:
         """One row per street file of a readable archive."""
@@ -137,61 +149,38 @@ class PackedArchives:
 
     def data_lines(self, editions: Sequence[Edition]) -> DataFrame:
         """The lines of those editions, less headers and blank lines."""
-        chosen = {edition.downloaded_at for edition in editions}
-        wanted = {(edition.month + self._suffix, edition.downloaded_at) for edition in editions}
-        pieces = self._pieces(self._scan(_downloaded(chosen)), wanted)
+        times = {edition.downloaded_at for edition in editions}
+        names = {(edition.month + self._suffix, edition.downloaded_at) for edition in editions}
+        pieces = self._pieces(
+            self._zips.where(_downloaded(times)),
+            wanted=lambda path, time: (path.rpartition("/")[2], time) in names,
+        )
         # Parsing costs far more than unpacking, so the lines of an outsized archive are shared out.
         tasks = shuffle_partitions(pieces.sparkSession)
         outsized = F.max("size") > F.greatest(F.sum("size") / tasks, F.lit(unzip.PIECE_CHARS))
-        if self._listing.where(F.col("time").isin(chosen)).agg(outsized).first()[0]:
+        if self._listing.where(F.col("time").isin(times)).agg(outsized).first()[0]:
             pieces = pieces.repartition(tasks, "zip_id", "entry_path", "first_line")
         return _numbered_lines(pieces, self._suffix).where(F.col("line_no") > 0)
 
     def all_lines(self) -> DataFrame:
         """Every line of every street file that is not blank, numbered from 0 within its file."""
-        pieces = materialise(self._pieces(self._scan(), wanted=None))
-        unreadable = F.when(F.col("entry_path").isNull(), "unreadable")
-        report_problems(pieces, "Archives", unreadable, "zip_id")
-        return _numbered_lines(pieces, self._suffix)
-
-    @cached_property
-    def _listing(self) -> DataFrame:
-        """Each archive's street files and their unpacked `size`; null if it is unreadable."""
-        suffix = self._suffix
-
-        def listed(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
-            archive = unzip.sound_archive(content)
-            if archive is None:
-                return [(zip_id, time, None, None)]
-            found = [entry for entry in archive.infolist() if entry.filename.endswith(suffix)]
-            return [(zip_id, time, [e.filename for e in found], sum(e.file_size for e in found))]
-
-        columns = "zip_id long, time long, entries array<string>, size long"
-        listing = materialise(_expanded(self._scan(), listed, columns))
-        unreadable = F.when(F.col("entries").isNull(), "unreadable")
-        report_problems(listing, "Archives", unreadable, "zip_id")
-        return listing
-
-    def _scan(self, condition: Column | None = None) -> DataFrame:
-        zips = self._zips if condition is None else self._zips.where(condition)
-        return zips.select("zip_id", F.unix_micros("downloaded_at").alias("time"), "zip_bytes")
-
-    def _pieces(self, zips: DataFrame, wanted: set[tuple[str, int]] | None) -> DataFrame:
-        """Pieces of the files `wanted` by name and download. A bad archive gives an empty row."""
         suffix = self._suffix
+        pieces = self._pieces(self._zips, wanted=lambda path, time: path.endswith(suffix))
+        return _numbered_lines(pieces, suffix)
 
+    def _pieces(self, zips: DataFrame, wanted: Callable[[str, int], bool]) -> DataFrame:
         def pieces(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
-            archive = unzip.sound_archive(content)
-            if archive is None:
-                yield zip_id, None, None, None
-                return
-            for entry in archive.infolist():
-                name = entry.filename.rpartition("/")[2]
-                if name.endswith(suffix) and (wanted is None or (name, time) in wanted):
+            archive = unzip.sound_archive(content, needed=lambda path: wanted(path, time))
+            for entry in archive.infolist() if archive else ():
+                if wanted(entry.filename, time):
                     for piece in unzip.line_pieces(archive, entry):
                         yield zip_id, entry.filename, *piece
 
-        return _expanded(zips, pieces, f"zip_id long, {_PIECE}")
+        return _expanded(self._contents(zips), pieces, f"zip_id long, {_PIECE}")
+
+    @staticmethod
+    def _contents(zips: DataFrame) -> DataFrame:
+        return zips.select("zip_id", F.unix_micros("downloaded_at").alias("time"), "zip_bytes")
 
 
 class StoredArchives:

@@ -40,10 +40,17 @@ def verify(archive: ZipFile, entry: ZipInfo) -> None:
             pass
 
 
-def sound_archive(content: bytes | None) -> ZipFile | None:
-    """The archive held in `content`, or None unless every entry of it can be read."""
+def sound_archive(
+    content: bytes | None, needed: Callable[[str], bool] | None = None
+) -> ZipFile | None:
+    """The archive held in `content`, or None unless every entry of it can be read.
+
+    One without any `needed` entry name is not worth checking, and is None as well.
+    """
     try:
         archive = ZipFile(io.BytesIO(content or b""))
+        if needed and not any(map(needed, archive.namelist())):
+            return None
         for entry in archive.infolist():
             verify(archive, entry)
     except (*DAMAGE, OSError, OverflowError):

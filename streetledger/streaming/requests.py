@@ -1,13 +1,15 @@
 """Searches as they arrive. The stream remembers each request id, so a resent one counts once."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.defaults import SEARCH_RADIUS_M
 from streetledger.functions.dates import utc_date
 from streetledger.functions.text import postcode_key
-from streetledger.plans.requests import answer_totals
-from streetledger.runtime.scratch import materialise
+from streetledger.plans.requests import answer_totals, daily_totals
+from streetledger.runtime.scratch import materialise, reusable
 from streetledger.schemas import column_list
 from streetledger.streaming.batches import BatchTable, RunningTable, process_available
 
@@ -20,9 +22,14 @@ def answer_as_they_arrive(
     columns = "request_id bigint, found boolean, total_crimes bigint"
     table = BatchTable(spark, f"{folder}/answers", columns)
 
+    @cache
+    def counted_crimes() -> DataFrame:
+        """The crimes are read once per start, and only if a request has arrived."""
+        return reusable(daily_totals(crimes))
+
     def process(arrived: DataFrame, batch: int) -> None:
         # This reads the state once, and moves the joins to a session with adaptive execution.
-        table.write(answer_totals(materialise(arrived, spark), postcodes, crimes), batch)
+        table.write(answer_totals(materialise(arrived, spark), postcodes, counted_crimes()), batch)
 
     new = requests.where(F.col("request_type") == "summary").dropDuplicates(["request_id"])
     process_available(new, folder, process)

@@ -31,6 +31,8 @@ TEXTS = [
     "two\nlines",
     "two\r\nlines\r",
     "#hash",
+    "\x00nul\x00\x1a",
+    "\ufeffmark\uffff",
     "Dégât",
     "\U0001f3e0 Row",
     "\uff5e Row",

@@ -84,7 +84,8 @@ def test_a_search_reads_only_its_box_period_and_columns(spark, sample_dir):
 
 def test_extreme_periods_do_not_overflow(spark, crimes, postcodes):
     asked = [(m, at("2024-06-15"), "summary", "QX1 1AA", None, m) for m in (-(2**31), 2**31 - 1)]
-    totals = requests.answer_totals(table(spark, "search_requests", asked), postcodes, crimes)
+    daily = requests.daily_totals(crimes)
+    totals = requests.answer_totals(table(spark, "search_requests", asked), postcodes, daily)
     assert [total for _, _, total in sorted(rows_of(totals))] == [0, 23]
 
 

@@ -1,23 +1,50 @@
 """Every job with an SQL statement returns exactly what it says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from streetledger.jobs.catalogue import JOBS
 from streetledger.jobs.sql import stated_jobs, statement
 from tests.compare import assert_matches_sql, physical_plan
 
+ALWAYS_AS_IF_LARGE = ["geocode_requests", "nearest_postcode_per_point", "archive_revision_diff"]
+
+
+def pytest_generate_tests(metafunc):
+    exhaustive = metafunc.config.getoption("--exhaustive", False)
+    if "tables" in metafunc.fixturenames:
+        metafunc.parametrize("name", stated_jobs())
+        metafunc.parametrize("tables", ["sample", "awkward", *(["empty"] if exhaustive else [])])
+    else:
+        metafunc.parametrize("name", stated_jobs() if exhaustive else ALWAYS_AS_IF_LARGE)
+
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(name))
+def check(spark: SparkSession, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
+    assert_matches_sql(result, folder, statement(name))
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["geocode_requests", "postcode_category_counts", "archive_revision_diff"]
-)
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[tuple[str, str], Future]:
+    """Jobs this small leave most cores idle, so the selected ones run side by side."""
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in selected}
+
+
+def test_job_matches_its_statement(outcomes, name, tables):
+    outcomes[name, tables].result()
+
+
 def test_paths_for_large_input_give_the_same_result(spark, large_dir, name):
-    assert_matches_sql(JOBS[name](spark, large_dir), large_dir, statement(name))
+    check(spark, name, large_dir)
