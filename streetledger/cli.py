@@ -45,7 +45,7 @@ def _set_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    loader = MonthLoader.open(spark, args.warehouse, args.mode, args.header)
+    loader = MonthLoader.open(spark, args.warehouse, args.mode, args.header, args.months_per_write)
     archives = StoredArchives(spark, args.zips, args.suffix)
     if args.month:
         runs = loader.load_month(archives, args.month)
@@ -142,6 +142,7 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     choice.add_argument("--latest", action="store_true", help="load only the newest month")
     choice.add_argument("--month", type=check_month, help="load only this YYYY-MM")
     choice.add_argument("--resume", action="store_true", help="skip months already loaded")
+    load.add_argument("--months-per-write", type=int, default=defaults.BACKFILL_MONTHS)
     load.add_argument("--mode", choices=list(OutputMode), default=OutputMode.TABLE)
     load.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     load.add_argument("--suffix", default=defaults.STREET_FILE_SUFFIX, help="of the street files")

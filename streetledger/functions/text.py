@@ -6,12 +6,13 @@ Throughout, *blank* characters are those up to U+0020: the space and the control
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANKS = "".join(map(chr, range(0x21)))
+_PADDING = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
 
 def trimmed(text: Column) -> Column:
     """`text` without blank characters at either end."""
-    return F.btrim(text, F.lit(_BLANKS))
+    unpadded = (text >= "!") & (text.substr(-1, 1) >= "!")
+    return F.when(unpadded, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def has_content(text: Column) -> Column:
@@ -54,7 +55,7 @@ def humanise(slug: Column) -> Column:
 
 
 def split_unquoted(text: Column, separator: str) -> Column:
-    """Split at each `separator` (a comma or a line feed) that follows an even number of quotes.
+    """Split at each `separator`, a pattern for one character, after an even number of quotes.
 
     The pieces keep their quotes, and an unclosed quote runs to the end of the text.
     """

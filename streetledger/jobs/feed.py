@@ -41,7 +41,8 @@ def api_to_district_trend(
 ) -> DataFrame:
     """Work out the district trend from stored and fetched incidents, counting each id once."""
     crimes, responses = read_tables(spark, data_dir, "crimes", "api_responses")
-    versions = crimes.unionByName(feed_crimes(responses).drop("response_id"))
+    needed = duplicates.columns_through("postcode_district")
+    versions = crimes.select(needed).union(feed_crimes(responses).select(needed))
     return districts.yearly_trend(duplicates.latest_versions(versions), as_of)
 
 

@@ -2,6 +2,9 @@
 
 The statements favour being obviously right over being fast, and the tests hold the jobs to them.
 They read the data folder's tables by name. `${name}` stands for another statement or a shared part.
+
+SQL cannot open an archive, so `unpacked` states the jobs on ZIP archives over their unpacked lines.
+`exact` holds the true figures that estimates, samples and models are measured against.
 """
 
 import re

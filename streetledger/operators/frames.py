@@ -28,7 +28,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share out a scan that is costly to parse but may have fewer row groups than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
+    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *key)
 

@@ -26,10 +26,11 @@ class Grid:
         return cls(diameter_m / math.sqrt(2) * (1 - geo.MARGIN))
 
     def cell(self) -> Column:
-        """The cell that holds a row's point."""
+        """The cell that holds a row's point, which must be located."""
         band = self._band("latitude")
         width = self._cells_in(band)
-        return F.expr(_cell_number(band, _position("longitude", width), width))
+        # Were the cell nullable, a join on it would have the scan work it out for every raw row.
+        return F.expr(f"coalesce({_cell_number(band, _position('longitude', width), width)}, 0)")
 
     def cover(self, centres: DataFrame, radius_m: geo.Operand) -> DataFrame:
         """One row per centre and `cell` that its circle may touch; none for a negative radius.

@@ -52,7 +52,7 @@ def overlapping_pairs(
     pairs = fan_out_join(
         shorter,
         longer.withColumnRenamed("span", "other"),
-        [*keys, "level", "slot"],
+        ["slot", "level", *keys],
         once & (shared > 0),
     )
     return pairs.select(

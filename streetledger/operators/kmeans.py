@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.numbers import repeatable_sum
 
-# The starting centres are the best of SEED_TRIALS tries on at most SEED_ROWS vectors.
-SEED_ROWS = 1000
+# The starting centres are the best of SEED_TRIALS tries on SEEDS_PER_CENTRE vectors each.
+SEEDS_PER_CENTRE = 16
 SEED_TRIALS = 25
 
 MAX_PASSES = 30
@@ -19,8 +19,8 @@ def with_kmeans_cluster(rows: DataFrame, vector: str, k: int, cluster: str) -> D
 
     Every pass assigns all rows and averages them on Spark; only the k centres come back.
     """
-    draw = F.xxhash64(*rows.columns)
-    sample = [row[0] for row in rows.orderBy(draw, vector).select(vector).take(SEED_ROWS)]
+    shuffled = rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector)
+    sample = [row[0] for row in shuffled.take(SEEDS_PER_CENTRE * k)]
     if not sample:
         return rows.withColumn(cluster, F.lit(0))
     centres = _starting_centres(np.array(sample), k)

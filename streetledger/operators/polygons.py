@@ -18,20 +18,21 @@ MAX_STRIPS = 256
 
 
 def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
-    """Every pair of a polygon's `key` and a position from `points` that lies inside it.
+    """Every pair of a polygon, less its ring, and a position from `points` that lies inside it.
 
     `points` are distinct located positions. `polygons` have a unique `key` and a `ring`, an array
     of (lat, lng) that closes itself. A point is inside if an odd number of edges, each with only
     its southern end, cross its latitude strictly east of it, so neighbours never share a point.
     """
-    shapes = _measured(polygons.select(key, "ring"))
+    labels = [name for name in polygons.columns if name != "ring"]
+    shapes = _measured(polygons)
     boxed = _points_in_boxes(points.select(*geo.POINT), shapes.drop("ring"))
-    candidates = reusable(boxed.select(key, *geo.POINT, _strip("latitude").alias("strip")))
+    candidates = reusable(boxed.select(*labels, *geo.POINT, _strip("latitude").alias("strip")))
     run = "try_divide((latitude - low.lat) * (high.lng - low.lng), high.lat - low.lat)"
     crosses = F.expr(f"low.lat <= latitude AND latitude < high.lat AND low.lng + {run} > longitude")
     crossings = fan_out_join(candidates, _edges(shapes, key), [key, "strip"], crosses)
-    counted = crossings.groupBy(key, "strip", *geo.POINT).count()
-    return counted.where("count % 2 = 1").select(key, *geo.POINT)
+    counted = crossings.groupBy(*candidates.columns).count()
+    return counted.where("count % 2 = 1").select(*labels, *geo.POINT)
 
 
 def _measured(polygons: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def _points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
         {"y": cell("latitude"), "x": cell("longitude")}
     )
     in_box = F.expr("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
-    return fan_out_join(placed, covers, ["level", "y", "x"], in_box)
+    return fan_out_join(placed, covers, ["x", "y", "level"], in_box)
 
 
 def _edges(shapes: DataFrame, key: str) -> DataFrame:

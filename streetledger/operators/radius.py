@@ -67,7 +67,7 @@ def varying_radius_join(points: DataFrame, centres: DataFrame, radius: str) -> D
     points = reusable(points).withColumn("_level", F.explode(levels_in_use(centres, "_level")))
     grid = Grid(f"{FINEST_CELL_M} * pow({LEVEL_FACTOR}, _level)")
     sides = _on_grid(points, centres, grid, radius)
-    return _with_distance(fan_out_join(*sides, ["_level", "cell"], _in_circle(radius)))
+    return _with_distance(fan_out_join(*sides, ["cell", "_level"], _in_circle(radius)))
 
 
 def beyond_radius(points: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:

@@ -52,6 +52,9 @@ def fan_out_join(
     Spark judges work and broadcasts by input size, which says little about exploded rows that then
     multiply. So neither side is ever broadcast, and small partitions are not merged.
     """
+    tasks = shuffle_partitions(left.sparkSession)
+    if is_small(left) and is_small(right):
+        tasks = min(tasks, left.sparkSession.sparkContext.defaultParallelism)
     left_hot, right_hot = hot_buckets(left, keys), hot_buckets(right, keys)
     salts = []
     if left_hot:
@@ -60,7 +63,7 @@ def fan_out_join(
     if right_hot:
         right, left = _salted(right, left, keys, right_hot, "_right_salt")
         salts.append("_right_salt")
-    keys, tasks = [*keys, *salts], shuffle_partitions(left.sparkSession)
+    keys = [*keys, *salts]
     left, right = (side.repartition(tasks, *keys) for side in (left, right))
     return _join(left, right.hint("merge"), keys, "inner", condition).drop(*salts)
 

@@ -12,16 +12,15 @@ from streetledger.sources.boundaries import valid_rings
 
 
 def _holders(located: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Each position of `located` with every `boundary` (id and district) that holds it."""
-    boundary = F.struct("boundary_id", "postcode_district").alias("boundary")
-    polygons = valid_rings(boundaries).select(boundary, "ring")
-    return polygon_join(reusable(located.select(*POINT).distinct()), polygons, "boundary")
+    """Each position of `located` with every boundary that holds it."""
+    positions = reusable(located.select(*POINT).distinct())
+    return polygon_join(positions, valid_rings(boundaries), "boundary_id")
 
 
 def crimes_inside(crimes: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each row of `crimes` once for every `boundary_id` that holds it."""
     located = crimes.where(is_located())
-    holders = reusable(_holders(located, boundaries).select("boundary.boundary_id", *POINT))
+    holders = reusable(_holders(located, boundaries).select("boundary_id", *POINT))
     return balanced_join(located, holders, POINT).select("boundary_id", *crimes.columns)
 
 
@@ -32,7 +31,7 @@ def assign_districts(crimes: DataFrame, boundaries: DataFrame) -> DataFrame:
     """
     eligible = (F.col("postcode_district") == BULK_DISTRICT) & is_located()
     bulk = crimes.where(eligible)
-    first = F.min("boundary")["postcode_district"].alias("drawn_district")
+    first = F.min_by("postcode_district", "boundary_id").alias("drawn_district")
     districts = reusable(_holders(bulk, boundaries).groupBy(*POINT).agg(first))
     relabelled = balanced_join(bulk, districts, POINT, "left").withColumns(
         {

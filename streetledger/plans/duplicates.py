@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.functions.text import blank_to_null, has_content
+from streetledger.functions.lineage import is_identified
+from streetledger.functions.text import blank_to_null
 from streetledger.operators.ranking import greatest_row
+from streetledger.schemas import CRIME_COLUMNS
 
 TABLE_KEY = ("postcode_district", "crime_date", "category")
 STREET_KEY = (*TABLE_KEY, "street_name", "latitude", "longitude")
@@ -19,9 +21,12 @@ STREET_KEY = (*TABLE_KEY, "street_name", "latitude", "longitude")
 VERSION_ORDER = ("scraped_at", "api_id")
 
 
-def is_identified() -> Column:
-    """Whether a row has a persistent id by which its versions can be matched."""
-    return has_content(F.col("persistent_id"))
+def columns_through(last: str) -> list[str]:
+    """All that it takes to know the latest version's values up to the column `last`.
+
+    Ties are settled in column order, so later columns need be neither read nor shuffled.
+    """
+    return list(dict.fromkeys([*CRIME_COLUMNS[: CRIME_COLUMNS.index(last) + 1], *VERSION_ORDER]))
 
 
 def latest_per_key(crimes: DataFrame, key: Sequence[str]) -> DataFrame:

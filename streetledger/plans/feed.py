@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import month_text, utc_date
+from streetledger.functions.lineage import is_identified
 from streetledger.functions.text import has_content
-from streetledger.plans.duplicates import compact, is_identified
+from streetledger.plans.duplicates import compact
 from streetledger.runtime.scratch import materialise
 from streetledger.sinks.tables import CrimeTable
 from streetledger.sources.feed import catalogue_months, feed_crimes, parse_replies

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.defaults import BULK_SCOPE, FAILED, SUCCESS
+from streetledger.functions.lineage import bulk_month
 from streetledger.operators.frames import shuffle_partitions
 from streetledger.operators.intervals import overlapping_pairs
 from streetledger.operators.ranking import exact_median
-from streetledger.sinks.tables import bulk_month
 
 LOAD = ("postcode_district", "target_month")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from streetledger.defaults import UNDATED
 from streetledger.functions.dates import month_index, month_start
+from streetledger.functions.lineage import is_identified
 from streetledger.operators.intervals import validity_periods
 from streetledger.operators.skew import balanced_join
-from streetledger.plans.duplicates import compact, is_identified
+from streetledger.plans.duplicates import columns_through, compact
 from streetledger.runtime.scratch import materialise
 
 
@@ -17,7 +18,7 @@ def breakdown(crimes: DataFrame) -> DataFrame:
     waited = month_index(month_start(F.col("outcome_date"))) - month_index(day)
     timed = F.when((F.col("waited") >= 0) & (day != UNDATED), F.col("waited"))
     counts = materialise(
-        compact(crimes)
+        compact(crimes.select(columns_through("outcome_date")))
         .withColumn("waited", waited)
         .groupBy("category", "outcome_category")
         .agg(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from streetledger.defaults import SCORED_CATEGORIES, UNDATED
 from streetledger.functions.dates import as_of_date, month_index, month_key, utc_date
 from streetledger.functions.geo import POINT, is_located
+from streetledger.functions.lineage import bulk_month, is_identified
 from streetledger.functions.text import has_content, humanise, slugify
-from streetledger.plans.duplicates import is_identified
-from streetledger.sinks.tables import bulk_month
 
 
 def district_profile(crimes: DataFrame, as_of: date | None = None) -> DataFrame:

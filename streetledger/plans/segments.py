@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streetledger.defaults import BULK_DISTRICT
 from streetledger.functions.numbers import repeatable_sum
+from streetledger.operators.frames import with_computed
 from streetledger.operators.kmeans import with_kmeans_cluster
 from streetledger.operators.skew import balanced_join
 from streetledger.runtime.scratch import materialise
@@ -31,9 +32,8 @@ def _profiles(shares: DataFrame) -> DataFrame:
     weights = shares.groupBy("category").agg(repeatable_sum(F.col("share")).alias("weight"))
     axes = [row.category for row in weights.orderBy(F.desc("weight"), "category").take(MAX_AXES)]
     entry = F.when(F.col("category").isin(axes), F.struct("category", "share"))
-    by_category = shares.groupBy("postcode_district").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("shares")
-    )
+    listed = shares.groupBy("postcode_district").agg(F.collect_list(entry).alias("entries"))
+    by_category = with_computed(listed, shares=F.map_from_entries("entries"))
     profile = F.transform(
         F.lit(axes).cast("array<string>"),
         lambda category: F.coalesce(F.try_element_at("shares", category), F.lit(0.0)),

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streetledger.defaults import BULK_SOURCE_PREFIX
 from streetledger.functions.dates import month_key, month_text
 from streetledger.functions.geo import POINT
+from streetledger.functions.lineage import bulk_month
 from streetledger.operators.frames import literal_rows
-from streetledger.schemas import CRIME_COLUMNS, CRIMES, SCRAPE_RUNS, extended
+from streetledger.schemas import CRIME_COLUMNS, CRIMES, SCRAPE_RUNS, conform, extended
 from streetledger.sinks.parquet import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,6 @@ POSTCODE_POINTS = (
 )
 
 
-def bulk_month() -> Column:
-    """The file month that a crimes row was loaded from; null for a row from the feed."""
-    source = F.col("source_endpoint")
-    month = F.substr(source, F.lit(len(BULK_SOURCE_PREFIX) + 1))
-    return F.when(source.startswith(BULK_SOURCE_PREFIX), month)
-
-
 def _bulk_partition(month: Column) -> Column:
     """A file month can be any text, so odd characters are spelled out as `~` and their code."""
     encoded = F.replace(F.url_encode(month), F.lit("*"), F.lit("%2A"))
@@ -64,10 +57,9 @@ class CrimeTable(PartitionedTable):
         return self.scan().select(CRIME_COLUMNS)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
-        """`rows` as `scan` would give them. They need not have a `response_id`."""
-        if "response_id" not in rows.columns:
-            rows = rows.withColumn("response_id", F.lit(None))
-        return super().with_partition(rows)
+        """`rows` as they would be stored, with a `response_id` only if they have one."""
+        schema = self.schema if "response_id" in rows.columns else CRIMES
+        return conform(rows, schema).withColumn(self.partition, self.partition_value())
 
     def bulk_rows(self) -> DataFrame:
         """The rows loaded from street files, each with its `source_month`."""

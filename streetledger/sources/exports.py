@@ -27,7 +27,7 @@ def _unquoted(field: Column) -> Column:
 def _records(files: DataFrame) -> DataFrame:
     """One row per `record`: the text between line ends that lie outside quotes."""
     line = F.col("line")
-    lines = files.withColumn("line", F.explode(split_unquoted(F.col("csv_text"), "\n")))
+    lines = files.withColumn("line", F.explode(split_unquoted(F.col("csv_text"), r"\n")))
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.where(~line.isin("", "\r")).select("file_id", record.alias("record"))
 

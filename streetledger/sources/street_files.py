@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.defaults import BULK_DISTRICT, BULK_LOCATION_TYPE, BULK_SOURCE_PREFIX
+from streetledger.defaults import BULK_DISTRICT, BULK_LOCATION_TYPE
 from streetledger.functions.dates import month_start
+from streetledger.functions.lineage import bulk_source
 from streetledger.functions.numbers import finite_decimal
 from streetledger.functions.text import empty_to_null, slugify, split_unquoted, trimmed
 from streetledger.operators.frames import with_computed
@@ -62,8 +63,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         return _cleaned(F.coalesce(F.get("_fields", position), F.lit("")))
 
     split = with_computed(lines, _fields=split_unquoted(F.col("line_text"), ","))
+    cleaned = split.withColumns({"_lat": field(LATITUDE), "_lng": field(LONGITUDE)})
     located = with_computed(
-        split, latitude=finite_decimal(field(LATITUDE)), longitude=finite_decimal(field(LONGITUDE))
+        cleaned, latitude=finite_decimal(F.col("_lat")), longitude=finite_decimal(F.col("_lng"))
     )
     reason = F.when(F.size("_fields") < MIN_FIELDS, "too_few_fields").when(
         F.col("latitude").isNull() | F.col("longitude").isNull(), "bad_coordinates"
@@ -76,7 +78,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
             "street_name": empty_to_null(field(STREET)),
             "outcome_category": empty_to_null(field(OUTCOME)),
         }
-    ).drop("_fields")
+    ).drop("_fields", "_lat", "_lng")
 
 
 def is_kept() -> Column:
@@ -97,7 +99,7 @@ def kept_crimes(checked: DataFrame, scraped_at: datetime | None = None) -> DataF
             "location_type": F.lit(BULK_LOCATION_TYPE),
             "outcome_date": F.lit(None).cast("string"),
             "scraped_at": F.current_timestamp() if scraped_at is None else F.lit(scraped_at),
-            "source_endpoint": F.concat(F.lit(BULK_SOURCE_PREFIX), "source_month"),
+            "source_endpoint": bulk_source(F.col("source_month")),
         }
     )
 

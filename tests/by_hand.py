@@ -24,10 +24,7 @@ def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
 
 
 def unpacked_lines(data_dir: str) -> list[tuple]:
-    """The street files of the readable ZIP archives, as rows of `archive_lines`.
-
-    Each file gets one blank line, numbered -1, so that an empty file is still there.
-    """
+    """The street files of the readable ZIP archives, as rows of `archive_lines`."""
     rows = []
     for stored in stored_rows(data_dir, "archive_zips"):
         try:
@@ -38,9 +35,8 @@ def unpacked_lines(data_dir: str) -> list[tuple]:
         for name, content in entries:
             if name.endswith(STREET_FILE_SUFFIX):
                 lines = re.split("[\r\n]", content.decode(errors="replace"))
-                filled = [line for line in lines if max(line, default=" ") > " "]
                 file = stored["zip_id"], stored["downloaded_at"], name
-                rows += [(*file, *line) for line in enumerate(["", *filled], start=-1)]
+                rows += [(*file, *line) for line in enumerate(lines)]
     return rows
 
 

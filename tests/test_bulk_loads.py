@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from streetledger.jobs import bulk_loads, street_files
-from streetledger.jobs.sql import expand
+from streetledger.jobs import bulk_loads
+from streetledger.jobs.catalogue import JOBS
+from streetledger.jobs.sql import statement
 from streetledger.plans.loading import MonthLoader
 from streetledger.schemas import CRIME_COLUMNS
 from streetledger.sinks.tables import AuditLog
@@ -33,43 +34,14 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
-LOADED = """
-    SELECT * REPLACE (coalesce(crime_date, DATE '1970-01-01') AS crime_date)
-    FROM (${parts/backfill_lines})
-"""
-
-
-def counted_after_reload(month: str) -> str:
-    return f"""
-        WITH loaded AS (SELECT * FROM ({LOADED}) WHERE source_month = {month})
-        SELECT CASE WHEN source_endpoint LIKE 'bulk-csv-archive/%' THEN source_endpoint
-                    ELSE 'api' END AS source,
-               crime_date, category, count(*) AS row_count
-        FROM (FROM crimes ANTI JOIN loaded USING (source_endpoint) UNION ALL BY NAME FROM loaded)
-        GROUP BY ALL
-    """
-
-
-# What each job on ZIP archives returns, stated over the lines that plain Python unpacks from them.
-OVER_UNPACKED_LINES = {
-    street_files.zip_entry_lines: """
-        SELECT archive_id AS zip_id, entry_path, source_month, line_no, line_text
-        FROM (${parts/street_file_lines})
-        WHERE line_no >= 0
-    """,
-    bulk_loads.archive_backfill: LOADED,
-    bulk_loads.load_named_month: counted_after_reload("'2024-01'"),
-    bulk_loads.load_latest_month: counted_after_reload(
-        "(SELECT max(source_month) FROM (${parts/street_file_lines}))"
-    ),
-}
-
-
-@pytest.mark.parametrize("job", OVER_UNPACKED_LINES, ids=lambda job: job.__name__)
-def test_zip_job_matches_unpacking_by_hand(spark, data_dir, tmp_path, job):
+ZIP_JOBS = ["zip_entry_lines", "archive_backfill", "load_named_month", "load_latest_month"]
+
+
+@pytest.mark.parametrize("name", ZIP_JOBS)
+def test_zip_job_matches_unpacking_by_hand(spark, data_dir, tmp_path, name):
     lines, crimes = by_hand.unpacked_lines(data_dir), stored_rows(data_dir, "crimes")
     unpacked = land(tmp_path, archive_lines=lines, crimes=crimes)
-    assert_matches_sql(job(spark, data_dir), unpacked, expand(OVER_UNPACKED_LINES[job]))
+    assert_matches_sql(JOBS[name](spark, data_dir), unpacked, statement(f"unpacked/{name}"))
 
 
 def download(spark, **months: list[str]) -> UnpackedArchives:
@@ -131,6 +103,18 @@ def test_a_failed_month_keeps_its_rows_and_is_the_only_one_resumed(spark, loader
     assert loader.resume(archives) == ([], ["2024-01", "2024-02", "2024-03"])
 
 
+def test_months_written_before_a_stop_are_logged(spark, loader, monkeypatch):
+    def stop_at_february(crimes, counts):
+        if "2024-02" in counts:
+            raise KeyboardInterrupt
+
+    loader.months_per_write = 1
+    monkeypatch.setattr(loader, "write", stop_at_february)
+    with pytest.raises(KeyboardInterrupt):
+        loader.backfill(download(spark, m01=[], m02=[]))
+    assert rows_of(loader.warehouse.audit.read().select("target_month")) == [("2024-01",)]
+
+
 def test_a_failing_audit_log_only_warns(spark, loader, monkeypatch, caplog):
     def refuse(self, rows):
         raise OSError("read-only")

@@ -10,26 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetledger.jobs import districts, feed, hotspots, outcomes, postcodes
-from streetledger.jobs.sql import expand
+from streetledger.jobs.sql import statement
 from streetledger.plans import estimates, forecast, unsolved
 from streetledger.sources.tables import read_table
-from tests.builders import crime, table
+from tests.builders import crime, stored_rows, table
 from tests.by_hand import metres
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 
 
-def exactly(data_dir: str, sql: str) -> list[tuple]:
-    return rows_of(query(data_dir, expand(sql)))
+def exactly(data_dir: str, name: str) -> list[tuple]:
+    return rows_of(query(data_dir, statement(name)))
 
 
 def test_few_incidents_are_counted_exactly(spark, data_dir):
-    counts = """
-        SELECT postcode_district, count(*) AS row_count,
-               count(DISTINCT persistent_id) FILTER (${parts/identified}) AS distinct_incidents
-        FROM crimes GROUP BY ROLLUP (postcode_district)
-    """
     result = districts.approx_distinct_incidents(spark, data_dir)
-    assert_matches_sql(result, data_dir, expand(counts))
+    assert_matches_sql(result, data_dir, statement("exact/distinct_incidents"))
 
 
 def test_many_incidents_are_estimated_closely_whatever_the_repeats(spark):
@@ -43,21 +38,12 @@ def test_many_incidents_are_estimated_closely_whatever_the_repeats(spark):
 
 
 def test_few_active_points_are_counted_exactly(spark, data_dir):
-    counts = """
-        SELECT category, month_start, count(*) AS total_crimes_12m,
-               count(DISTINCT (latitude, longitude)) AS active_points
-        FROM (SELECT *, (date_trunc('month', crime_date) + to_months(unnest(range(12))))::DATE
-                  AS month_start
-              FROM (${parts/located_crimes}))
-        WHERE month_start BETWEEN DATE '2022-05-01' AND DATE '2024-05-01'
-        GROUP BY ALL
-    """
     result = hotspots.approx_rolling_active_streets(spark, data_dir)
-    assert_matches_sql(result, data_dir, expand(counts))
+    assert_matches_sql(result, data_dir, statement("exact/rolling_active_streets"))
 
 
 def test_quantiles_are_within_one_postcode_of_their_rank(spark, data_dir):
-    totals = np.array([total for _, total in exactly(data_dir, "${parts/postcode_totals}")])
+    totals = np.array([total for _, total in exactly(data_dir, "parts/postcode_totals")])
     cuts = rows_of(postcodes.approx_postcode_total_quantiles(spark, data_dir))
     assert [cut[0] for cut in cuts] == ([10, 25, 50, 75, 90, 99] if len(totals) else [])
     for percent, count, cut in cuts:
@@ -66,11 +52,7 @@ def test_quantiles_are_within_one_postcode_of_their_rank(spark, data_dir):
 
 
 def test_the_sample_copies_real_rows_and_its_weights_restore_the_counts(spark, data_dir):
-    recent = """
-        SELECT postcode_district, latitude, longitude, category, crime_month
-        FROM (${parts/located_crimes}) WHERE crime_date >= DATE '2023-06-15'
-    """
-    rows = exactly(data_dir, recent)
+    rows = exactly(data_dir, "exact/sample_candidates")
     sample = rows_of(hotspots.map_point_sample(spark, data_dir))
     assert Counter((draw[0], *draw[2:6]) for draw in sample) <= Counter(rows)
     sizes = Counter(row[0] for row in rows)
@@ -85,15 +67,11 @@ def test_the_sample_copies_real_rows_and_its_weights_restore_the_counts(spark, d
 def test_hexagons_hold_every_located_crime_once(spark, data_dir):
     cells = hotspots.hex_cell_counts(spark, data_dir)
     months = cells.groupBy("crime_month").agg(F.sum("total_crimes"), F.sum("points"))
-    expected = """
-        SELECT crime_month, count(*), count(DISTINCT (latitude, longitude))
-        FROM (${parts/located_crimes}) GROUP BY ALL
-    """
-    assert_same_rows(months, exactly(data_dir, expected))
+    assert_same_rows(months, exactly(data_dir, "exact/located_per_month"))
 
 
 def test_call_centres_are_spaced_and_each_postcode_has_its_nearest(spark, data_dir):
-    place = {row[0]: row[1:] for row in exactly(data_dir, "${parts/located_postcodes}")}
+    place = {row[0]: row[1:] for row in exactly(data_dir, "parts/located_postcodes")}
     cover = rows_of(feed.feed_call_cover(spark, data_dir))
     centres = {centre for _, centre, _ in cover}
     assert sorted(row[0] for row in cover) == sorted(place)
@@ -105,7 +83,7 @@ def test_call_centres_are_spaced_and_each_postcode_has_its_nearest(spark, data_d
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
-    counts = {row[:2]: row[2] for row in exactly(sample_dir, "${parts/district_months}")}
+    counts = {row[:2]: row[2] for row in exactly(sample_dir, "parts/district_months")}
     rows = rows_of(districts.district_month_forecast(spark, sample_dir))
     months = [date(2024, month, 1) for month in (3, 4, 5)]
     assert {row[:3] for row in rows} == {(*key, n) for key, n in counts.items() if key[1] in months}
@@ -136,12 +114,7 @@ def test_the_forecast_sees_through_gaps_and_stops_but_not_into_the_future(spark)
 
 
 def test_the_outcome_model_beats_a_constant_without_seeing_the_test(spark, sample_dir):
-    cases = """
-        SELECT crime_date >= DATE '2024-01-01', postcode_district, category,
-               count(*), count(*) FILTER (outcome_category = 'No suspect found')
-        FROM crimes WHERE outcome_category <> 'Still under review' GROUP BY ALL
-    """
-    cells = exactly(sample_dir, cases)
+    cells = exactly(sample_dir, "exact/closed_cases")
     rows = rows_of(outcomes.unsolved_outcome_model(spark, sample_dir))
     assert_same_rows([row[:4] for row in rows], [cell[1:] for cell in cells if cell[0]])
     share = sum(c[4] for c in cells if not c[0]) / sum(c[3] for c in cells if not c[0])
@@ -160,8 +133,8 @@ def test_the_outcome_model_beats_a_constant_without_seeing_the_test(spark, sampl
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
     counts = defaultdict(Counter)
-    for district, category in exactly(data_dir, "SELECT postcode_district, category FROM crimes"):
-        counts[district][category] += 1
+    for row in stored_rows(data_dir, "crimes"):
+        counts[row["postcode_district"]][row["category"]] += 1
     rows = rows_of(districts.district_profile_segments(spark, data_dir))
     due = [(d, mix.total()) for d, mix in counts.items() if d != "NI" and mix.total() >= 50]
     assert_same_rows([row[:2] for row in rows], due)

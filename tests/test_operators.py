@@ -126,8 +126,7 @@ def test_copies_are_drawn_as_often_as_distinct_rows(spark):
     assert_same_rows(sample_per_group(rows.repartition(3), "key", 10, seed=0), drawn)
 
 
-def test_kmeans_finds_groups_from_a_small_seed_sample(spark, monkeypatch):
-    monkeypatch.setattr("streetledger.operators.kmeans.SEED_ROWS", 20)
+def test_kmeans_finds_groups_from_a_small_seed_sample(spark):
     gauss = random.Random(5).gauss
     vectors = [(n % 3, [gauss(0.2 + 0.3 * (n % 3), 0.02), gauss(0.5, 0.02)]) for n in range(300)]
     rows = frame(spark, "truth int, vector array<double>", vectors)
