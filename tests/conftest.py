@@ -12,8 +12,8 @@ from streetledger.schemas import TABLES
 from tests import awkward
 from tests.builders import land
 
-# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Many tiny jobs finish sooner without the JVM's optimising compiler and parallel collector.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
 
 
 def pytest_addoption(parser):
