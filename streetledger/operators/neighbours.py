@@ -27,8 +27,7 @@ FIRST_LOOK = 1 / 8
 def nearest_within(centres: DataFrame, points: DataFrame, radius_m: float, tie: str) -> DataFrame:
     """Each distinct centre with the nearest point within `radius_m`, and its `distance_m`.
 
-    Equal distances go to the least value of the column `tie`.
-    Centres with no point in reach are absent.
+    Equal distances go to the least value of the column `tie`. Centres without any are absent.
     """
 
     def nearest(seekers: DataFrame, reach_m: float) -> DataFrame:

@@ -12,11 +12,11 @@ from streetledger.operators.grid import Grid
 from streetledger.operators.skew import balanced_join, fan_out_join
 from streetledger.runtime.scratch import reusable
 
-# Circles of mixed sizes use a ladder of grids. Each takes the finest on which its radius spans
-# at most MAX_RADIUS_CELLS cells.
+# Circles of mixed sizes use a ladder of grids. Each takes the finest on which its radius spans at
+# most MAX_RADIUS_CELLS cells. Every level in use costs a copy of the points, so levels are few.
 FINEST_CELL_M = 1000
-LEVEL_FACTOR = 16
-MAX_RADIUS_CELLS = 5
+LEVEL_FACTOR = 32
+MAX_RADIUS_CELLS = 20
 
 
 def as_centres(points: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def radius_join(points: DataFrame, centres: DataFrame, radius_m: float) -> DataF
 
 def varying_radius_join(points: DataFrame, centres: DataFrame, radius: str) -> DataFrame:
     """Like `radius_join`, with each centre's own radius in metres in the column `radius`."""
-    relative = f"greatest({radius} / {FINEST_CELL_M * MAX_RADIUS_CELLS}, 1)"
+    on_the_globe = f"least({radius}, {180 * geo.METRES_PER_DEGREE}d)"
+    relative = f"greatest({on_the_globe} / {FINEST_CELL_M * MAX_RADIUS_CELLS}, 1)"
     centres = centres.selectExpr("*", f"int(ceil(log({LEVEL_FACTOR}, {relative}))) AS _level")
     points = reusable(points).withColumn("_level", F.explode(levels_in_use(centres, "_level")))
     grid = Grid(f"{FINEST_CELL_M} * pow({LEVEL_FACTOR}, _level)")

@@ -21,7 +21,9 @@ MIN_BASELINE = 5
 def month_counts(crimes: DataFrame) -> DataFrame:
     """Crimes per district, month and category over all history, latest and largest first."""
     counts = crimes.groupBy(*MONTH_COUNT_KEYS).agg(F.count("*").alias("crime_count"))
-    return counts.orderBy("postcode_district", F.desc("crime_date"), F.desc("crime_count"))
+    return counts.orderBy(
+        "postcode_district", F.desc("crime_date"), F.desc("crime_count"), "category_name"
+    )
 
 
 def scorecard(crimes: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -36,14 +38,14 @@ def scorecard(crimes: DataFrame, as_of: date | None = None) -> DataFrame:
         .groupBy("postcode_district")
         .agg(F.count("*").alias("total_crimes_12m"), *scored)
         .withColumn("avg_crimes_per_month", one_decimal(F.col("total_crimes_12m") / 12))
-        .orderBy(F.desc("total_crimes_12m"))
+        .orderBy(F.desc("total_crimes_12m"), "postcode_district")
     )
 
 
 def yearly_trend(crimes: DataFrame, as_of: date | None = None) -> DataFrame:
     """Whether crime rose or fell in each district against the year before, steepest rise first."""
     years = count_two_years(crimes, ["postcode_district"], as_of)
-    return with_trend(years).orderBy(F.desc_nulls_last("yoy_change_pct"))
+    return with_trend(years).orderBy(F.desc_nulls_last("yoy_change_pct"), "postcode_district")
 
 
 def _months(first: int, last: int) -> WindowSpec:

@@ -47,7 +47,10 @@ def street_profiles(crimes: DataFrame) -> DataFrame:
 
 
 def busiest_first(count: str = "total_crimes") -> list[Column | str]:
-    """The order of every hotspot list, with ties going by name and position."""
+    """The order of every hotspot list.
+
+    Most points tie on a small count. Name and position settle that, and let a sort split the ties.
+    """
     return [F.desc(count), *STREET_POINT]
 
 
@@ -58,7 +61,7 @@ def ranking(crimes: DataFrame, as_of: date | None = None) -> DataFrame:
         .where(F.col("latitude").isNotNull())
         .groupBy("postcode_district", *STREET_POINT)
         .agg(F.count("*").alias("total_crimes"), F.max("crime_date").alias("last_seen"))
-        .orderBy(F.desc("total_crimes"))
+        .orderBy(*busiest_first(), "postcode_district")
     )
 
 

@@ -1,4 +1,4 @@
-"""Searches as they arrive. The stream remembers each request id, so a resent one counts once."""
+"""Searches as they arrive. A request counts once, however late or often it is sent again."""
 
 from functools import cache
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetledger.defaults import SEARCH_RADIUS_M
 from streetledger.functions.dates import utc_date
-from streetledger.functions.text import postcode_key
+from streetledger.functions.text import has_content, postcode_key
 from streetledger.plans.requests import answer_totals, daily_totals
 from streetledger.runtime.scratch import materialise, reusable
 from streetledger.schemas import column_list
@@ -31,8 +31,8 @@ def answer_as_they_arrive(
         # This reads the state once, and moves the joins to a session with adaptive execution.
         table.write(answer_totals(materialise(arrived, spark), postcodes, counted_crimes()), batch)
 
-    new = requests.where(F.col("request_type") == "summary").dropDuplicates(["request_id"])
-    process_available(new, folder, process)
+    new = _first_arrivals(requests.where(F.col("request_type") == "summary"))
+    process_available(new, folder, process, "update")
     return table.read()
 
 
@@ -46,19 +46,28 @@ def count_demand(requests: DataFrame, folder: str) -> DataFrame:
             F.max("max_radius_m").alias("max_radius_m"),
         )
 
-    new = (
-        requests.select(
-            "request_id",
-            utc_date(F.col("requested_at")).alias("request_date"),
-            postcode_key(F.col("postcode")).alias("postcode_key"),
-            F.lit(1).cast("long").alias("requests"),
-            (F.col("request_type") == "hotspots").cast("long").alias("hotspot_requests"),
-            F.coalesce("radius_m", F.lit(SEARCH_RADIUS_M)).alias("max_radius_m"),
-        )
-        .where(F.col("postcode_key") != "")
-        .dropDuplicates(["request_id"])
-        .drop("request_id")
+    def process(arrived: DataFrame, batch: int) -> None:
+        table.update(added(arrived), batch)
+
+    new = _first_arrivals(requests.where(has_content(F.col("postcode")))).select(
+        utc_date(F.col("requested_at")).alias("request_date"),
+        postcode_key(F.col("postcode")).alias("postcode_key"),
+        F.lit(1).cast("long").alias("requests"),
+        (F.col("request_type") == "hotspots").cast("long").alias("hotspot_requests"),
+        F.coalesce("radius_m", F.lit(SEARCH_RADIUS_M)).alias("max_radius_m"),
     )
     table = RunningTable(requests.sparkSession, f"{folder}/demand", column_list(new.schema), added)
-    process_available(new, folder, lambda arrived, batch: table.update(added(arrived), batch))
+    process_available(new, folder, process, "update")
     return table.read()
+
+
+def _first_arrivals(requests: DataFrame) -> DataFrame:
+    """In update mode, each distinct request once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a request to one task, while an aggregation merges
+    them before the shuffle. Spark gives each batch one time, which a replay keeps, so a request is
+    new for as long as all its copies share that time.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    stamped = requests.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*requests.columns).agg(is_new).where("is_new").drop("is_new")

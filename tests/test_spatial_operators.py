@@ -58,7 +58,7 @@ def test_radius_join_finds_each_pair_once(places, radius_m):
 
 def test_radius_join_takes_a_radius_per_centre_and_hot_cells(spark, places, as_if_large):
     points = scatter(3, 30)
-    radii = itertools.cycle([-5, 0, 300, 5000, 5001, 90_000, 5_000_000, 2**31 - 1])
+    radii = itertools.cycle([-5, 0, 300, 20_000, 20_001, 90_000, 5_000_000, 2**31 - 1])
     centres = [(*centre, radius) for centre, radius in zip(scatter(4, 16), radii, strict=False)]
     circles = as_centres(frame(spark, f"{POSITION}, reach int", centres))
     pairs = varying_radius_join(places(points), circles, "reach")
