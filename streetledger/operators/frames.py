@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from streetledger.runtime.scratch import estimated_bytes
+from streetledger.runtime.scratch import estimated_bytes, is_small
 
 # The usual size of a Parquet row group, the least unit that a task can scan.
 ROW_GROUP_BYTES = 128 << 20
@@ -33,6 +33,17 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
+def gathered_by_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Arrange `rows` for a write with one folder per value of the column `folder`.
+
+    Rebalancing shares a large folder between tasks and gives a small one a single file. It would
+    leave all files of a small write to one task, though, and opening them is most of that work.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, folder)
+    return rows.hint("rebalance", folder)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), parts)

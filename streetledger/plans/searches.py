@@ -35,7 +35,7 @@ def area_summary(
     """One row that sums up the crimes near `postcode`. Raises `UnknownPostcodeError`."""
     latitude, longitude = locate(postcodes, postcode)
     nearby = within_radius(recent(crimes, as_of, months), latitude, longitude, radius_m)
-    summary = summaries.summarise(summaries.count_facets(nearby, []), [])
+    summary = summaries.nest(summaries.count_facets(nearby, []), [])
     return summary.withColumns(summaries.summary_or_empty()).select(
         postcode_echo(F.lit(postcode)).alias("postcode"),
         F.lit(latitude).alias("latitude"),

@@ -20,25 +20,28 @@ def count_facets(crimes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarise(facets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up facet counts into one row per key: `total_crimes`, `by_category`, `monthly_trend`."""
-    total = F.col("total")
-    is_category = F.col("category_name").isNotNull()
-    categories = F.collect_list(F.when(is_category, F.struct(-total, "category_name", total)))
-    months = F.collect_list(F.when(~is_category, F.struct("crime_month", total)))
+    """Add up the facet counts of many points, and `nest` them."""
+    added = F.sum("total_crimes").alias("total_crimes")
+    return nest(facets.groupBy(*keys, "category_name", "crime_month").agg(added), keys)
+
+
+def nest(facets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn facet counts into one row per key: `total_crimes`, `by_category` and `monthly_trend`.
+
+    Only counts are collected, one per label, however many crimes lie behind them.
+    """
+    count, is_category = F.col("total_crimes"), F.col("category_name").isNotNull()
+    categories = F.collect_list(F.when(is_category, F.struct(-count, "category_name", count)))
+    months = F.collect_list(F.when(~is_category, F.struct("crime_month", count.alias("total"))))
 
     def shown(entry: Column) -> Column:
         """`recent` covers the same period as `total`."""
-        return F.struct(entry["category_name"], entry["total"], entry["total"])
-
-    return (
-        facets.groupBy(*keys, "category_name", "crime_month")
-        .agg(F.sum("total_crimes").alias("total"))
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(is_category, total)).alias("total_crimes"),
-            F.transform(F.sort_array(categories), shown).cast(BY_CATEGORY).alias("by_category"),
-            F.sort_array(months).alias("monthly_trend"),
-        )
+        return F.struct(entry["category_name"], entry["total_crimes"], entry["total_crimes"])
+
+    return facets.groupBy(*keys).agg(
+        F.sum(F.when(is_category, count)).alias("total_crimes"),
+        F.transform(F.sort_array(categories), shown).cast(BY_CATEGORY).alias("by_category"),
+        F.sort_array(months).alias("monthly_trend"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streetledger.operators.frames import literal_rows
+from streetledger.operators.frames import gathered_by_folder, literal_rows
 from streetledger.runtime import files
 from streetledger.schemas import conform, extended
 
@@ -101,8 +101,7 @@ class PartitionedTable(Table):
         self.replace(rows, [folder.rpartition("=")[2] for folder in folders])
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing shares a large partition between tasks and gives a small one one file."""
-        return self.with_partition(rows).hint("rebalance", self.partition)
+        return gathered_by_folder(self.with_partition(rows), self.partition)
 
     def _writer(self, balanced: DataFrame) -> DataFrameWriter:
         ordered = balanced.sortWithinPartitions(self.partition, *self.file_order)
