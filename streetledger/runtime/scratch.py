@@ -4,7 +4,6 @@ They are Parquet tables in the cluster's shared `spark.checkpoint.dir`. Besides
 a written table has a measured size, so Spark decides on facts whether it may be broadcast.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.runtime import files
+from streetledger.runtime.session import is_local
 
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="streetledger-"))
     return context.getCheckpointDir()

@@ -7,9 +7,12 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 from streetledger.functions.dates import iso_date, iso_instant
 from streetledger.functions.numbers import finite_decimal, whole_number
 from streetledger.functions.text import empty_to_null, split_unquoted
-from streetledger.operators.frames import spread, with_computed
+from streetledger.operators.frames import shuffle_partitions, spread, with_computed
 from streetledger.schemas import CRIME_COLUMNS, CRIMES
 
+# The records of a file longer than this are shared between tasks before they are checked.
+LARGE_FILE_BYTES = 1 << 18
+
 # Spark's own casts would also take padding, 'NaN' and many more forms of date.
 _READERS = {
     LongType(): whole_number,
@@ -26,8 +29,15 @@ def _unquoted(field: Column) -> Column:
 
 def _records(files: DataFrame) -> DataFrame:
     """One row per `record`: the text between line ends that lie outside quotes."""
-    line = F.col("line")
-    lines = files.withColumn("line", F.explode(split_unquoted(F.col("csv_text"), "\n")))
+    line, text = F.col("line"), F.col("csv_text")
+    is_large = F.octet_length(text) > LARGE_FILE_BYTES
+
+    def cut(some: DataFrame) -> DataFrame:
+        return some.select("file_id", F.posexplode(split_unquoted(text, "\n")).alias("no", "line"))
+
+    tasks = shuffle_partitions(files.sparkSession)
+    shared = cut(files.where(is_large)).repartition(tasks, "file_id", "no")
+    lines = cut(spread(files.where(~is_large), "file_id")).unionByName(shared)
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.where(~line.isin("", "\r")).select("file_id", record.alias("record"))
 
@@ -39,7 +49,7 @@ def check_records(files: DataFrame) -> DataFrame:
     """
     fields = F.transform(split_unquoted(F.col("record"), ","), _unquoted)
     text = {name: F.get("fields", position) for position, name in enumerate(CRIME_COLUMNS)}
-    records = with_computed(_records(spread(files, "file_id")), fields=fields).where(
+    records = with_computed(_records(files), fields=fields).where(
         text["persistent_id"] != "persistent_id"
     )
     typed = with_computed(

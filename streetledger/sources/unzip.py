@@ -6,6 +6,7 @@ from the package and travels with the tasks, so executors need no installation.
 
 import io
 import lzma
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -28,7 +29,7 @@ _BLANKS = "".join(map(chr, range(0x21)))
 @contextmanager
 def open_stored(address: str) -> Iterator[ZipFile]:
     """Open an archive on shared storage. Only the parts that are asked for get read."""
-    system, path = FileSystem.from_uri(address)
+    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
     with system.open_input_file(path) as stream, ZipFile(stream) as archive:
         yield archive
 

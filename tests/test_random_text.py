@@ -53,7 +53,8 @@ def test_damaged_replies_count_only_if_json_reads_them(spark):
     assert [bodies[n] for n, count in found.collect() if count != incidents(bodies[n])] == []
 
 
-def test_an_export_cut_off_anywhere(spark, tmp_path):
+def test_an_export_cut_off_anywhere(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streetledger.sources.exports.LARGE_FILE_BYTES", 200)
     text = export_record(street_name='a"\r\n,b') + "\r\n" + export_record(source_endpoint='"c"')
     data = land(tmp_path, export_files=[(n, "crimes.csv", text[:n]) for n in range(len(text) + 1)])
     assert_same_rows(storage.export_reimport(spark, data), by_hand.imported_records(data)[0])
