@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +37,27 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     system, location = _resolve(spark, pattern)
     return bool(system.globStatus(location))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that does not exist yet, and return its absolute address."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(location).toString()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that goes at the end of the block. An existing path is refused."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
