@@ -36,6 +36,12 @@ def annotated(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame
     return own.join(notes, document_key(own) == notes["key"], how).drop(notes["key"])
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """One row of each `key`. Tasks drop their own repeats first, and a join reuses the shuffle."""
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
 def in_tasks(rows: DataFrame, work: Callable, schema, *arguments) -> DataFrame:
     """Run `work(batches, *arguments)` over the Arrow batches of each partition."""
     ship_package(rows.sparkSession)

@@ -22,9 +22,9 @@ from streetledger.llm import arrays
 from streetledger.llm.batches import SLICE_BYTES, group_bounds, row_slices, whole_groups
 from streetledger.llm.corpus import (
     Store,
-    annotated,
     document_key,
     in_tasks,
+    one_per_key,
     stored,
     working_tables,
 )
@@ -36,6 +36,9 @@ from streetledger.operators.skew import balanced_join
 # About this many shingles are compared in one piece of work.
 TILE_SHINGLES = 1 << 18
 
+# A task collapses about this many links at once, before the rounds that join its results.
+LINKS_PER_REGION = 500_000
+
 _PROFILE = (
     "key struct<id: long, tag: long>, doc_id long, n_shingles long, digest binary,"
     " buckets array<long>"
@@ -55,20 +58,21 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         profiles = in_tasks(texts, _profile_texts, _PROFILE, rule)
         profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
         worded = profiles.where("n_shingles > 0")
-        nodes = store(
-            worded.groupBy("digest").agg(
-                F.min("row").alias("node"),
-                F.min("key").alias("key"),
-                F.min("doc_id").alias("doc_id"),
-                F.first("n_shingles").alias("n_shingles"),
-                F.first("buckets").alias("buckets"),
-            )
+        sets = worded.groupBy("digest").agg(
+            F.min("key").alias("key"),
+            F.min("doc_id").alias("doc_id"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("buckets").alias("buckets"),
         )
-        labelled = store(_labelled(nodes.drop("buckets"), _components(nodes, texts, rule, store)))
-        leaders = labelled.groupBy("component").agg(
-            F.min("doc_id").alias("component_id"), F.min("key").alias("leader")
+        # Numbered in this order, the least node of a component holds its first document.
+        nodes = store(sets.orderBy("key").withColumn("node", F.monotonically_increasing_id()))
+        roots = nodes.selectExpr("node AS component", "doc_id AS component_id", "key AS leader")
+        followers = balanced_join(_components(nodes, texts, rule, store), roots, ["component"])
+        named = nodes.join(followers, "node", "left").select(
+            "digest",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("leader", "key").alias("leader"),
         )
-        named = balanced_join(labelled.select("digest", "component"), store(leaders), ["component"])
         own = ["key", "doc_id", "n_shingles"]
         grouped = balanced_join(worded.select(*own, "digest"), store(named), ["digest"]).select(
             *own, "component_id", (F.col("key") == F.col("leader")).alias("leads")
@@ -84,21 +88,18 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """
     leaders = near_duplicate_groups(docs, rule).where("leads").select("key")
     packed = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
-    # Spark applies this limit before the shuffle, and the join reuses that shuffle.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    single = packed.withColumn("turn", turn).where("turn = 1")
-    return single.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    return one_per_key(packed).join(leaders.distinct(), "key", "left_semi").select("row.*")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """The `component` of each `node` that is not the least of its own."""
-    seats = store(_seats(nodes, store))
-    wanted = nodes.join(seats.select("node").distinct(), "node").select("key", "node")
-    found = annotated(texts.drop("key"), store(wanted), "inner")
+    seats = _seats(nodes, store)
+    wanted = nodes.select("key", "node").join(seats, "node", "left_semi")
+    found = texts.join(wanted, "key")
     texts = store(found.groupBy("node").agg(F.first("text").alias("text")))
 
     links = store(_confirmed(seats.withColumn("component", F.col("node")), texts, rule))
-    components = connected_components(links, F.col("a"))
+    components = _connected(links)
     divided = seats.where((F.col("tiles") > 1) & (F.col("node") != F.col("hub")))
     if divided.isEmpty():
         return components
@@ -111,7 +112,12 @@ def _components(nodes: DataFrame, texts: DataFrame, rule: Resemblance, store: St
     more = store(_confirmed(visits.union(hosts.select(visits.columns)), texts, rule))
     if more.isEmpty():
         return components
-    return connected_components(links.union(more), F.col("a"))
+    return _connected(links.union(more))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    regions = 1 + links.count() // LINKS_PER_REGION
+    return connected_components(links, F.pmod(F.xxhash64("a"), F.lit(regions)))
 
 
 def _seats(nodes: DataFrame, store: Store) -> DataFrame:
