@@ -26,7 +26,14 @@ from pyspark.sql.types import StructType
 
 from streetledger.llm import arrays
 from streetledger.llm.batches import row_slices, whole_groups
-from streetledger.llm.corpus import Store, document_key, in_tasks, stored, working_tables
+from streetledger.llm.corpus import (
+    Store,
+    document_key,
+    in_tasks,
+    one_per_key,
+    stored,
+    working_tables,
+)
 from streetledger.llm.texts import Bytes, Words, utf8
 from streetledger.operators.skew import balanced_join
 
@@ -120,7 +127,7 @@ def _sample_pieces(pieces: DataFrame, texts: DataFrame, divisible: bool, store:
         "anchor", "digest", "crowded", F.col("head.place").alias("first"), copies.alias("n", "at")
     )
     later = (F.col("n") > 0).alias("later")
-    return wanted.join(texts, F.col("at.place.key") == F.col("key")).select(
+    return wanted.join(one_per_key(texts), F.col("at.place.key") == F.col("key")).select(
         F.struct("at.place", later, "anchor", "digest", "first").alias("key"),
         F.substring("text", F.col("at.offset") + 1, F.col("at.bytes")).alias("text"),
         F.col("crowded").isNotNull().alias("crowded"),
