@@ -63,8 +63,9 @@ class OrderMinHash:
         places = np.arange(len(kmers), dtype=np.uint64)
         ordered = np.sort(kmers >> place_bits << place_bits | places)
         first = np.maximum.accumulate(places * arrays.opens_run(ordered >> place_bits))
-        kmers[(ordered & (1 << place_bits) - 1).view(np.int64)] += (places - first) * arrays.GOLDEN
-        return arrays.mix(kmers)
+        earlier = np.empty_like(places)
+        earlier[(ordered & (1 << place_bits) - 1).view(np.int64)] = places - first
+        return arrays.mix(arrays.chain(kmers, earlier))
 
     def _least_positions(self, kmers: np.ndarray) -> np.ndarray:
         """One column per order: the positions of the k-mers that visit it first.
