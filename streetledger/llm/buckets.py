@@ -3,10 +3,11 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from streetledger.llm.corpus import stored
+from streetledger.operators.frames import shuffle_partitions
 
 # What a row weighs in memory besides its text.
 ROW_BYTES = 64
@@ -47,6 +48,11 @@ def scatter(docs: DataFrame, bucket_bytes: int, seed: int) -> Scattered:
         positional = F.xxhash64("draw", F.monotonically_increasing_id())
         rows = draws = stored(rows.withColumn("draw", positional))
     count = math.ceil((total or 1) / bucket_bytes)
-    bucket = F.pmod("draw", F.lit(count)).alias("bucket")
+    bucket = F.pmod("draw", F.lit(count)).cast("int").alias("bucket")
     sizes = draws.groupBy(bucket).agg(F.count("*").alias("rows"))
     return Scattered(count, rows.select("row", "draw", bucket), sizes)
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group rows by `bucket`. Tasks take the buckets in turn, which is more even than by a hash."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")

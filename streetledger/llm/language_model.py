@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from streetledger.llm import arrays
 from streetledger.llm.batches import row_slices, text_slices
-from streetledger.llm.buckets import scatter
+from streetledger.llm.buckets import by_bucket, scatter
 from streetledger.llm.corpus import in_tasks, stored, working_tables
 from streetledger.llm.maxent import WIDTH, Design, MaxEnt
 from streetledger.llm.texts import Words
@@ -123,8 +123,9 @@ def train_language_model(
 
     weights = np.zeros((1 << design.hash_bits, WIDTH), np.float32)
     shards = scatter(docs.select("doc_id", "text"), shard_bytes, seed=0)
-    for step in range(min(steps, shards.count)):
-        texts = shards.rows.where(F.col("bucket") % steps == step)
+    per_step = math.ceil(shards.count / steps)
+    for first in range(0, shards.count, per_step):
+        texts = shards.rows.where(F.col("bucket").between(first, first + per_step - 1))
         shared = docs.sparkSession.sparkContext.broadcast((design, vocabulary, masses, weights))
         weights = weights + _mean_update(texts.select("bucket", "draw", "row.text"), shared)
         shared.destroy()
@@ -194,7 +195,7 @@ def _mean_update(shards: DataFrame, shared: Broadcast) -> np.ndarray | float:
         yield pa.record_batch({"block": [key[0].as_py()], "update": [mean.tobytes()]})
 
     schema = "block long, update binary"
-    updates = shards.groupBy("bucket").applyInArrow(learn, schema)
+    updates = by_bucket(shards).applyInArrow(learn, schema)
     with working_tables(shards.sparkSession) as store:
         means = store(updates.groupBy("block").applyInArrow(average, schema)).toArrow()
     joined = b"".join(means.sort_by("block")["update"].to_pylist())

@@ -94,7 +94,7 @@ class MaxEnt:
         order = np.random.default_rng(len(outputs)).permutation(len(outputs))
         whole_row = np.dtype((np.void, self.weights.strides[0]))
         # Longer histories are seen too seldom to be trusted as much.
-        trust = np.array([[len(feature) ** -3] for feature in self._design.features], np.float32)
+        trust = np.float32([[max(len(feature), 1) ** -3] for feature in self._design.features])
         for begin in range(0, len(outputs), BATCH_TOKENS):
             batch = order[begin : begin + BATCH_TOKENS]
             rows, odds, totals, chosen = self._predict(histories.take(batch, 1), outputs[batch])

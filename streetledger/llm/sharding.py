@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streetledger.llm.buckets import scatter
+from streetledger.llm.buckets import by_bucket, scatter
 from streetledger.llm.corpus import stored, with_prefix_sums
 
 BUCKET_BYTES = 4 << 20
@@ -48,7 +48,7 @@ def shuffle_into_shards(
         return pa.table({"row": rows["row"].take(order), "shard": shard, "slot": slot})
 
     schema = StructType([scattered.rows.schema["row"]]).add("shard", "integer").add("slot", "long")
-    buckets = scattered.rows.groupBy("bucket").cogroup(offsets.groupBy("bucket"))
+    buckets = by_bucket(scattered.rows).cogroup(by_bucket(offsets))
     return buckets.applyInArrow(shuffle_bucket, schema).select("row.*", "shard", "slot")
 
 
