@@ -14,6 +14,7 @@ from streetledger.runtime.scratch import materialise
 
 # A task collapses this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
+EDGES_PER_REGION = 500_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -41,17 +42,23 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return union_all([*finished, latest]).select("node", F.col("target").alias("root"), "steps")
 
 
-def connected_components(edges: DataFrame, region: Column) -> DataFrame:
+def connected_components(edges: DataFrame, region: Column | None = None) -> DataFrame:
     """Map each `node` of the undirected edges (`a`, `b`) to the least node of its `component`.
 
     Nodes are 64-bit numbers, and the least ones themselves are absent from the result. Tasks first
     collapse the edges of each `region`, an expression on `a` that groups nodes likely to be linked.
+    Without one, the edges are counted and dealt into regions that each fit a task.
     What spans regions is settled by the alternating large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    placed = edges.select("a", "b").distinct().withColumn("region", region)
-    gathered = placed.hint("rebalance", "region").sortWithinPartitions("region", "a", "b")
-    links = materialise(_collapsed(gathered).distinct())
+    if region is None:
+        regions = 1 + edges.count() // EDGES_PER_REGION
+        links = _collapsed(edges.repartition(F.pmod(F.xxhash64("a", "b"), F.lit(regions))))
+    else:
+        placed = edges.select("a", "b").distinct().withColumn("region", region)
+        gathered = placed.hint("rebalance", "region").sortWithinPartitions("region", "a", "b")
+        links = _collapsed(gathered).distinct()
+    links = materialise(links)
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
