@@ -12,6 +12,9 @@ Three steps keep the shards few and small:
   all but the first, so a passage costs the same whether two documents share it or a billion.
 - An anchor with too many different pieces, as at the edge of a common passage, is split: its
   pieces are dealt again by longer strings, at last by the whole window.
+
+Copies meet only in partial aggregates, and in joins whose sides each come from a shuffle of their
+own, where adaptive execution splits a hot key.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,9 +38,8 @@ from streetledger.llm.corpus import (
     working_tables,
 )
 from streetledger.llm.texts import Bytes, Words, utf8
-from streetledger.operators.skew import balanced_join
 
-# The pieces of one anchor are dealt again when they hold more symbols than this.
+# The pieces of one anchor are dealt again when they are varied and hold more symbols than this.
 ANCHOR_SYMBOLS = 1 << 20
 
 MAX_WINDOW = 1 << 16
@@ -77,63 +79,61 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
 def _repeated_runs(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
     """The (`key`, `begin`, `end`) ranges that repeats cover. A window has `reach` strings."""
     pieces = _shared_pieces(texts, search, reach, store)
-    samples = store(_sample_pieces(pieces, texts, reach > 1, store))
-    shards = samples.where(~F.col("crowded")).select("key", "key.anchor", "text")
-    verdicts = in_tasks(
-        shards.repartition("anchor").sortWithinPartitions("anchor", "key"),
-        _search_shards,
-        StructType([samples.schema["key"]]).add("begin", "long").add("end", "long"),
-        search,
-    )
-    crowded = samples.where("crowded").select("key", "text")
-    if not crowded.isEmpty():
-        verdicts = verdicts.union(_repeated_runs(crowded, search, max(1, reach // 16), store))
-    verdicts = store(
-        verdicts.select("key.anchor", "key.digest", "key.first", "key.later", "begin", "end")
-    )
-    applies = (F.col("place") != F.col("first")) == F.col("later")
-    return balanced_join(pieces, verdicts, ["anchor", "digest"], condition=applies).select(
-        "place.key", *[(F.col("place.start") + F.col(end)).alias(end) for end in ("begin", "end")]
-    )
+    samples = _sample_pieces(pieces, texts)
+    if pieces.where("crowded").isEmpty():
+        verdicts = _searched(samples, search)
+    else:
+        samples = store(samples)
+        crowded = samples.where("crowded").select("key", "text")
+        dealt_again = _repeated_runs(crowded, search, max(1, reach // 20), store)
+        verdicts = _searched(samples.where(~F.col("crowded")), search).union(dealt_again)
+    verdicts = verdicts.select("key.anchor", "key.digest", "key.first", "key.later", "begin", "end")
+    judged = pieces.join(verdicts, ["anchor", "digest"]).where("(place != first) = later")
+    return judged.selectExpr("place.key", "place.start + begin AS begin", "place.start + end AS end")
 
 
 def _shared_pieces(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
-    """Where the pieces lie whose anchor occurs more than once."""
+    """Where the pieces lie whose anchor occurs more than once, and whether it is `crowded`."""
     sizes = "start int, symbols int, offset int, bytes int"
     facts = StructType.fromDDL(f"anchor long, digest long, {sizes}, recurs boolean")
     schema = StructType([texts.schema["key"], *facts])
+    # Each kind of piece sets one of 64 bits. Eight times as many kinds as are asked for here would
+    # still fit a shard, and are all but certain to set that many.
+    variety = F.expr("bit_count(bit_or(shiftleft(1L, int(digest & 63))))")
+    varied = variety >= min(60, max(2, ANCHOR_SYMBOLS // (32 * search.window)))
+    crowded = varied & (F.sum("symbols") > ANCHOR_SYMBOLS) & (reach > 1)
+    uses = F.sum(1 + F.col("recurs").cast("int"))
     with working_tables(texts.sparkSession) as briefly:
         pieces = briefly(in_tasks(texts, _cut_texts, schema, search, reach))
-        uses = pieces.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-        anchors = briefly(uses.where("uses > 1").select("anchor"))
-        shared = balanced_join(pieces.drop("recurs"), anchors, ["anchor"], "left_semi")
-        return store(shared.withColumn("place", F.struct("key", "start")).drop("key", "start"))
+        anchors = pieces.groupBy("anchor").agg(uses.alias("uses"), crowded.alias("crowded"))
+        shared = pieces.join(briefly(anchors.where("uses > 1")), "anchor")
+        place = F.struct("key", "start").alias("place")
+        return store(shared.select("anchor", "digest", "crowded", place, "offset", "bytes"))
 
 
-def _sample_pieces(pieces: DataFrame, texts: DataFrame, divisible: bool, store: Store) -> DataFrame:
+def _sample_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of the first and last copy of each piece, under a `key` in corpus order."""
-    kinds = store(
-        pieces.groupBy("anchor", "digest", "symbols").agg(
-            F.min(F.struct("place", "offset", "bytes")).alias("head"),
-            F.max(F.struct("place", "offset", "bytes")).alias("tail"),
-            F.least(F.count("*"), F.lit(2)).cast("int").alias("samples"),
-        )
+    copy = F.struct("place", "offset", "bytes")
+    kinds = pieces.groupBy("anchor", "digest", "crowded").agg(
+        F.array_compact(F.array(F.min(copy), F.when(F.count("*") > 1, F.max(copy)))).alias("copies")
     )
-    load = F.sum(F.col("symbols") * F.col("samples"))
-    anchors = kinds.groupBy("anchor").agg(((load > ANCHOR_SYMBOLS) & divisible).alias("crowded"))
-    marked = balanced_join(kinds, store(anchors.where("crowded")), ["anchor"], "left")
-    copies = F.posexplode(F.slice(F.array("head", "tail"), 1, F.col("samples")))
-    wanted = marked.select(
-        "anchor", "digest", "crowded", F.col("head.place").alias("first"), copies.alias("n", "at")
+    wanted = kinds.withColumn("first", F.col("copies")[0]["place"]).select(
+        "anchor", "digest", "crowded", "first", F.posexplode("copies").alias("number", "at")
     )
-    later = (F.col("n") > 0).alias("later")
+    later = (F.col("number") > 0).alias("later")
     return wanted.join(one_per_key(texts), F.col("at.place.key") == F.col("key")).select(
         F.struct("at.place", later, "anchor", "digest", "first").alias("key"),
         F.substring("text", F.col("at.offset") + 1, F.col("at.bytes")).alias("text"),
-        F.col("crowded").isNotNull().alias("crowded"),
+        "crowded",
     )
 
 
+def _searched(samples: DataFrame, search: Search) -> DataFrame:
+    shards = samples.select("key", "key.anchor", "text").repartition("anchor")
+    schema = StructType([samples.schema["key"]]).add("begin", "long").add("end", "long")
+    return in_tasks(shards.sortWithinPartitions("anchor", "key"), _search_shards, schema, search)
+
+
 def _cut_texts(batches, search: Search, reach: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_slices(batches):
         units = search.units(texts)
