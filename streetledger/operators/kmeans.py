@@ -1,71 +1,87 @@
-"""K-means whose result depends on the rows' values alone, not on how they are partitioned."""
+"""K-means on sparse vectors, whose result depends on their values alone and not on partitioning.
+
+Vectors and centres are tables with a row per axis, so the number of axes has no limit. Every member
+takes part in every step, and only a few totals per step leave the executors.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.numbers import repeatable_sum
+from streetledger.operators.skew import balanced_join
+from streetledger.runtime.scratch import materialise
 
-# The starting centres are the best of SEED_TRIALS tries on SEEDS_PER_CENTRE vectors each.
-SEEDS_PER_CENTRE = 16
-SEED_TRIALS = 25
+# A new cluster starts from the best of this many draws, as in greedy k-means++.
+SEED_DRAWS = 8
 
-MAX_PASSES = 30
+# The passes end once another would lower the squared distances by less than this share.
 TOLERANCE = 1e-3
 
 
-def with_kmeans_cluster(rows: DataFrame, vector: str, k: int, cluster: str) -> DataFrame:
-    """Add a `cluster` from 0 to k - 1, by an array column of fractions with one fixed length.
+def kmeans(cells: DataFrame, k: int) -> DataFrame:
+    """Give each `member` a `cluster` from 0 to k - 1, and its `distance` from that cluster's mean.
 
-    Every pass assigns all rows and averages them on Spark; only the k centres come back.
+    `cells` has one row per `member` and `axis`, with a `value` between 0 and 1; absent ones are 0.
+    Equal vectors share a cluster, and all k are used if that many vectors differ.
     """
-    shuffled = rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector)
-    sample = [row[0] for row in shuffled.take(SEEDS_PER_CENTRE * k)]
-    if not sample:
-        return rows.withColumn(cluster, F.lit(0))
-    centres = _starting_centres(np.array(sample), k)
-    for _ in range(MAX_PASSES):
-        means = (
-            rows.withColumn(cluster, _nearest(vector, centres))
-            .select(cluster, F.posexplode(vector).alias("axis", "value"))
-            .groupBy(cluster, "axis")
-            .agg(repeatable_sum(F.col("value")).cast("double") / F.count("*"))
-        )
-        previous = centres.copy()
-        for number, axis, mean in means.collect():
-            centres[number, axis] = mean
-        if np.abs(centres - previous).max() <= TOLERANCE:
-            break
-    return rows.withColumn(cluster, _nearest(vector, centres))
-
+    cells = materialise(cells)
+    clustered = cells.withColumn("cluster", F.lit(0))
+    numbers = range(k)
+    while True:
+        measured = _measured(clustered, [F.col("cluster") == number for number in numbers])
+        own, least = F.get("gaps", F.col("cluster")), F.array_min("gaps")
+        nearest = (F.array_position("gaps", least) - 1).cast("int")
+        before, after, used, staying = measured.agg(
+            F.sum(own), F.sum(least), F.collect_set("cluster"), F.collect_set(nearest)
+        ).first()
+        if not before or (len(used) == k and after >= float(before) * (1 - TOLERANCE)):
+            return measured.select("member", "cluster", F.sqrt(own).alias("distance"))
+        members = measured.select("member", nearest.alias("cluster"), least.alias("gap"))
+        for empty in sorted(set(numbers) - set(staying)):
+            members = _seeded(cells, members, empty)
+        clustered = cells.join(members.drop("gap"), "member")
 
-def _nearest(vector: str, centres: np.ndarray) -> Column:
-    def squared_distance(centre: np.ndarray) -> Column:
-        squares = F.zip_with(vector, F.lit(centre), lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    options = [
-        F.struct(squared_distance(centre).alias("gap"), F.lit(number).alias("number"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))["number"]
+def _seeded(cells: DataFrame, members: DataFrame, cluster: int) -> DataFrame:
+    """Start `cluster` at a member far from its centre, and move to it all that are nearer to it."""
+    uniform = (F.pmod(F.xxhash64("member", F.lit(cluster)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    # The winners of this race are a draw with chances in proportion to the squared distances.
+    race = members.where("gap > 0").orderBy(-F.log(uniform) / F.col("gap"), "member")
+    seeds = [F.col("member") == row.member for row in race.take(SEED_DRAWS)]
+    if not seeds:
+        return members
+    tried = _measured(cells.join(members, "member"), seeds)
+    gaps = [F.least("gap", F.get("gaps", number)) for number in range(len(seeds))]
+    totals = list(tried.agg(*map(F.sum, gaps)).first())
+    gap = gaps[totals.index(min(totals))]
+    moved = F.when(gap < F.col("gap"), cluster).otherwise(F.col("cluster"))
+    return tried.select("member", moved.alias("cluster"), gap.alias("gap"))
 
 
-def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Spread k centres, or one per distinct vector, as in k-means++ and let them settle."""
+def _measured(cells: DataFrame, groups: Sequence[Column]) -> DataFrame:
+    """One row per member, with its squared distances (`gaps`) to the mean of each group.
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def trial(random: np.random.Generator) -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k and (far := gaps(centres).min(axis=1)).any():
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=far / far.sum())]])
-        for _ in range(MAX_PASSES):
-            nearest = gaps(centres).argmin(axis=1)
-            for number in np.unique(nearest):
-                centres[number] = sample[nearest == number].mean(axis=0)
-        return centres
-
-    trials = (trial(np.random.default_rng(seed)) for seed in range(SEED_TRIALS))
-    return min(trials, key=lambda centres: gaps(centres).min(axis=1).sum())
+    An empty group's is null. The axes that a member lacks add the rest of the mean's squared length.
+    """
+    numbers, value = range(len(groups)), F.col("value")
+    facts = [name for name in cells.columns if name not in ("axis", "value")]
+    sizes = cells.select(facts).distinct().agg(F.array(*map(F.count_if, groups))).scalar()
+    sums = F.array(*[repeatable_sum(F.when(group, value).otherwise(0)) for group in groups])
+    centres = materialise(
+        cells.groupBy("axis")
+        .agg(sums.cast("array<double>").alias("sums"))
+        .withColumn("sizes", sizes)
+        .select("axis", F.zip_with("sums", "sizes", lambda a, b: F.try_divide(a, b)).alias("means"))
+    )
+    means = [F.get("means", number) for number in numbers]
+    lengths = centres.agg(F.array(*[repeatable_sum(mean * mean) for mean in means])).scalar()
+    present = [repeatable_sum((value - mean) ** 2) - repeatable_sum(mean * mean) for mean in means]
+    return materialise(
+        balanced_join(cells, centres, ["axis"])
+        .groupBy(facts)
+        .agg(F.array(*present).alias("present"))
+        .withColumn("lengths", lengths)
+        .select(*facts, F.zip_with("present", "lengths", lambda a, b: a + b).alias("gaps"))
+    )

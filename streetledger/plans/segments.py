@@ -4,60 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.defaults import BULK_DISTRICT
-from streetledger.functions.numbers import repeatable_sum
-from streetledger.operators.frames import with_computed
-from streetledger.operators.kmeans import with_kmeans_cluster
-from streetledger.operators.skew import balanced_join
-from streetledger.runtime.scratch import materialise
-
-# Districts are grouped on this many of the weightiest categories. Distances use all categories.
-MAX_AXES = 256
+from streetledger.operators.kmeans import kmeans
+from streetledger.runtime.scratch import reusable
 
 
 def district_segments(crimes: DataFrame, segments: int = 4, min_crimes: int = 50) -> DataFrame:
     """Each real district's `segment`, and how far its category shares are from the segment's."""
     real = crimes.where(F.col("postcode_district") != BULK_DISTRICT)
-    counts = real.groupBy("postcode_district", "category").count()
-    totals = counts.groupBy("postcode_district").agg(F.sum("count").alias("total_crimes"))
-    shares = materialise(
-        counts.join(totals.where(F.col("total_crimes") >= min_crimes), "postcode_district")
-        .withColumn("share", F.col("count") / F.col("total_crimes"))
-        .drop("count")
-    )
-    members = with_kmeans_cluster(_profiles(shares), "profile", segments, "segment").drop("profile")
-    return _centre_distances(materialise(shares.join(members, "postcode_district")))
-
-
-def _profiles(shares: DataFrame) -> DataFrame:
-    weights = shares.groupBy("category").agg(repeatable_sum(F.col("share")).alias("weight"))
-    axes = [row.category for row in weights.orderBy(F.desc("weight"), "category").take(MAX_AXES)]
-    entry = F.when(F.col("category").isin(axes), F.struct("category", "share"))
-    listed = shares.groupBy("postcode_district").agg(F.collect_list(entry).alias("entries"))
-    by_category = with_computed(listed, shares=F.map_from_entries("entries"))
-    profile = F.transform(
-        F.lit(axes).cast("array<string>"),
-        lambda category: F.coalesce(F.try_element_at("shares", category), F.lit(0.0)),
-    )
-    return materialise(by_category.select("postcode_district", profile.alias("profile")))
-
-
-def _centre_distances(shares: DataFrame) -> DataFrame:
-    """Categories that a district lacks add what is left of the centre's squared length."""
-    mean = F.col("mean")
-    sizes = shares.groupBy("segment").agg(F.count_distinct("postcode_district").alias("districts"))
-    centres = (
-        shares.groupBy("segment", "category")
-        .agg(repeatable_sum(F.col("share")).cast("double").alias("sum"))
-        .join(F.broadcast(sizes), "segment")
-        .select("segment", "category", (F.col("sum") / F.col("districts")).alias("mean"))
-    )
-    lengths = centres.groupBy("segment").agg(repeatable_sum(mean * mean).alias("length"))
-    present = repeatable_sum(F.pow(F.col("share") - mean, 2)) - repeatable_sum(mean * mean)
-    distance = F.sqrt((F.col("present") + F.col("length")).cast("double"))
-    return (
-        balanced_join(shares, centres, ["segment", "category"])
-        .groupBy("postcode_district", "total_crimes", "segment")
-        .agg(present.alias("present"))
-        .join(F.broadcast(lengths), "segment")
-        .select("postcode_district", "total_crimes", "segment", distance.alias("centre_distance"))
+    cell = F.col("postcode_district").alias("member"), F.col("category").alias("axis")
+    counts = reusable(real.groupBy(*cell).count())
+    totals = counts.groupBy("member").agg(F.sum("count").alias("total_crimes"))
+    totals = totals.where(F.col("total_crimes") >= min_crimes)
+    share = (F.col("count") / F.col("total_crimes")).alias("value")
+    clusters = kmeans(counts.join(totals, "member").select("member", "axis", share), segments)
+    return totals.join(clusters, "member").toDF(
+        "postcode_district", "total_crimes", "segment", "centre_distance"
     )

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from streetledger.jobs import districts, feed, hotspots, outcomes, postcodes
 from streetledger.jobs.sql import statement
 from streetledger.plans import estimates, forecast, unsolved
+from streetledger.plans.segments import district_segments
 from streetledger.sources.tables import read_table
-from tests.builders import crime, stored_rows, table
+from tests.builders import crime, frame, stored_rows, table
 from tests.by_hand import metres
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 
@@ -148,3 +150,24 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
     if len(rows) >= 20:
         assert set(segments) == {0, 1, 2, 3}
         assert sum(row[3] ** 2 for row in rows) <= 0.45 * profiles.var(axis=0).sum() * len(rows)
+
+
+def many_categories(pick: random.Random) -> list[list[int]]:
+    """Districts that differ only in the three least used of 259 categories."""
+    return [[*range(256), *[256 + n % 3] * 30 * (n < 30)] for n in range(400)]
+
+
+def small_groups(pick: random.Random) -> list[list[int]]:
+    """Three groups of ten districts among three thousand that are alike."""
+    return [pick.choices(range(10) if n >= 30 else [10 + n % 3], k=400) for n in range(3030)]
+
+
+@pytest.mark.parametrize("build", [many_categories, small_groups])
+def test_every_category_and_district_counts_towards_the_segments(spark, build):
+    mixes = build(random.Random(0))
+    listed = frame(spark, "district int, mix array<int>", enumerate(mixes))
+    crimes = listed.selectExpr("string(district) AS postcode_district", "explode(mix) AS category")
+    rows = rows_of(district_segments(crimes))
+    profiles = np.array([np.bincount(mix, minlength=259) / len(mix) for mix in mixes])
+    assert {row[2] for row in rows} == {0, 1, 2, 3}
+    assert sum(row[3] ** 2 for row in rows) <= 0.45 * profiles.var(axis=0).sum() * len(rows)
