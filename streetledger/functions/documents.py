@@ -1,8 +1,10 @@
 """Strict reading of JSON documents."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -10,6 +12,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A key that no stored text can know, so that none can close its envelope and open another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def _checked(value: Column, check) -> Column:
     """`value` if it passes `check`, else null, with `value` computed only once."""
@@ -22,18 +27,19 @@ def json_value(text: Column, data_type: DataType) -> Column:
     On its own, `from_json` ignores what follows a document, takes a lone object for an array and
     keeps what it read before a fault. Reading the text inside an envelope exposes all three.
     """
-    envelope = (
-        StructType()
-        .add("documents", ArrayType(data_type))
-        .add("sealed", "boolean")
-        .add("damage", "string")
-    )
-    enclosed = F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}'))
-    intact = _checked(
-        F.from_json(enclosed, envelope, _STRICT),
-        lambda read: read["damage"].isNull() & read["sealed"] & (F.size(read["documents"]) == 1),
-    )
-    return F.get(intact["documents"], 0)
+    # A map keeps every key that it meets, so one that the text smuggles in shows in its size.
+    envelope = StructType().add(_SEAL, MapType(StringType(), ArrayType(data_type)))
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":{{"documents":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+
+    def documents(read: Column) -> Column:
+        return F.get(F.map_values(read[_SEAL]), 0)
+
+    def is_intact(read: Column) -> Column:
+        sealed = F.map_keys(read[_SEAL]) == F.lit(["documents", _SEAL])
+        return read["damage"].isNull() & sealed & (F.size(documents(read)) == 1)
+
+    read = F.from_json(enclosed, envelope.add("damage", "string"), _STRICT)
+    return F.get(documents(_checked(read, is_intact)), 0)
 
 
 def json_objects(text: Column, element: StructType) -> Column:
