@@ -1,14 +1,14 @@
-"""Operators on time: overlapping intervals, and the periods for which a value held."""
+"""Operators on time: overlapping intervals, the periods for which a value held, and past states."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import utc_date
 from streetledger.operators.frames import levels_in_use
-from streetledger.operators.skew import fan_out_join, hot_buckets
-from streetledger.runtime.scratch import materialise
+from streetledger.operators.skew import fan_out_join
+from streetledger.runtime.scratch import reusable
 
 # Time slots grow by a factor of 2 ** LEVEL_BITS from one level to the next.
 LEVEL_BITS = 4
@@ -70,14 +70,40 @@ def validity_periods(readings: DataFrame, key: str, time: str, value: str) -> Da
     the last. Of simultaneous readings the greatest counts. Null is a value like any other.
     """
     settled = readings.groupBy(key, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-    if hot_buckets(readings, [key]):
-        by_day = settled.withColumn("_day", utc_date(F.col("valid_from")))
-        periods = _join_days(materialise(_periods(by_day, [key, "_day"], value)), key, value)
-    else:
-        periods = _periods(settled, [key], value)
+    by_day = settled.withColumn("_day", utc_date(F.col("valid_from")))
+    periods = _join_days(reusable(_periods(by_day, [key, "_day"], value)), key, value)
     return periods.select(key, "version_no", value, "valid_from", "valid_to")
 
 
+def as_of(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Add to each probe the `value`s of its key's events at or before its `time`, merged.
+
+    `merge` is an aggregate that can be applied to its own results, such as `sum` or `max`. A probe
+    without such events gets null. Days are worked out apart, each starting from one row that stands
+    for all earlier ones, so no task holds the whole history of a key.
+    """
+
+    def united(first: DataFrame, second: DataFrame) -> DataFrame:
+        return first.unionByName(second, allowMissingColumns=True)
+
+    timeline = united(probes.withColumn("_asks", F.lit(True)), events.select(*keys, time, value))
+    timeline = timeline.withColumn("_day", utc_date(F.col(time)))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = timeline.groupBy(*keys, "_day").agg(merge(value).alias(value))
+    # An opening row has no time and an event does not ask. Nulls sort first.
+    openings = days.withColumn(value, merge(value).over(earlier))
+    so_far = Window.partitionBy(*keys, "_day").orderBy(time, "_asks")
+    merged = united(timeline, openings).withColumn(value, merge(value).over(so_far))
+    return merged.where("_asks").select(*probes.columns, value)
+
+
 def _repeats_previous(value: Column, previous: Column, history: WindowSpec) -> Column:
     return (F.row_number().over(history) > 1) & value.eqNullSafe(F.lag(previous).over(history))
 

@@ -14,13 +14,13 @@ from streetledger.functions import geo
 from streetledger.operators.frames import union_all
 from streetledger.operators.grid import Grid
 from streetledger.operators.skew import balanced_join, fan_out_join
-from streetledger.runtime.scratch import is_small, materialise, reusable
+from streetledger.runtime.scratch import materialise, reusable
 
 # A cell with more points than this is cut into SPLIT by SPLIT parts.
 CROWDED_CELL = 256
 SPLIT = 4
 
-# Most centres have a point close by, so a large search first looks this share of the way.
+# Most centres have a point close by, so a search first looks this share of the way.
 FIRST_LOOK = 1 / 8
 
 
@@ -34,8 +34,6 @@ def nearest_within(centres: DataFrame, points: DataFrame, radius_m: float, tie:
         best = _least_cost(seekers, points, reach_m, tie, cost=lambda distance: distance)
         return best.withColumnRenamed("cost", "distance_m")
 
-    if is_small(centres):
-        return nearest(centres, radius_m)
     close = materialise(nearest(centres, radius_m * FIRST_LOOK))
     return close.unionByName(nearest(centres.join(close, list(geo.CENTRE), "left_anti"), radius_m))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions import geo
 from streetledger.operators.frames import levels_in_use, with_computed
-from streetledger.operators.skew import fan_out_join
+from streetledger.operators.skew import balanced_join, fan_out_join
 from streetledger.runtime.scratch import reusable
 
 # A polygon goes on the finest grid of this ladder on which it spans at most LEVEL_FACTOR cells.
@@ -28,11 +28,13 @@ def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     shapes = _measured(polygons)
     boxed = _points_in_boxes(points.select(*geo.POINT), shapes.drop("ring"))
     candidates = reusable(boxed.select(*labels, *geo.POINT, _strip("latitude").alias("strip")))
-    run = "try_divide((latitude - low.lat) * (high.lng - low.lng), high.lat - low.lat)"
-    crosses = F.expr(f"low.lat <= latitude AND latitude < high.lat AND low.lng + {run} > longitude")
-    crossings = fan_out_join(candidates, _edges(shapes, key), [key, "strip"], crosses)
-    counted = crossings.groupBy(*candidates.columns).count()
-    return counted.where("count % 2 = 1").select(*labels, *geo.POINT)
+    run = "try_divide((latitude - e.low.lat) * (e.high.lng - e.low.lng), e.high.lat - e.low.lat)"
+    crosses = f"e.low.lat <= latitude AND latitude < e.high.lat AND e.low.lng + {run} > longitude"
+    edges = F.collect_list(F.struct("low", "high")).alias("edges")
+    strips = _edges(shapes, key).groupBy(key, "strip").agg(edges)
+    inside = F.expr(f"size(filter(edges, e -> {crosses})) % 2 = 1")
+    found = balanced_join(candidates, strips, [key, "strip"], condition=inside)
+    return found.select(*labels, *geo.POINT)
 
 
 def _measured(polygons: DataFrame) -> DataFrame:

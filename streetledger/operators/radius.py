@@ -29,6 +29,20 @@ def as_points(centres: DataFrame) -> DataFrame:
     return centres.withColumnsRenamed(dict(zip(geo.CENTRE, geo.POINT, strict=True)))
 
 
+def bundled(rows: DataFrame) -> DataFrame:
+    """One row per position, with the other columns of its few `rows` in the array `bundle`.
+
+    Joined in this form, each circle and point is tested once. `unbundled` restores the rows.
+    """
+    others = [name for name in rows.columns if name not in geo.POINT]
+    return rows.groupBy(*geo.POINT).agg(F.collect_list(F.struct(*others)).alias("bundle"))
+
+
+def unbundled(pairs: DataFrame) -> DataFrame:
+    """One row per entry of each `bundle`."""
+    return pairs.select("*", F.inline("bundle")).drop("bundle")
+
+
 def within_radius(points: DataFrame, lat: float, lng: float, radius_m: float) -> DataFrame:
     """The located points within `radius_m` of one position, with their `distance_m`.
 
@@ -56,7 +70,7 @@ def radius_join(points: DataFrame, centres: DataFrame, radius_m: float) -> DataF
     Both sides must be located. Count rows per point and make centres distinct beforehand, so that
     the work follows the number of places and not the number of rows.
     """
-    sides = _on_grid(reusable(points), centres, Grid(2 * radius_m), radius_m)
+    sides = _on_grid(reusable(points), reusable(centres), Grid(2 * radius_m), radius_m)
     return _with_distance(fan_out_join(*sides, ["cell"], _in_circle(radius_m)))
 
 

@@ -23,6 +23,9 @@ BUCKETS_PER_SLICE = 16
 # Fewer rows than this are not worth a task of their own.
 MIN_SLICE_ROWS = 10_000
 
+# Testing this many pairs costs about as much as shuffling one row.
+PAIRS_PER_ROW = 10
+
 _HOT_BUCKETS = StructType().add("_bucket", "long").add("_slices", "integer")
 
 
@@ -38,7 +41,7 @@ def balanced_join(
     `how` is inner, left, left_semi or left_anti. The sides share only the key columns, with equal
     types. Spark broadcasts a `lookup` within its threshold, and only a larger one needs slices.
     """
-    if not is_small(rows) and not is_small(lookup) and (hot := hot_buckets(rows, keys)):
+    if not is_small(rows) and not is_small(lookup) and (hot := _hot_buckets(rows, keys)):
         rows, lookup = _salted(rows, lookup, keys, hot, "_salt")
         keys = [*keys, "_salt"]
     return _join(rows, lookup, keys, how, condition).drop("_salt")
@@ -50,12 +53,13 @@ def fan_out_join(
     """An inner join in which a row has many partners and either side may have hot keys.
 
     Spark judges work and broadcasts by input size, which says little about exploded rows that then
-    multiply. So neither side is ever broadcast, and small partitions are not merged.
+    multiply. So neither side is ever broadcast, small partitions are not merged, and a key is
+    judged by its number of pairs, however few bytes its rows take.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if is_small(left) and is_small(right):
         tasks = min(tasks, left.sparkSession.sparkContext.defaultParallelism)
-    left_hot, right_hot = hot_buckets(left, keys), hot_buckets(right, keys)
+    left_hot, right_hot = _busy_buckets(left, right, keys)
     salts = []
     if left_hot:
         left, right = _salted(left, right, keys, left_hot, "_left_salt")
@@ -68,18 +72,42 @@ def fan_out_join(
     return _join(left, right.hint("merge"), keys, "inner", condition).drop(*salts)
 
 
-def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets with more than a task's fair share of `rows`, and the slices each needs.
 
-    At most MAX_SLICES buckets can exceed that share. Small input is not examined.
+    At most MAX_SLICES buckets can exceed that share.
     """
-    if is_small(rows):
-        return {}
     sizes = dict(rows.groupBy(_bucket(rows, keys)).count().collect())
     share = max(MIN_SLICE_ROWS, sum(sizes.values()) / _slice_count(rows))
     return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
 
 
+def _busy_buckets(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The key buckets with more than a task's fair share of a join, and each side's slices.
+
+    The pairs of such a bucket are cut into nearly square tiles, which copies the fewest rows.
+    """
+    a, b = F.col("_left"), F.col("_right")
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    tallies = (
+        sides.groupBy(*keys)
+        .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
+        .groupBy(_bucket(left, keys))
+        .agg(F.sum(a / PAIRS_PER_ROW * b + a + b), F.sum(a), F.sum(b))
+        .collect()
+    )
+    share = max(MIN_SLICE_ROWS, sum(tally[1] for tally in tallies) / _slice_count(left))
+    across, down = {}, {}
+    for bucket, work, left_rows, right_rows in tallies:
+        tiles = math.ceil(work / share)
+        square = round(math.sqrt(tiles * (left_rows + 1) / (right_rows + 1)))
+        across[bucket] = min(max(square, 1), tiles)
+        down[bucket] = math.ceil(tiles / across[bucket])
+    return tuple({bucket: n for bucket, n in side.items() if n > 1} for side in (across, down))
+
+
 def _slice_count(rows: DataFrame) -> int:
     return min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from streetledger.operators import ranking
 from streetledger.operators.graph import connected_components, follow_to_roots
-from streetledger.operators.intervals import overlapping_pairs, validity_periods
-from streetledger.operators.kmeans import with_kmeans_cluster
+from streetledger.operators.intervals import as_of, overlapping_pairs, validity_periods
+from streetledger.operators.kmeans import kmeans
 from streetledger.operators.sampling import sample_per_group
 from streetledger.operators.skew import balanced_join, fan_out_join
 from streetledger.runtime.session import configured
@@ -49,6 +49,14 @@ def test_fan_out_join_splits_a_key_that_is_hot_on_both_sides(spark, as_if_large)
     assert busiest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("sizes", [(3000, 3000), (300_000, 10), (10, 300_000)])
+def test_a_key_with_few_bytes_but_many_pairs_is_shared_between_tasks(spark, sizes):
+    left, right = (spark.range(size).selectExpr("id % 1 AS key", "id") for size in sizes)
+    joined = fan_out_join(left.toDF("key", "a"), right.toDF("key", "b"), ["key"], F.expr("a >= -b"))
+    pairs = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(pairs) == sizes[0] * sizes[1] and max(pairs) < 0.4 * sum(pairs)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(99).selectExpr("id % 2 AS key", "id")
     top = ranking.top_rows(rows, ["key"], ["id"], 2, "n")
@@ -126,9 +134,27 @@ def test_copies_are_drawn_as_often_as_distinct_rows(spark):
     assert_same_rows(sample_per_group(rows.repartition(3), "key", 10, seed=0), drawn)
 
 
-def test_kmeans_finds_groups_from_a_small_seed_sample(spark):
+def test_kmeans_finds_separate_groups(spark):
     gauss = random.Random(5).gauss
-    vectors = [(n % 3, [gauss(0.2 + 0.3 * (n % 3), 0.02), gauss(0.5, 0.02)]) for n in range(300)]
-    rows = frame(spark, "truth int, vector array<double>", vectors)
-    pairs = set(rows_of(with_kmeans_cluster(rows, "vector", 3, "found").drop("vector")))
-    assert sorted(found for _, found in pairs) == [0, 1, 2]
+    vectors = [[gauss(0.2 + 0.3 * (n % 3), 0.02), gauss(0.5, 0.02)] for n in range(300)]
+    cells = [(n, *cell) for n, vector in enumerate(vectors) for cell in enumerate(vector)]
+    found = rows_of(kmeans(frame(spark, "member int, axis int, value double", cells), 3))
+    assert sorted(cluster for _, cluster in {(n % 3, cluster) for n, cluster, _ in found}) == [0, 1, 2]
+
+
+def test_kmeans_keeps_equal_vectors_together(spark):
+    cells = spark.range(20).selectExpr("id AS member", "id % 2 AS axis", "0.3d AS value")
+    found = rows_of(kmeans(cells, 4))
+    assert len({(n % 2, cluster) for n, cluster, _ in found}) == 2
+    assert {distance for *_, distance in found} == {0}
+
+
+def test_probes_see_the_events_up_to_their_own_time(spark):
+    pick = random.Random(6).randrange
+    times = [(pick(3), at("2024-01-01") + timedelta(hours=7 * pick(30))) for _ in range(120)]
+    events, probes = [(*row, pick(9)) for row in times[:40]], [*times[40:], (9, at("2030-01-01"))]
+    seen = [[value for k, t, value in events if k == key and t <= time] for key, time in probes]
+    columns = "key int, time timestamp"
+    sides = frame(spark, columns, probes), frame(spark, f"{columns}, value long", events)
+    expected = [(*probe, sum(own) if own else None) for probe, own in zip(probes, seen, strict=True)]
+    assert_same_rows(as_of(*sides, ["key"], "time", "value", F.sum), expected)
