@@ -1,7 +1,7 @@
 """Answers to a whole log of searches, each with its own postcode, radius, period and date.
 
 Requests that must get the same answer are worked out once, so a popular postcode costs no more
-than its distinct searches.
+than its distinct searches. Each distinct circle is compared with each street point once.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from streetledger.defaults import SEARCH_MONTHS, SEARCH_RADIUS_M, TOP_HOTSPOTS
 from streetledger.functions.dates import utc_date
 from streetledger.functions.geo import CENTRE, POINT, is_located
 from streetledger.operators.frames import with_computed
-from streetledger.operators.radius import varying_radius_join
+from streetledger.operators.radius import as_points, bundled, unbundled, varying_radius_join
 from streetledger.operators.ranking import top_rows
 from streetledger.operators.skew import balanced_join
 from streetledger.plans import summaries
@@ -22,7 +22,8 @@ from streetledger.plans.streets import STREET_POINT, busiest_first, named, point
 from streetledger.runtime.reporting import report_problems
 from streetledger.runtime.scratch import materialise
 
-SEARCH = (*CENTRE, "radius_metres", "first_day")
+CIRCLE = (*CENTRE, "radius_metres")
+SEARCH = (*CIRCLE, "first_day")
 
 # Longer periods reach past every date, and would only overflow the calendar.
 _MAX_MONTHS = 1_200_000
@@ -30,19 +31,7 @@ _MAX_MONTHS = 1_200_000
 
 def answer_summaries(requests: DataFrame, postcodes: DataFrame, crimes: DataFrame) -> DataFrame:
     """The area summary of each summary request; null results where the postcode is unknown."""
-    searches = _searches(requests, "summary", F.col("months_back"), postcodes, crimes)
-    nearby = _counts_in_reach(
-        searches, crimes, lambda rows: summaries.count_facets(rows, [*POINT, "day"])
-    )
-    answers = balanced_join(searches, summaries.summarise(nearby, SEARCH), SEARCH, "left")
-    results = summaries.summary_or_empty()
-    return answers.select(
-        "request_id",
-        "found",
-        "radius_metres",
-        "months_analysed",
-        *[F.when(F.col("found"), result).alias(name) for name, result in results.items()],
-    )
+    return _summaries(requests, postcodes, crimes).drop("request_type", *CENTRE)
 
 
 def daily_totals(crimes: DataFrame) -> DataFrame:
@@ -53,9 +42,9 @@ def daily_totals(crimes: DataFrame) -> DataFrame:
 def answer_totals(requests: DataFrame, postcodes: DataFrame, daily: DataFrame) -> DataFrame:
     """Only the `total_crimes` of each summary request; null where the postcode is unknown."""
     added = F.sum("total_crimes").alias("total_crimes")
-    searches = _searches(requests, "summary", F.col("months_back"), postcodes, daily)
-    nearby = _counts_in_reach(searches, daily, lambda rows: rows.groupBy(*POINT, "day").agg(added))
-    answers = balanced_join(searches, nearby.groupBy(*SEARCH).agg(added), SEARCH, "left")
+    searches = _searches(requests, "summary", postcodes, daily)
+    totals = searches.counts(lambda rows: rows.groupBy(*POINT, "day").agg(added))
+    answers = balanced_join(searches.rows, totals, SEARCH, "left")
     total = F.when(F.col("found"), F.coalesce("total_crimes", F.lit(0))).alias("total_crimes")
     return answers.select("request_id", "found", total)
 
@@ -64,55 +53,120 @@ def answer_hotspots(
     requests: DataFrame, postcodes: DataFrame, crimes: DataFrame, limit: int = TOP_HOTSPOTS
 ) -> DataFrame:
     """The busiest street points of each hotspot request, always over 12 months."""
-    searches = _searches(requests, "hotspots", F.lit(12), postcodes, crimes)
-    nearby = _counts_in_reach(
-        searches, named(crimes), lambda rows: point_totals(rows, "street_name", "day")
-    )
-    totals = nearby.groupBy(*SEARCH, *STREET_POINT).agg(F.sum("total_crimes").alias("total_crimes"))
-    top = top_rows(totals, SEARCH, busiest_first(), limit, "hotspot_rank")
-    return balanced_join(searches, top, SEARCH).select(
+    searches, top = _hotspots(requests, postcodes, crimes, limit)
+    return balanced_join(searches.rows, top, SEARCH).select(
         "request_id", "hotspot_rank", *STREET_POINT, "total_crimes"
     )
 
 
-def _searches(
-    requests: DataFrame, request_type: str, months: Column, postcodes: DataFrame, crimes: DataFrame
-) -> DataFrame:
-    """Each distinct request of one type with its search. Unknown postcodes are reported.
+def answer_all(requests: DataFrame, postcodes: DataFrame, crimes: DataFrame) -> DataFrame:
+    """One row per summary or hotspot request: its centre, and the results of its own kind."""
+    summary = _summaries(requests, postcodes, crimes).drop("radius_metres", "months_analysed")
+    searches, top = _hotspots(requests, postcodes, crimes, TOP_HOTSPOTS)
+    entry = F.struct("hotspot_rank", F.struct(*STREET_POINT, "total_crimes").alias("shown"))
+    lists = top.groupBy(*SEARCH).agg(F.sort_array(F.collect_list(entry))["shown"].alias("hotspots"))
+    hotspots = balanced_join(searches.rows, lists, SEARCH, "left").select(
+        "request_id",
+        "request_type",
+        "found",
+        *CENTRE,
+        F.when(F.col("found"), F.coalesce("hotspots", F.array())).alias("hotspots"),
+    )
+    return as_points(summary.unionByName(hotspots, allowMissingColumns=True))
+
+
+def distinct_requests(requests: DataFrame, request_type: str) -> DataFrame:
+    """Each request of one type once, with defaults filled in and the `start` of its period."""
+    months = F.col("months_back") if request_type == "summary" else F.lit(12)
+    period = F.least(F.greatest("months_analysed", F.lit(-_MAX_MONTHS)), F.lit(_MAX_MONTHS))
+    return (
+        requests.where(F.col("request_type") == request_type)
+        .select(
+            "request_id",
+            "request_type",
+            "requested_at",
+            "postcode",
+            F.coalesce("radius_m", F.lit(SEARCH_RADIUS_M)).alias("radius_metres"),
+            F.coalesce(months, F.lit(SEARCH_MONTHS)).alias("months_analysed"),
+        )
+        .distinct()
+        .withColumn("start", F.unix_date(F.add_months(utc_date(F.col("requested_at")), -period)))
+    )
+
+
+class Searches:
+    """Requests that have a centre and a `start`, as `rows` with the columns of SEARCH.
 
     `first_day` is the first day of the period on which any crime is dated, in days since 1970.
     Crimes are dated by month, so requests made on different days end up as the same search. The
-    list of those days is bounded by the calendar, not by the data.
+    list of those days is bounded by the calendar, not by the data. Crimes before the earliest
+    period are never read, and requests that were not `found` are reported.
     """
-    typed = requests.where(F.col("request_type") == request_type).select(
-        "request_id",
-        "postcode",
-        utc_date(F.col("requested_at")).alias("today"),
-        F.coalesce("radius_m", F.lit(SEARCH_RADIUS_M)).alias("radius_metres"),
-        F.coalesce(months, F.lit(SEARCH_MONTHS)).alias("months_analysed"),
+
+    def __init__(self, located: DataFrame, crimes: DataFrame):
+        located, found = materialise(located), F.col("found")
+        report_problems(located, "Searches", F.when(~found, "unknown_postcode"), "request_id")
+        earliest, self._latest = located.where(found).agg(F.min("start"), F.max("start")).first()
+        wanted = F.col("crime_date") >= F.date_from_unix_date(F.lit(earliest).cast("int"))
+        self._crimes = crimes.where(wanted)
+        dated = self._crimes.select(F.unix_date("crime_date")).distinct()
+        self._days = sorted(day for (day,) in dated.collect())
+        later = F.filter(F.lit(self._days).cast("array<int>"), lambda day: day >= F.col("start"))
+        self.rows = with_computed(located, first_day=F.get(later, 0))
+
+    def counts(
+        self, count: Callable[[DataFrame], DataFrame], *labels: str, few_labels: bool = True
+    ) -> DataFrame:
+        """The `total_crimes` of each distinct search by `labels`.
+
+        `count` gives the `total_crimes` of located crimes by position, `day` and those labels. With
+        `few_labels`, all counts of a position travel in one row.
+        """
+        # No search tells apart the days from the latest start on, so those are counted together.
+        last_day = next((day for day in self._days if day >= self._latest), None)
+        day = F.least(F.unix_date("crime_date"), F.lit(last_day))
+        points = count(self._crimes.where(is_located()).withColumn("day", day))
+        periods = F.sort_array(F.collect_set("first_day")).alias("first_days")
+        circles = self.rows.select(*SEARCH).dropna().groupBy(*CIRCLE).agg(periods)
+        if few_labels:
+            pairs = unbundled(varying_radius_join(bundled(points), circles, "radius_metres"))
+        else:
+            pairs = varying_radius_join(points, circles, "radius_metres")
+        return (
+            pairs.withColumn("first_day", F.explode("first_days"))
+            .where(F.col("day") >= F.col("first_day"))
+            .groupBy(*SEARCH, *labels)
+            .agg(F.sum("total_crimes").alias("total_crimes"))
+        )
+
+
+def _searches(
+    requests: DataFrame, request_type: str, postcodes: DataFrame, crimes: DataFrame
+) -> Searches:
+    return Searches(with_centres(distinct_requests(requests, request_type), postcodes), crimes)
+
+
+def _summaries(requests: DataFrame, postcodes: DataFrame, crimes: DataFrame) -> DataFrame:
+    searches = _searches(requests, "summary", postcodes, crimes)
+    facets = searches.counts(
+        lambda rows: summaries.count_facets(rows, [*POINT, "day"]), "category_name", "crime_month"
     )
-    period = F.least(F.greatest("months_analysed", F.lit(-_MAX_MONTHS)), F.lit(_MAX_MONTHS))
-    crime_days = crimes.select(F.unix_date("crime_date").alias("day")).distinct()
-    located = with_centres(typed.distinct(), postcodes)
-    searches = materialise(
-        with_computed(located, start=F.unix_date(F.add_months("today", -period)))
-        .withColumn("days", crime_days.agg(F.collect_list("day")).scalar())
-        .withColumn("first_day", F.array_min(F.filter("days", lambda day: day >= F.col("start"))))
-        .select("request_id", "found", "months_analysed", *SEARCH)
+    results = summaries.summary_or_empty()
+    return balanced_join(searches.rows, summaries.nest(facets, SEARCH), SEARCH, "left").select(
+        "request_id",
+        "request_type",
+        "found",
+        *CIRCLE,
+        "months_analysed",
+        *[F.when(F.col("found"), result).alias(name) for name, result in results.items()],
     )
-    report_problems(searches, "Searches", F.when(~F.col("found"), "unknown_postcode"), "request_id")
-    return searches
 
 
-def _counts_in_reach(
-    searches: DataFrame, crimes: DataFrame, count: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Pair each distinct search with the rows of `count(crimes)` in its circle and period."""
-    answerable = searches.select(*SEARCH).dropna()
-    earliest, latest = answerable.agg(F.min("first_day"), F.max("first_day")).first()
-    wanted = F.col("crime_date") >= F.date_from_unix_date(F.lit(earliest).cast("int"))
-    # No search tells apart the days from the latest start on, so those are counted together.
-    day = F.least(F.unix_date("crime_date"), F.lit(latest))
-    counts = count(crimes.where(is_located() & wanted).withColumn("day", day))
-    pairs = varying_radius_join(counts, answerable.distinct(), "radius_metres")
-    return pairs.where(F.col("day") >= F.col("first_day"))
+def _hotspots(
+    requests: DataFrame, postcodes: DataFrame, crimes: DataFrame, limit: int
+) -> tuple[Searches, DataFrame]:
+    searches = _searches(requests, "hotspots", postcodes, crimes)
+    totals = searches.counts(
+        lambda rows: point_totals(named(rows), "street_name", "day"), *STREET_POINT
+    )
+    return searches, top_rows(totals, SEARCH, busiest_first(), limit, "hotspot_rank")

@@ -56,7 +56,8 @@ def nearby_hotspots(
 ) -> DataFrame:
     """The busiest street points near `postcode` over 12 months. Raises `UnknownPostcodeError`.
 
-    `crime_types` has one entry per crime. It is spelled out from counts, for the winners only.
+    `crime_types` has one entry per crime. It is spelled out from counts, for the winners only and
+    each in a task of its own.
     """
     nearby = within_radius(recent(crimes, as_of), *locate(postcodes, postcode), radius_m)
     top = street_profiles(nearby).orderBy(*busiest_first()).limit(limit)
@@ -66,7 +67,7 @@ def nearby_hotspots(
         "entry.crime_types",
         lambda kind: F.array_repeat(kind["category_name"], kind["total"].cast("int")),
     )
-    return ranked.select(
+    return ranked.repartitionById(max(limit, 1), "place").select(
         (F.col("place") + 1).alias("hotspot_rank"),
         *[f"entry.{name}" for name in (*STREET_POINT, "total_crimes")],
         F.flatten(repeated).alias("crime_types"),

@@ -14,7 +14,7 @@ from streetledger.defaults import MILE_M, SEARCH_MONTHS, SEARCH_RADIUS_M, TOP_HO
 from streetledger.functions.geo import CENTRE, POINT, is_located
 from streetledger.operators.clusters import spaced_subset
 from streetledger.operators.neighbours import nearest_within
-from streetledger.operators.radius import as_centres, as_points, radius_join
+from streetledger.operators.radius import as_centres, as_points, bundled, radius_join, unbundled
 from streetledger.operators.ranking import top_rows, value_ladder
 from streetledger.operators.skew import balanced_join
 from streetledger.plans import summaries
@@ -48,7 +48,7 @@ def _per_postcode(postcodes: DataFrame, results: DataFrame, how: str = "inner")
 
 
 def _counts_by(crimes: DataFrame, postcodes: DataFrame, radius_m: float, *labels: str) -> DataFrame:
-    pairs = _near(postcodes, point_totals(crimes, *labels), radius_m)
+    pairs = unbundled(_near(postcodes, bundled(point_totals(crimes, *labels)), radius_m))
     return pairs.groupBy(*CENTRE, *labels).agg(F.sum("total_crimes").alias("total"))
 
 
@@ -140,7 +140,7 @@ def area_summaries(
 ) -> DataFrame:
     """The area summary of every postcode."""
     facets = summaries.count_facets(recent(crimes, as_of, months).where(is_located()), POINT)
-    results = summaries.summarise(_near(postcodes, facets, radius_m), CENTRE)
+    results = summaries.summarise(unbundled(_near(postcodes, bundled(facets), radius_m)), CENTRE)
     return as_points(balanced_join(_centres(postcodes), results, CENTRE, "left")).select(
         "postcode",
         *POINT,
