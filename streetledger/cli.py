@@ -17,7 +17,6 @@ from streetledger.plans.geocoding import UnknownPostcodeError
 from streetledger.plans.loading import MonthLoader, OutputMode, check_month
 from streetledger.runtime import files
 from streetledger.runtime.session import build_session
-from streetledger.schemas import POSTCODES
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.sources.archives import StoredArchives
 from streetledger.sources.saved_files import saved_replies
@@ -45,7 +44,7 @@ def _set_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    loader = MonthLoader.open(spark, args.warehouse, args.mode, args.header, args.months_per_write)
+    loader = MonthLoader.open(spark, args.warehouse, args.mode, args.header)
     archives = StoredArchives(spark, args.zips, args.suffix)
     if args.month:
         runs = loader.load_month(archives, args.month)
@@ -69,8 +68,8 @@ def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     if not files.any_match(spark, f"{args.warehouse}/crimes"):
         raise FileNotFoundError(f"No warehouse at {args.warehouse}")
-    crimes = Warehouse(spark, args.warehouse).crimes.read()
-    postcodes = spark.read.schema(POSTCODES).parquet(args.postcodes)
+    crimes = Warehouse(spark, args.warehouse, read_only=True).crimes.read()
+    postcodes = spark.read.parquet(args.postcodes)
     search = crimes, postcodes, args.postcode, args.radius_m
     if args.command == "summary":
         _print(searches.area_summary(*search, args.months, args.as_of), 1)
@@ -119,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     summary.add_argument("--months", type=int, default=defaults.SEARCH_MONTHS)
     hotspots = warehouse_command("hotspots", _search, "list the busiest streets near a postcode")
     for search in (summary, hotspots):
-        search.add_argument("postcodes", help="Parquet table of postcode, latitude and longitude")
+        search.add_argument("postcodes", help="published postcodes, or the stored table of centres")
         search.add_argument("postcode")
         search.add_argument("--radius-m", type=int, default=defaults.SEARCH_RADIUS_M)
     for dated in (set_up, summary, hotspots):
@@ -142,7 +141,6 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     choice.add_argument("--latest", action="store_true", help="load only the newest month")
     choice.add_argument("--month", type=check_month, help="load only this YYYY-MM")
     choice.add_argument("--resume", action="store_true", help="skip months already loaded")
-    load.add_argument("--months-per-write", type=int, default=defaults.BACKFILL_MONTHS)
     load.add_argument("--mode", choices=list(OutputMode), default=OutputMode.TABLE)
     load.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     load.add_argument("--suffix", default=defaults.STREET_FILE_SUFFIX, help="of the street files")

@@ -1,6 +1,5 @@
 """Jobs that load the monthly street files. `output_dir` is the warehouse folder."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger.defaults import BACKFILL_MONTHS, UNDATED
-from streetledger.jobs.common import SNAPSHOT_DATE, output_folder
+from streetledger.jobs.common import SNAPSHOT_DATE, catalog_name, output_folder
 from streetledger.operators.frames import literal_rows, union_all
 from streetledger.plans.loading import MonthLoader, OutputMode, check_month
 from streetledger.plans.quality import source_profile
@@ -153,8 +152,7 @@ def startup_tables_and_views(
 
     The set-up is safe on every start. `backfill_months` also loads that many from the archives.
     """
-    if output_dir is None:
-        database = f"{database}_trial_{uuid.uuid4().hex[:12]}"
+    database = catalog_name(database, output_dir)
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.register(database, as_of)
     warehouse.crimes.fill_once(read_table(spark, data_dir, "crimes"))

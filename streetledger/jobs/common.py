@@ -1,5 +1,6 @@
 """What the jobs share: the dates of the data snapshot, and where output goes."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,3 +15,8 @@ LAST_FULL_MONTH = date(2024, 5, 1)
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """`output_dir`, or a new scratch folder for a trial run."""
     return output_dir or scratch_path(spark, "trial")
+
+
+def catalog_name(database: str, output_dir: str | None) -> str:
+    """`database`, or a new name for a trial run, whose tables lie in scratch space."""
+    return database if output_dir else f"{database}_trial_{uuid.uuid4().hex[:12]}"

@@ -22,10 +22,7 @@ def scheduled_archive_stream(
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load street files as they arrive, letting a newer download replace a month.
-
-    A street file must arrive in one batch, so limit batches only if none spans landed files.
-    """
+    """Load street files as they arrive, letting a newer download replace a month."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     lines = stream_table(spark, data_dir, "archive_lines", files_per_batch)
     archives.load_as_they_arrive(lines, warehouse, f"{warehouse.path}/archive_stream")

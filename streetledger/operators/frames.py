@@ -33,15 +33,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
-def gathered_by_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Arrange `rows` for a write with one folder per value of the column `folder`.
+def gathered_by_folder(rows: DataFrame, *folder: str) -> DataFrame:
+    """Arrange `rows` for a write with one folder per value of the columns `folder`.
 
     Rebalancing shares a large folder between tasks and gives a small one a single file. It would
     leave all files of a small write to one task, though, and opening them is most of that work.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, folder)
-    return rows.hint("rebalance", folder)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder)
+    return rows.hint("rebalance", *folder)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

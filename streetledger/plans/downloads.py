@@ -10,7 +10,7 @@ from streetledger.functions.text import slugify
 from streetledger.operators.ranking import top_rows
 from streetledger.operators.skew import balanced_join
 from streetledger.runtime.scratch import materialise, reusable
-from streetledger.sources.archives import Archives, UnpackedArchives, newest_editions
+from streetledger.sources.archives import Archives, UnpackedArchives
 from streetledger.sources.street_files import check_lines, is_kept, kept_crimes, report_lines
 
 EDITION = ("downloaded_at", "source_month")
@@ -32,7 +32,7 @@ def months_on_offer(archives: Archives, months: int = BACKFILL_MONTHS) -> DataFr
 
 def offered_crimes(archives: Archives, months: int = BACKFILL_MONTHS) -> DataFrame:
     """The crimes that a backfill would load, for use without a table. Rejects are reported."""
-    lines = archives.data_lines(newest_editions(archives.files, months))
+    lines = archives.data_lines(archives.editions(months))
     checked = materialise(check_lines(lines.select("source_month", "line_text")).drop("line_text"))
     report_lines(checked)
     return kept_crimes(checked)

@@ -70,7 +70,9 @@ def merge_replies(table: CrimeTable, responses: DataFrame) -> None:
 
     Only the partitions that gain a row or hold one of several versions are rewritten. Rows that an
     earlier merge took from the same replies give way, so that repeating a merge changes nothing.
+    A merge that is cut short is completed when the warehouse is next opened.
     """
+    table.recover()
     incoming, stored = materialise(table.with_partition(feed_crimes(responses))), table.scan()
     contested = _contested_partitions(stored.unionByName(incoming), table.partition)
     touched = contested.union(incoming.select(table.partition)).distinct()
@@ -81,7 +83,7 @@ def merge_replies(table: CrimeTable, responses: DataFrame) -> None:
     replies = incoming.select("response_id").distinct()
     from_other_replies = stored.where(from_a_reply).join(replies, "response_id", "left_anti")
     merged = stored.where(~from_a_reply).unionByName(from_other_replies).unionByName(incoming)
-    table.replace(compact(merged), partitions)
+    table.rewrite(compact(merged), partitions)
 
 
 def _contested_partitions(rows: DataFrame, partition: str) -> DataFrame:

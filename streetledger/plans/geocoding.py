@@ -1,4 +1,8 @@
-"""From typed postcodes to centres, and the upkeep of the table of centres."""
+"""From typed postcodes to centres, and the upkeep of the table of centres.
+
+Wherever `postcodes` are asked for, they may be written as published, in the column `postcode`, or
+be a scan of the stored `PostcodeTable`, which has one row per `postcode_key`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,7 @@ from streetledger.functions.text import postcode_echo, postcode_key
 from streetledger.operators.radius import as_centres, as_points
 from streetledger.operators.ranking import greatest_row
 from streetledger.operators.skew import balanced_join
+from streetledger.sinks.tables import PostcodeTable
 from streetledger.sources.geocoder import LOCATED, UNKNOWN, read_lookups
 
 
@@ -22,10 +27,25 @@ def points_by_key(postcodes: DataFrame) -> DataFrame:
     return least.select("postcode_key", "least.latitude", "least.longitude")
 
 
+def known_points(postcodes: DataFrame) -> DataFrame:
+    """What a new `PostcodeTable` starts with: the published postcodes that are not blank."""
+    return points_by_key(postcodes).where(F.col("postcode_key") != "")
+
+
+def _is_keyed(postcodes: DataFrame) -> bool:
+    return "postcode_key" in postcodes.columns
+
+
 def locate(postcodes: DataFrame, postcode: str) -> tuple[float, float]:
     """The latitude and longitude of one typed postcode."""
-    same = postcode_key(F.col("postcode")) == postcode_key(F.lit(postcode))
-    centre = postcodes.where(is_located() & same).orderBy("postcode").select(*POINT).first()
+    key, located = postcode_key(F.lit(postcode)), postcodes.where(is_located())
+    if PostcodeTable.partition in postcodes.columns:
+        located = located.where(F.col(PostcodeTable.partition) == PostcodeTable.initial(key))
+    if _is_keyed(postcodes):
+        matches = located.where(F.col("postcode_key") == key)
+    else:
+        matches = located.where(postcode_key(F.col("postcode")) == key).orderBy("postcode")
+    centre = matches.select(*POINT).first()
     if centre is None:
         raise UnknownPostcodeError(f"No located postcode matches {postcode!r}")
     return centre.latitude, centre.longitude
@@ -34,7 +54,9 @@ def locate(postcodes: DataFrame, postcode: str) -> tuple[float, float]:
 def with_centres(requests: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Add the centre of each row's typed `postcode`, and whether it was `found`."""
     keyed = requests.withColumn("postcode_key", postcode_key(F.col("postcode")))
-    centres = as_centres(points_by_key(postcodes.where(is_located())))
+    located = postcodes.where(is_located())
+    points = located if _is_keyed(postcodes) else points_by_key(located)
+    centres = as_centres(points.select("postcode_key", *POINT))
     joined = balanced_join(keyed, centres, ["postcode_key"], "left")
     return joined.withColumn("found", F.col("centre_lat").isNotNull()).drop("postcode_key")
 

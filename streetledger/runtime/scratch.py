@@ -6,8 +6,6 @@ a written table has a measured size, so Spark decides on facts whether it may be
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +59,3 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare `rows` for several readers. Small results cost less to recompute than to write."""
     return rows if is_small(rows) else materialise(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the actions in a block. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

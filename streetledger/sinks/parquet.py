@@ -1,15 +1,21 @@
 """Plain Parquet folders with a declared schema. Each table takes one writer at a time."""
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from streetledger.operators.frames import gathered_by_folder, literal_rows
 from streetledger.runtime import files
 from streetledger.schemas import conform, extended
 
+# Readers of a table pass over folders whose names start with an underscore.
+_PENDING_ROWS = "_pending/rows"
+_PENDING_NOTE = "_pending/note"
+_NOTE = StructType().add("partitions", ArrayType(StringType()))
+
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a derived result in place of its earlier edition, and read it back."""
@@ -43,8 +49,11 @@ class Table:
         if self.is_new():
             self.append(rows)
 
-    def _save(self, writer: DataFrameWriter, folder: str = "") -> None:
-        writer.parquet(f"{self.path}/{folder}")
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.parquet(self.path)
+        self._refresh()
+
+    def _refresh(self) -> None:
         if self.sql_name:
             self.spark.catalog.refreshTable(self.sql_name)
 
@@ -52,26 +61,38 @@ class Table:
 class PartitionedTable(Table):
     """A table with one folder per value of an expression, and its files in a fixed order.
 
-    Replacements use Spark's dynamic partition overwrite: new files are staged, and swapped in only
-    once every task has succeeded, so a failed write leaves the old rows as they were.
+    Inside it are `subfolders` by some of the table's own columns, so that a plain filter on those
+    skips folders. Replacements use Spark's dynamic partition overwrite: new files are staged, and
+    swapped in only once every task has succeeded, so a failed write leaves the old rows as they were.
     """
 
     partition: str
     partition_type = "string"
+    subfolders: Sequence[str] = ()
     file_order: Sequence[str]
 
     def partition_value(self) -> Column:
         """The partition of a row. It must be safe as a folder name."""
         raise NotImplementedError
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns that the folders stand for, outermost first."""
+        return [self.partition, *self.subfolders]
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The table's columns and its partition column."""
+        return extended(self.schema, **{self.partition: self.partition_type})
+
     def read(self) -> DataFrame:
         """The rows stored now, without the partition column."""
         return self.scan().drop(self.partition)
 
     def scan(self) -> DataFrame:
         """The rows stored now, with the partition column. Filters on it skip whole folders."""
-        schema = extended(self.schema, **{self.partition: self.partition_type})
-        return self.spark.read.schema(schema).parquet(self.path)
+        schema = self.stored_schema
+        return self.spark.read.schema(schema).parquet(self.path).select(schema.fieldNames())
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """`rows` as `scan` would give them."""
@@ -82,27 +103,69 @@ class PartitionedTable(Table):
         self._save(self._writer(self._balanced(rows)).mode("append"))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in, and empty any other named in `partitions`."""
-        partitions = set(partitions)
-        balanced, written = self._balanced(rows), Observation()
-        if partitions:
-            names = F.collect_set(F.col(self.partition).cast("string")).alias("partitions")
-            balanced = balanced.observe(written, names)
-        writer = self._writer(balanced).option("partitionOverwriteMode", "dynamic")
-        self._save(writer.mode("overwrite"))
-        if partitions:
-            for name in partitions.difference(written.get["partitions"]):
-                nothing = literal_rows(self.spark, [], self.schema)
-                self._save(nothing.write.mode("overwrite"), f"{self.partition}={name}")
+        """Replace the partitions that `rows` fall in, and empty any other named in `partitions`.
+
+        A stop during the swap leaves them incomplete, so `rows` must be obtainable again.
+        """
+        written = Observation()
+        names = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.folder_columns]
+        folders = F.collect_set(F.concat_ws("/", *names)).alias("folders")
+        writer = self._writer(self._balanced(rows).observe(written, folders)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+        fresh = set(written.get["folders"])
+        replaced = {*partitions, *map(_partition_of, fresh)}
+        stale = {folder for name in replaced for folder in self._filled_folders(name)} - fresh
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self._empty, stale))
+        self._refresh()
+
+    def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Like `replace`, for `rows` that derive from this very table and exist nowhere else.
+
+        They are first saved aside, with a note of the work to do. If the swap is then cut short,
+        `recover` completes it.
+        """
+        self.with_partition(rows).write.mode("overwrite").parquet(f"{self.path}/{_PENDING_ROWS}")
+        note = literal_rows(self.spark, [[list(partitions)]], _NOTE)
+        note.write.mode("overwrite").parquet(f"{self.path}/{_PENDING_NOTE}")
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete a `rewrite` if one was left unfinished. Writers call this before they read."""
+        note = f"{self.path}/{_PENDING_NOTE}"
+        if files.any_match(self.spark, f"{note}/*.parquet"):
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PENDING_ROWS}")
+            self.replace(rows, self.spark.read.schema(_NOTE).parquet(note).first().partitions)
+            self._empty(_PENDING_NOTE)
+            self._empty(_PENDING_ROWS)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this very table, its whole content."""
-        folders = files.matching(self.spark, f"{self.path}/{self.partition}=*")
-        self.replace(rows, [folder.rpartition("=")[2] for folder in folders])
+        if self.is_new():
+            self.append(rows)
+        else:
+            self.rewrite(rows, set(map(_partition_of, self._filled_folders("*"))))
+
+    def _filled_folders(self, partition: str) -> set[str]:
+        """The innermost folders of a partition that hold a file, as paths within the table."""
+        levels = [f"{self.partition}={partition}", *(f"{name}=*" for name in self.subfolders)]
+        found = files.matching(self.spark, "/".join([self.path, *levels, "*.parquet"]))
+        return {"/".join(path.split("/")[-1 - len(levels) : -1]) for path in found}
+
+    def _empty(self, folder: str) -> None:
+        """Overwrite one folder with no rows. Being partitioned, that write adds no file."""
+        nothing = self.spark.range(0, 0, 1, 1).withColumn("part", F.col("id"))
+        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(f"{self.path}/{folder}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        return gathered_by_folder(self.with_partition(rows), self.partition)
+        return gathered_by_folder(self.with_partition(rows), *self.folder_columns)
 
     def _writer(self, balanced: DataFrame) -> DataFrameWriter:
-        ordered = balanced.sortWithinPartitions(self.partition, *self.file_order)
-        return ordered.write.partitionBy(self.partition)
+        ordered = balanced.sortWithinPartitions(*self.folder_columns, *self.file_order)
+        return ordered.write.partitionBy(*self.folder_columns)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[0].partition("=")[2]

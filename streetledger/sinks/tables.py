@@ -38,10 +38,12 @@ class CrimeTable(PartitionedTable):
     Bulk rows lie under their file's month (`load_month=bulk-2024-01`) even if they report another,
     so reloading a file month swaps exactly one folder. Feed rows lie under their own month
     (`load_month=feed-2024-01`), and their files also note the `response_id` that brought them.
-    Files are in order of position, so a search reads only the pages that its circle touches.
+    Each folder is divided by `crime_date` and its files are in order of position, so a search opens
+    only the months of its period and reads only the pages that its circle touches.
     """
 
     partition = "load_month"
+    subfolders = ("crime_date",)
     file_order = POINT
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,7 +74,8 @@ class MonthlyStore(PartitionedTable):
 
     partition = "month_key"
     partition_type = "integer"
-    file_order = ("postcode_district", "crime_date", "category", *POINT)
+    subfolders = ("crime_date",)
+    file_order = ("postcode_district", "category", *POINT)
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = CRIMES):
         super().__init__(spark, path, schema)
@@ -101,8 +104,13 @@ class PostcodeTable(PartitionedTable):
         super().__init__(spark, path, schema)
 
     def partition_value(self) -> Column:
-        """The key's first letter, or 'other'."""
-        first = F.col("postcode_key").substr(1, 1)
+        """The initial of the row's key."""
+        return self.initial(F.col("postcode_key"))
+
+    @staticmethod
+    def initial(key: Column) -> Column:
+        """A key's first letter, or 'other'."""
+        first = key.substr(1, 1)
         return F.when(first.between("A", "Z"), first).otherwise("other")
 
 
@@ -120,11 +128,8 @@ class Run(NamedTuple):
     error_message: str | None
 
 
-class AuditLog(Table):
-    """The record of every attempt to load a month."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCRAPE_RUNS)
+class RunRecords:
+    """What makes an audit log of any table of runs that can `read`, `append` and tell `is_new`."""
 
     def record(self, runs: Sequence[Run], skip_known: bool = False) -> None:
         """Append `runs`, optionally less those logged before.
@@ -143,3 +148,10 @@ class AuditLog(Table):
     def entries(self, runs: Sequence[Run]) -> DataFrame:
         """The stored rows of these runs."""
         return self.read().where(F.col("run_id").isin([run.run_id for run in runs]))
+
+
+class AuditLog(RunRecords, Table):
+    """The record of every attempt to load a month."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, SCRAPE_RUNS)

@@ -4,6 +4,7 @@ A *download* is all archives with one `downloaded_at`. Each download repeats ear
 load first picks an *edition*, one download's version of a month, and reads only those files.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from streetledger.defaults import STREET_FILE_SUFFIX
 from streetledger.functions.text import has_content
-from streetledger.operators.frames import shuffle_partitions, spread
+from streetledger.operators.frames import shuffle_partitions, spread, union_all
 from streetledger.runtime.reporting import report_problems
 from streetledger.runtime.scratch import materialise, reusable
 from streetledger.sources import unzip
@@ -38,18 +39,19 @@ class Edition(NamedTuple):
 class Archives(Protocol):
     """What a load needs from its source."""
 
-    @property
-    def files(self) -> DataFrame:
-        """One row per readable street file, with its `source_month` and `downloaded_at`."""
+    def editions(self, months: int, only: str | None = None) -> list[Edition]:
+        """The newest readable edition of the last `months` file months, or of `only` that one."""
 
     def data_lines(self, editions: Sequence[Edition]) -> DataFrame:
         """The `source_month` and `line_text` of those editions, less headers and blank lines."""
 
 
-def newest_editions(files: DataFrame, months: int) -> list[Edition]:
+def _newest_editions(files: DataFrame, months: int, only: str | None) -> list[Edition]:
     """The newest edition of each of the last `months` file months, earliest month first."""
     if months < 0:
         raise ValueError(f"The number of months cannot be negative: {months}")
+    if only is not None:
+        files = files.where(F.col("source_month") == only)
     newest = files.groupBy("source_month").agg(F.unix_micros(F.max("downloaded_at")))
     return sorted(Edition(*row) for row in newest.orderBy(F.desc("source_month")).take(months))
 
@@ -74,14 +76,15 @@ def _expanded(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns:
     return rows.mapInArrow(unzip.row_by_row(expand, to_arrow_schema(schema)), schema)
 
 
-def _with_month(entries: DataFrame, suffix: str) -> DataFrame:
+def with_file_month(entries: DataFrame, suffix: str) -> DataFrame:
+    """The rows whose `entry_path` names a street file, each with its `source_month`."""
     path = F.col("entry_path")
     return entries.where(path.endswith(suffix)).withColumn("source_month", file_month(path, suffix))
 
 
 def _numbered_lines(pieces: DataFrame, suffix: str) -> DataFrame:
     return (
-        _with_month(pieces, suffix)
+        with_file_month(pieces, suffix)
         .select("*", F.posexplode("lines").alias("position", "line_text"))
         .withColumn("line_no", F.col("first_line") + F.col("position"))
         .drop("first_line", "position", "lines")
@@ -92,7 +95,7 @@ class UnpackedArchives:
     """Archives held as one row per physical line, as in the `archive_lines` table."""
 
     def __init__(self, lines: DataFrame, suffix: str = STREET_FILE_SUFFIX):
-        self._lines = _with_month(lines, suffix)
+        self._lines = with_file_month(lines, suffix)
         self._suffix = suffix
 
     @cached_property
@@ -100,7 +103,11 @@ class UnpackedArchives:
         """One row per street file. `header_no` is its first line that is not blank."""
         header = F.min(F.when(has_content(F.col("line_text")), F.col("line_no")))
         files = self._lines.groupBy("archive_id", "entry_path", "downloaded_at")
-        return reusable(_with_month(files.agg(header.alias("header_no")), self._suffix))
+        return reusable(with_file_month(files.agg(header.alias("header_no")), self._suffix))
+
+    def editions(self, months: int, only: str | None = None) -> list[Edition]:
+        """The newest edition of the last `months` file months, or of `only` that one."""
+        return _newest_editions(self.files, months, only)
 
     def data_lines(self, editions: Sequence[Edition] | None = None) -> DataFrame:
         """The lines of those editions, or of all, less headers and blank lines."""
@@ -115,137 +122,142 @@ class UnpackedArchives:
         return filled.join(headers, key, "left_anti")
 
 
-class PackedArchives:
-    """Archives held as one row of ZIP bytes each, as in the `archive_zips` table.
+class _ZippedArchives(ABC):
+    """Archives that are chosen by their directories, and inflated only if a load needs them.
 
-    They are all checked on opening. One that cannot be read in full is reported and gives no lines.
+    Damage inside an archive shows only then. It is reported, the whole archive is passed over, and
+    the choice is made again. The lines are kept as they come out, so nothing is inflated twice.
     """
 
-    def __init__(self, zips: DataFrame, suffix: str = STREET_FILE_SUFFIX):
-        self._zips = spread(zips, "zip_id")
-        self._suffix = suffix
+    # The column that tells the archives apart.
+    key: str
 
-        def listed(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
-            archive = unzip.sound_archive(content)
-            if archive is None:
-                return [(zip_id, time, None, None)]
-            found = [entry for entry in archive.infolist() if entry.filename.endswith(suffix)]
-            return [(zip_id, time, [e.filename for e in found], sum(e.file_size for e in found))]
-
-        columns = "zip_id long, time long, entries array<string>, size long"
-        self._listing = materialise(_expanded(self._contents(self._zips), listed, columns))
-        unreadable = F.when(F.col("entries").isNull(), "unreadable")
-        report_problems(self._listing, "Archives", unreadable, "zip_id")
-
-    @property
-    def files(self) -> DataFrame:
-        """One row per street file of a readable archive."""
-        entries = self._listing.select(
-            "zip_id",
-            F.timestamp_micros("time").alias("downloaded_at"),
-            F.explode("entries").alias("entry_path"),
-        )
-        return _with_month(entries, self._suffix)
+    def __init__(self, listing: DataFrame, suffix: str):
+        """`listing` has each archive's `time` and its `entries`, null if it has no directory."""
+        listing = materialise(listing)
+        self._report(listing.where(F.col("entries").isNull()))
+        entries = listing.select(self.key, "time", F.posexplode("entries").alias("no", "entry_path"))
+        self._files = _dated(with_file_month(entries, suffix))
+        self._suffix = suffix
+        self._pieces: list[DataFrame] = []
+        self._inflated: set[Edition] = set()
+
+    @abstractmethod
+    def _inflate(self, editions: Sequence[Edition]) -> DataFrame:
+        """The pieces of those editions' files. One without an `entry_path` stands for damage."""
+
+    def editions(self, months: int, only: str | None = None) -> list[Edition]:
+        """The newest readable edition of the last `months` file months, or of `only` that one."""
+        while True:
+            chosen = _newest_editions(self._files, months, only)
+            if not (fresh := [edition for edition in chosen if edition not in self._inflated]):
+                return chosen
+            self._inflated.update(fresh)
+            self._pieces.append(materialise(self._inflate(fresh)))
+            damaged = self._damaged(self._pieces[-1])
+            if not self._report(damaged):
+                return chosen
+            self._files = self._files.join(damaged, self.key, "left_anti")
+            self._pieces = [pieces.join(damaged, self.key, "left_anti") for pieces in self._pieces]
 
     def data_lines(self, editions: Sequence[Edition]) -> DataFrame:
-        """The lines of those editions, less headers and blank lines."""
-        times = {edition.downloaded_at for edition in editions}
-        names = {(edition.month + self._suffix, edition.downloaded_at) for edition in editions}
-        pieces = self._pieces(
-            self._zips.where(_downloaded(times)),
-            wanted=lambda path, time: (path.rpartition("/")[2], time) in names,
-        )
-        # Parsing costs far more than unpacking, so the lines of an outsized archive are shared out.
+        """The lines of some of the `editions` that were offered, less headers and blank lines."""
+        pieces = _dated(union_all(self._pieces or [self._inflate([])]))
+        chosen = with_file_month(pieces, self._suffix).where(belongs_to(editions))
+        return self._lines(chosen).where(F.col("line_no") > 0)
+
+    def _lines(self, pieces: DataFrame) -> DataFrame:
+        """One task has to inflate a whole entry, but all of them share its parsing."""
         tasks = shuffle_partitions(pieces.sparkSession)
-        outsized = F.max("size") > F.greatest(F.sum("size") / tasks, F.lit(unzip.PIECE_CHARS))
-        if self._listing.where(F.col("time").isin(times)).agg(outsized).first()[0]:
-            pieces = pieces.repartition(tasks, "zip_id", "entry_path", "first_line")
-        return _numbered_lines(pieces, self._suffix).where(F.col("line_no") > 0)
+        shared = pieces.repartition(tasks, self.key, "entry_path", "first_line")
+        return _numbered_lines(shared, self._suffix)
+
+    def _damaged(self, pieces: DataFrame) -> DataFrame:
+        return pieces.where(F.col("entry_path").isNull()).select(self.key).distinct()
+
+    def _report(self, unreadable: DataFrame) -> bool:
+        return bool(report_problems(unreadable, "Archives", F.lit("unreadable"), self.key))
+
+
+class PackedArchives(_ZippedArchives):
+    """Archives held as one row of ZIP bytes each, as in the `archive_zips` table.
+
+    One that cannot be read in full gives no lines.
+    """
+
+    key = "zip_id"
+
+    def __init__(self, zips: DataFrame, suffix: str = STREET_FILE_SUFFIX):
+        def listed(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
+            names = unzip.entry_names(content)
+            yield zip_id, time, names and [name for name in names if name.endswith(suffix)]
+
+        self._zips = zips
+        columns = "zip_id long, time long, entries array<string>"
+        super().__init__(_expanded(self._contents(zips), listed, columns), suffix)
 
     def all_lines(self) -> DataFrame:
         """Every line of every street file that is not blank, numbered from 0 within its file."""
         suffix = self._suffix
-        pieces = self._pieces(self._zips, wanted=lambda path, time: path.endswith(suffix))
-        return _numbered_lines(pieces, suffix)
+        pieces = materialise(self._wanted(self._zips, lambda path, time: path.endswith(suffix)))
+        self._report(self._damaged(pieces))
+        return self._lines(pieces.join(self._damaged(pieces), self.key, "left_anti"))
 
-    def _pieces(self, zips: DataFrame, wanted: Callable[[str, int], bool]) -> DataFrame:
+    def _inflate(self, editions: Sequence[Edition]) -> DataFrame:
+        names = {(edition.month + self._suffix, edition.downloaded_at) for edition in editions}
+        zips = self._zips.where(_downloaded({edition.downloaded_at for edition in editions}))
+        return self._wanted(zips, lambda path, time: (path.rpartition("/")[2], time) in names)
+
+    def _wanted(self, zips: DataFrame, wanted: Callable[[str, int], bool]) -> DataFrame:
         def pieces(zip_id: int, time: int, content: bytes | None) -> Iterable[tuple]:
-            archive = unzip.sound_archive(content, needed=lambda path: wanted(path, time))
-            for entry in archive.infolist() if archive else ():
-                if wanted(entry.filename, time):
-                    for piece in unzip.line_pieces(archive, entry):
-                        yield zip_id, entry.filename, *piece
+            if any(wanted(path, time) for path in unzip.entry_names(content) or ()):
+                for piece in unzip.wanted_pieces(content, lambda path: wanted(path, time)):
+                    yield zip_id, time, *piece
 
-        return _expanded(self._contents(zips), pieces, f"zip_id long, {_PIECE}")
+        contents = self._contents(spread(zips, "zip_id"))
+        return _expanded(contents, pieces, f"zip_id long, time long, {_PIECE}")
 
     @staticmethod
     def _contents(zips: DataFrame) -> DataFrame:
         return zips.select("zip_id", F.unix_micros("downloaded_at").alias("time"), "zip_bytes")
 
 
-class StoredArchives:
+class StoredArchives(_ZippedArchives):
     """ZIP files of any size on shared storage. A file's modification time is its download time.
 
     Entries are dealt over the tasks, and each task reads only its own from the archive, so other
-    regions' files stay packed. An archive with a damaged street file is reported and skipped.
+    months' and regions' files stay packed. An archive is skipped if a needed file is damaged.
     """
 
+    key = "address"
+
     def __init__(self, spark: SparkSession, paths: Sequence[str], suffix: str = STREET_FILE_SUFFIX):
-        self._zips = (
-            spark.read.format("binaryFile")
-            .load(list(paths))
-            .select(
-                F.col("_metadata.file_path").alias("address"),
-                F.unix_micros("modificationTime").alias("time"),
-            )
-        )
-        self._suffix = suffix
-        self._tasks = shuffle_partitions(spark)
+        def listed(address: str, time: int) -> Iterable[tuple]:
+            try:
+                with unzip.open_stored(address) as archive:
+                    return [(address, time, archive.namelist())]
+            except unzip.DAMAGE:
+                return [(address, time, None)]
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """One row per street file of a readable archive."""
-        suffix = self._suffix
+        zips = spark.read.format("binaryFile").load(list(paths))
+        found = zips.select("_metadata.file_path", F.unix_micros("modificationTime"))
+        columns = "address string, time long, entries array<string>"
+        super().__init__(_expanded(found, listed, columns), suffix)
 
-        def listed(address: str, time: int) -> Iterable[tuple]:
+    def _inflate(self, editions: Sequence[Edition]) -> DataFrame:
+        def pieces(address: str, time: int, number: int) -> Iterable[tuple]:
             try:
                 with unzip.open_stored(address) as archive:
-                    names = archive.namelist()
+                    entry = archive.infolist()[number]
+                    for piece in unzip.line_pieces(archive, entry):
+                        yield address, time, entry.filename, *piece
             except unzip.DAMAGE:
-                return [(address, time, None, None)]
-            return [(address, time, *e) for e in enumerate(names) if e[1].endswith(suffix)]
-
-        def verified(address: str, time: int, entry_no: int | None, name: str) -> Iterable[tuple]:
-            if entry_no is not None:
-                try:
-                    with unzip.open_stored(address) as archive:
-                        unzip.verify(archive, archive.infolist()[entry_no])
-                except unzip.DAMAGE:
-                    entry_no = None
-            yield address, time, entry_no, name
-
-        columns = "address string, time long, entry_no long, entry_path string"
-        entries = self._dealt(_expanded(self._zips, listed, columns))
-        entries = materialise(_expanded(entries, verified, columns))
-        damaged = entries.where(F.col("entry_no").isNull()).select("address").distinct()
-        report_problems(damaged, "Archives", F.lit("unreadable"), "address")
-        sound = entries.join(damaged, "address", "left_anti")
-        return _with_month(sound, suffix).withColumn("downloaded_at", F.timestamp_micros("time"))
+                yield address, time, None, None, None
 
-    def data_lines(self, editions: Sequence[Edition]) -> DataFrame:
-        """The lines of those editions, less headers and blank lines."""
-
-        def pieces(address: str, entry_no: int) -> Iterable[tuple]:
-            with unzip.open_stored(address) as archive:
-                entry = archive.infolist()[entry_no]
-                for piece in unzip.line_pieces(archive, entry):
-                    yield entry.filename, *piece
-
-        entries = self._dealt(self.files.where(belongs_to(editions)).select("address", "entry_no"))
-        # One task has to unpack a whole entry, but all of them share its parsing.
-        unpacked = _expanded(entries, pieces, _PIECE)
-        shared = unpacked.repartition(self._tasks, "entry_path", "first_line")
-        return _numbered_lines(shared, self._suffix).where(F.col("line_no") > 0)
-
-    def _dealt(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(self._tasks, "address", "entry_no")
+        entries = self._files.where(belongs_to(editions)).select("address", "time", "no")
+        dealt = entries.repartition(shuffle_partitions(entries.sparkSession), "address", "no")
+        return _expanded(dealt, pieces, f"address string, time long, {_PIECE}")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("downloaded_at", F.timestamp_micros("time"))

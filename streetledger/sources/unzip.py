@@ -22,6 +22,7 @@ ROWS_PER_BATCH = 64
 # What a damaged, encrypted or unsupported archive raises. Failures of the storage underneath are
 # not among them, so that Spark retries those.
 DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+_DAMAGE_IN_MEMORY = (*DAMAGE, OSError, OverflowError)
 
 _BLANKS = "".join(map(chr, range(0x21)))
 
@@ -41,22 +42,28 @@ def verify(archive: ZipFile, entry: ZipInfo) -> None:
             pass
 
 
-def sound_archive(
-    content: bytes | None, needed: Callable[[str], bool] | None = None
-) -> ZipFile | None:
-    """The archive held in `content`, or None unless every entry of it can be read.
+def entry_names(content: bytes | None) -> list[str] | None:
+    """The names in an archive's directory, or None if that cannot be read. Nothing is inflated."""
+    try:
+        return ZipFile(io.BytesIO(content or b"")).namelist()
+    except _DAMAGE_IN_MEMORY:
+        return None
+
 
-    One without any `needed` entry name is not worth checking, and is None as well.
+def wanted_pieces(content: bytes, wanted: Callable[[str], bool]) -> Iterator[tuple]:
+    """The name and `line_pieces` of each wanted entry, and last a row of nulls if any is damaged.
+
+    One pass inflates the wanted entries and checks the others.
     """
     try:
-        archive = ZipFile(io.BytesIO(content or b""))
-        if needed and not any(map(needed, archive.namelist())):
-            return None
+        archive = ZipFile(io.BytesIO(content))
         for entry in archive.infolist():
-            verify(archive, entry)
-    except (*DAMAGE, OSError, OverflowError):
-        return None
-    return archive
+            if wanted(entry.filename):
+                yield from ((entry.filename, *piece) for piece in line_pieces(archive, entry))
+            else:
+                verify(archive, entry)
+    except _DAMAGE_IN_MEMORY:
+        yield None, None, None
 
 
 def line_pieces(archive: ZipFile, entry: ZipInfo) -> Iterator[tuple[int, list[str]]]:

@@ -1,4 +1,4 @@
-"""Loading street files as they arrive, each of them whole but in any order."""
+"""Loading street files as they arrive, in any order and however they are cut into batches."""
 
 import uuid
 from datetime import UTC, datetime
@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from streetledger.defaults import STREET_FILE_SUFFIX
+from streetledger.functions.text import has_content
+from streetledger.operators.frames import spread
 from streetledger.operators.ranking import greatest_row
+from streetledger.operators.skew import balanced_join
 from streetledger.plans.loading import finished_run
 from streetledger.schemas import with_storage_defaults
 from streetledger.sinks.warehouse import Warehouse
-from streetledger.sources.archives import Edition, UnpackedArchives, belongs_to
+from streetledger.sources.archives import Edition, belongs_to, with_file_month
 from streetledger.sources.street_files import check_lines, is_kept, kept_crimes, report_lines
-from streetledger.streaming.batches import BatchTable, process_available
+from streetledger.streaming.batches import BatchTable, RunningTable, process_available
 
-_EDITION = "source_month string, downloaded_at timestamp"
-_INDEX_ENTRY = f"{_EDITION}, kept bigint, batch_no bigint"
+_FILE = ("source_month", "downloaded_at", "archive_id", "entry_path")
+_FILE_COLUMNS = "source_month string, downloaded_at timestamp, archive_id bigint, entry_path string"
+_INDEX_ENTRY = f"""
+    {_FILE_COLUMNS}, head struct<line_no: bigint, sound: boolean>, sound bigint, batch_no bigint
+"""
 _CHECKED_LINE = f"""
-    {_EDITION}, reject_reason string, crime_month string, category_name string, street_name string,
-    latitude double, longitude double, outcome_category string
+    {_FILE_COLUMNS}, line_no bigint, reject_reason string, crime_month string, category_name string,
+    street_name string, latitude double, longitude double, outcome_category string
 """
 
 
@@ -29,27 +35,34 @@ def load_as_they_arrive(
     """Keep each file month at the newest download that has a sound line for it.
 
     Files of one download add up, a newer download replaces an older one, and a late older one
-    changes nothing. Checked lines are staged per batch, with an index of the editions in each. A
-    month is always rebuilt from those, so a batch that stopped halfway can simply run again.
+    changes nothing. Checked lines are staged per batch, with an index of the files in each. A month
+    is always rebuilt from those, so a batch that stopped halfway can simply run again. Headers are
+    told apart only then, so a file may even arrive in parts.
     """
     staged = BatchTable(warehouse.spark, f"{folder}/lines", _CHECKED_LINE)
-    index = BatchTable(warehouse.spark, f"{folder}/editions", _INDEX_ENTRY)
+    index = RunningTable(warehouse.spark, f"{folder}/files", _INDEX_ENTRY, _not_superseded)
 
     def process(arrived: DataFrame, batch: int) -> None:
         started_at = datetime.now(UTC)
-        staged.write(check_lines(UnpackedArchives(arrived, suffix).data_lines()), batch)
+        filled = with_file_month(arrived, suffix).where(has_content(F.col("line_text")))
+        staged.write(check_lines(spread(filled, *_FILE, "line_no")), batch)
         checked = staged.read_batches([batch])
-        report_lines(checked)
-        editions = checked.where(is_kept()).groupBy("source_month", "downloaded_at")
-        batch_no = F.lit(batch).cast("long").alias("batch_no")
-        index.write(editions.agg(F.count("*").alias("kept"), batch_no), batch)
+        parts = checked.groupBy(*_FILE).agg(
+            F.min(F.struct("line_no", is_kept().alias("sound"))).alias("head"),
+            F.count_if(is_kept()).alias("sound"),
+            F.lit(batch).cast("long").alias("batch_no"),
+        )
+        index.update(parts, batch)
+        files = _whole_files(index.read())
+        report_lines(_without_headers(checked, files))
 
-        changed = _changed_months(index.read_batches(range(batch + 1)), batch)
+        changed = _newest_editions(files).where(F.array_contains("batches", batch)).collect()
         if not changed:
             return
         holders = staged.read_batches({number for month in changed for number in month.batches})
         current = holders.where(belongs_to([Edition(m.source_month, m.time) for m in changed]))
-        warehouse.crimes.replace(with_storage_defaults(kept_crimes(current, started_at)))
+        crimes = kept_crimes(_without_headers(current, files), started_at)
+        warehouse.crimes.replace(with_storage_defaults(crimes))
 
         # The same batch and month always get the same id, so a repeat is not logged twice.
         runs = [
@@ -63,10 +76,32 @@ def load_as_they_arrive(
     process_available(lines.where(F.col("entry_path").endswith(suffix)), folder, process)
 
 
-def _changed_months(index: DataFrame, batch: int) -> list[Row]:
-    """The months whose newest edition gained lines in `batch`, with all batches that hold it."""
-    editions = index.groupBy("source_month", F.unix_micros("downloaded_at").alias("time")).agg(
-        F.sum("kept").alias("kept"), F.collect_set("batch_no").alias("batches")
+def _whole_files(index: DataFrame) -> DataFrame:
+    """Each file with the `line_no` of its header, its `kept` lines and the `batches` that hold it."""
+    head = F.min("head")
+    return index.groupBy(*_FILE).agg(
+        head["line_no"].alias("line_no"),
+        (F.sum("sound") - head["sound"].cast("int")).alias("kept"),
+        F.collect_set("batch_no").alias("batches"),
+    )
+
+
+def _without_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    key = ["archive_id", "entry_path", "line_no"]
+    return lines.join(files.select(key), key, "left_anti")
+
+
+def _newest_editions(files: DataFrame) -> DataFrame:
+    """Each month's newest edition with a kept line: its `time`, `kept` lines and `batches`."""
+    editions = files.groupBy("source_month", F.unix_micros("downloaded_at").alias("time")).agg(
+        F.sum("kept").alias("kept"),
+        F.array_distinct(F.flatten(F.collect_set("batches"))).alias("batches"),
     )
-    newest = greatest_row(editions, ["source_month"], ["time"])
-    return newest.where(F.array_contains("batches", batch)).collect()
+    return greatest_row(editions.where("kept > 0"), ["source_month"], ["time"])
+
+
+def _not_superseded(index: DataFrame) -> DataFrame:
+    """The index without the editions that can never be the newest again."""
+    newest = _newest_editions(_whole_files(index)).select("source_month", "time")
+    older = F.unix_micros("downloaded_at") < F.col("time")
+    return balanced_join(index, newest, ["source_month"], "left_anti", older)

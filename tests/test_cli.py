@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from streetledger import cli
-from tests.builders import HEADER, entry_path, land, street_line, zipped
+from streetledger.sinks.warehouse import Warehouse
+from tests.builders import HEADER, at, crime, entry_path, land, street_line, table, zipped
 
 
 @pytest.fixture
@@ -38,6 +39,21 @@ def test_load_then_search(run, tmp_path):
     assert run("summary", tmp_path / "mistyped", where[1], "qx1 1aa") == (1, [])
 
 
+def test_searches_follow_the_stored_postcode_table(run, spark, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    Warehouse(spark, str(warehouse)).crimes.append(table(spark, "crimes", [crime()]))
+    moved = '{"result": {"latitude": 54.6, "longitude": -5.93}}'
+    lookups = [(1, at("2024-06-01"), "qx11aa", 200, moved), (2, at("2024-06-01"), "QX2 2BB", 404, "")]
+    postcodes = [("QX1 1AA", 10.0, 10.0), ("QX2 2BB", 54.6, -5.93)]
+    data = land(tmp_path / "data", postcodes=postcodes, postcode_lookups=lookups)
+    run("run", "postcode_points_upsert", data, "--output-dir", warehouse)
+
+    where = warehouse, warehouse / "postcodes"
+    _, (summary,) = run("summary", *where, "QX1 1AA", "--as-of", "2024-06-15")
+    assert [json.loads(summary)[name] for name in ("latitude", "total_crimes")] == [54.6, 1]
+    assert run("summary", *where, "QX2 2BB") == (1, [])
+
+
 def test_load_saved_replies_then_query_a_view(run, spark, tmp_path):
     reply, warehouse = tmp_path / "reply.json", tmp_path / "warehouse"
     reply.write_text('[\n{"month": "2024-01"},\n{"month": "2024-01"}\n]')

@@ -1,5 +1,6 @@
 """Stored tables, merges, exports and the SQL catalog."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import month_text
 from streetledger.jobs import feed, searches, storage
 from streetledger.plans import districts, streets
-from streetledger.plans.feed import newest_months
+from streetledger.plans.feed import merge_replies, newest_months
+from streetledger.plans.searches import area_summary
 from streetledger.runtime import files, scratch
 from streetledger.schemas import CRIME_COLUMNS
 from streetledger.sinks.csv_exports import CsvExports
 from streetledger.sinks.database import DatabaseTable, trial_database_url
-from streetledger.sinks.tables import MonthlyStore
+from streetledger.sinks.tables import CrimeTable, MonthlyStore
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.sources.exports import check_records
 from streetledger.sources.saved_files import saved_catalogues, saved_exports
@@ -64,7 +66,7 @@ def test_monthly_store_is_sorted_and_opens_only_the_months_asked_for(spark, tmp_
     store = MonthlyStore(spark, str(tmp_path))
     rows = [crime(m, postcode_district=d) for m in ("2023-12", "2024-01", "2024-02") for d in "BCA"]
     store.replace_all(table(spark, "crimes", rows))
-    (january,) = tmp_path.glob("month_key=202401/*.parquet")
+    (january,) = tmp_path.glob("month_key=202401/*/*.parquet")
     assert pq.read_table(january)["postcode_district"].to_pylist() == ["A", "B", "C"]
 
     wanted = store.read(since=date(2023, 12, 2), until=date(2024, 1, 1))
@@ -74,6 +76,23 @@ def test_monthly_store_is_sorted_and_opens_only_the_months_asked_for(spark, tmp_
     assert ">= 202312" in pruning and "<= 202401" in pruning
 
 
+def prunes_by_date(result) -> bool:
+    filters = re.findall(r"PartitionFilters: (.*)", physical_plan(result))
+    return bool(filters) and all(re.search(r"crime_date#\d+ >= 202", one) for one in filters)
+
+
+@pytest.mark.parametrize("layout", [CrimeTable, MonthlyStore])
+def test_a_search_opens_only_the_months_of_its_period(spark, tmp_path, layout):
+    stored = layout(spark, str(tmp_path))
+    stored.append(table(spark, "crimes", [crime("2020-01"), crime("2024-01")]))
+    # Damaged on purpose, so that opening it would fail.
+    (old,) = tmp_path.glob("*/crime_date=2020-01-01/*.parquet")
+    old.write_bytes(b"not a table")
+    postcodes = table(spark, "postcodes", [("QX1 1AA", 54.6, -5.93)])
+    summary = area_summary(stored.read(), postcodes, "QX1 1AA", as_of=TODAY)
+    assert prunes_by_date(summary) and summary.first().total_crimes == 1
+
+
 def test_a_store_can_be_rewritten_from_itself_down_to_nothing(spark, tmp_path):
     store = MonthlyStore(spark, str(tmp_path))
     store.replace_all(table(spark, "crimes", [crime("2024-01"), crime("2024-02")]))
@@ -108,6 +127,9 @@ def test_views_equal_the_reports_and_follow_later_loads(spark, awkward_dir, tmp_
         view = spark.table(f"views_under_test.{name}")
         assert view.dtypes == report.dtypes
         assert_same_rows(view, report)
+        assert prunes_by_date(view) == (name not in ("crimes", "v_crime_by_postcode_month"))
+    Warehouse(spark, str(tmp_path)).crimes.append(table(spark, "crimes", [crime("2031-01")]))
+    assert spark.newSession().table("views_under_test.crimes").count() == crimes.count() + 1
     one_degree = spark.sql("SELECT views_under_test.distance_m(0, 0, 0, 1)").first()[0]
     assert one_degree == pytest.approx(by_hand.metres((0, 0), (0, 1)))
 
@@ -126,7 +148,7 @@ def test_taking_the_same_replies_again_adds_nothing(spark, tmp_path, caplog, job
 def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_path):
     stored = [crime("2024-01", persistent_id="moved"), crime("2023-05", persistent_id="quiet")]
     Warehouse(spark, str(tmp_path)).crimes.append(table(spark, "crimes", stored))
-    (untouched,) = tmp_path.glob("crimes/load_month=feed-2023-05/*.parquet")
+    (untouched,) = tmp_path.glob("crimes/load_month=feed-2023-05/*/*.parquet")
 
     body = '[{"persistent_id": "moved", "month": "2024-02"}]'
     replies = [(1, at("2024-06-02"), "QX1", "/feed", 200, body)]
@@ -137,6 +159,26 @@ def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_
     assert untouched.exists()
 
 
+def test_a_merge_that_stops_in_the_swap_is_completed_at_the_next_start(spark, tmp_path, monkeypatch):
+    crimes = Warehouse(spark, str(tmp_path)).crimes
+    stored = [crime(persistent_id="stays"), crime("2023-05", persistent_id="moved")]
+    crimes.append(table(spark, "crimes", stored))
+
+    def stop_with_the_old_files_gone(rows, partitions):
+        for file in tmp_path.glob("crimes/load_month=feed-2024-01/*/*.parquet"):
+            file.unlink()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(crimes, "replace", stop_with_the_old_files_gone)
+    body = '[{"persistent_id": "moved", "month": "2024-01"}]'
+    replies = table(spark, "api_responses", [(1, at("2024-06-02"), "QX1", "/feed", 200, body)])
+    with pytest.raises(KeyboardInterrupt):
+        merge_replies(crimes, replies)
+    months = Warehouse(spark, str(tmp_path)).crimes.read().select("persistent_id", "crime_month")
+    assert_same_rows(months, [("moved", "2024-01"), ("stays", "2024-01")])
+    assert not list(tmp_path.glob("crimes/_pending/**/*.parquet"))
+
+
 def test_applying_the_same_lookups_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(searches.postcode_points_upsert(spark, awkward_dir, output_dir=str(tmp_path)))
     second = searches.postcode_points_upsert(spark, awkward_dir, output_dir=str(tmp_path))

@@ -1,7 +1,6 @@
 """Streams give the same result however their input is cut up, stopped and replayed."""
 
 import random
-from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +10,7 @@ from streetledger.jobs.catalogue import JOBS
 from streetledger.jobs.sql import statement
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.streaming import archives, batches, incidents, load_status, requests
-from tests.builders import frame, land, stored_rows
+from tests.builders import HEADER, entry_path, frame, land, stored_rows, street_file, street_line
 from tests.compare import assert_matches_sql, assert_same_rows
 
 # Each stream with the table that it follows, the module that runs it and its fixed tables.
@@ -27,12 +26,10 @@ STREAMS = {
 
 
 def deliveries(rows: list[dict], count: int) -> list[list[dict]]:
-    """Deal rows at random, keeping the lines of a street file together."""
-    parts = [[] for _ in range(count)]
-    pick = random.Random(1).choice
-    part_of = defaultdict(lambda: pick(parts))
-    for number, row in enumerate(rows):
-        part_of[row.get("archive_id", number), row.get("entry_path")].append(row)
+    """Deal rows at random, even the lines of one street file."""
+    parts, pick = [[] for _ in range(count)], random.Random(1).choice
+    for row in rows:
+        pick(parts).append(row)
     return parts
 
 
@@ -66,6 +63,19 @@ def test_stream_survives_late_rows_and_a_stop(spark, awkward_dir, tmp_path, monk
     assert len(audit) == len(set(audit)) and bool(audit) == (module is archives)
 
 
+def test_a_street_file_may_arrive_in_parts_and_backwards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    lines = [HEADER, *(street_line(street=name) for name in "abcd")]
+    older = street_file(1, "2024-05-15", entry_path("2024-01"), lines[:2])
+    newer = street_file(2, "2024-06-15", entry_path("2024-01"), lines)
+    for part in (older, newer[3:], newer[:3]):
+        data = land(tmp_path / "data", archive_lines=part)
+        stored = JOBS["scheduled_archive_stream"](spark, data, output_dir=str(tmp_path))
+    assert_same_rows(stored.select("street_name"), [(name,) for name in "abcd"])
+    folded = spark.read.parquet(str(tmp_path / "archive_stream/files/batch=2"))
+    assert_same_rows(folded.select("archive_id", "batch_no"), [(2, 1), (2, 2)])
+
+
 def test_a_running_table_reads_only_the_folders_since_its_last_fold(spark, tmp_path, monkeypatch):
     def added(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
