@@ -14,6 +14,7 @@ from streetledger.jobs import (
     outcomes,
     postcodes,
     searches,
+    service,
     storage,
     streams,
     street_files,
@@ -25,6 +26,7 @@ _MODULES = (
     feed,
     storage,
     searches,
+    service,
     postcodes,
     districts,
     hotspots,

@@ -12,7 +12,7 @@ from streetledger.functions.geo import POINT
 from streetledger.jobs.common import SNAPSHOT_DATE, output_folder
 from streetledger.operators.frames import literal_rows
 from streetledger.operators.radius import within_radius
-from streetledger.plans import geocoding, requests, searches
+from streetledger.plans import drift, geocoding, requests, searches
 from streetledger.runtime.scratch import materialise
 from streetledger.sinks.tables import PostcodeTable
 from streetledger.sources.tables import read_table, read_tables
@@ -105,12 +105,26 @@ def postcode_points_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Add, move and withdraw stored postcodes as the geocoder replies say, and show the changes."""
+    return updated_postcodes(spark, data_dir, output_folder(spark, output_dir))[1]
+
+
+def search_answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the summary answers that later loads or geocoder replies have outdated."""
+    names = "search_requests", "postcodes", "postcode_lookups", "crimes"
+    return drift.answer_drift(*read_tables(spark, data_dir, *names))
+
+
+def updated_postcodes(
+    spark: SparkSession, data_dir: str, folder: str
+) -> tuple[PostcodeTable, DataFrame]:
+    """The postcode table in `folder` with the geocoder replies applied, and how each row changed."""
     postcodes, lookups = read_tables(spark, data_dir, "postcodes", "postcode_lookups")
-    table = PostcodeTable(spark, f"{output_folder(spark, output_dir)}/postcodes")
-    table.fill_once(geocoding.points_by_key(postcodes).where(F.col("postcode_key") != ""))
+    table = PostcodeTable(spark, f"{folder}/postcodes")
+    table.recover()
+    table.fill_once(geocoding.known_points(postcodes))
     merged = materialise(geocoding.apply_lookups(table.read(), lookups))
     table.replace_all(merged)
-    return merged
+    return table, merged
 
 
 def _no_answer(spark: SparkSession, error: Exception, columns: str) -> DataFrame:

@@ -11,14 +11,11 @@ from streetledger.jobs.catalogue import JOBS
 from streetledger.jobs.sql import statement
 from streetledger.plans.loading import MonthLoader
 from streetledger.schemas import CRIME_COLUMNS
+from streetledger.sinks.csv_exports import CsvExports
+from streetledger.sinks.database import Database, trial_database_url
 from streetledger.sinks.tables import AuditLog
 from streetledger.sources import unzip
-from streetledger.sources.archives import (
-    PackedArchives,
-    StoredArchives,
-    UnpackedArchives,
-    newest_editions,
-)
+from streetledger.sources.archives import PackedArchives, StoredArchives, UnpackedArchives
 from tests import by_hand
 from tests.builders import (
     HEADER,
@@ -34,7 +31,13 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
-ZIP_JOBS = ["zip_entry_lines", "archive_backfill", "load_named_month", "load_latest_month"]
+ZIP_JOBS = [
+    "zip_entry_lines",
+    "archive_backfill",
+    "load_named_month",
+    "load_latest_month",
+    "backfill_into_database",
+]
 
 
 @pytest.mark.parametrize("name", ZIP_JOBS)
@@ -103,16 +106,55 @@ def test_a_failed_month_keeps_its_rows_and_is_the_only_one_resumed(spark, loader
     assert loader.resume(archives) == ([], ["2024-01", "2024-02", "2024-03"])
 
 
-def test_months_written_before_a_stop_are_logged(spark, loader, monkeypatch):
-    def stop_at_february(crimes, counts):
-        if "2024-02" in counts:
+def test_a_stopped_backfill_resumes_past_its_finished_months(spark, loader, monkeypatch):
+    def stop_at_february(crimes, month, counts):
+        if month == "2024-02":
             raise KeyboardInterrupt
 
-    loader.months_per_write = 1
-    monkeypatch.setattr(loader, "write", stop_at_february)
-    with pytest.raises(KeyboardInterrupt):
-        loader.backfill(download(spark, m01=[], m02=[]))
+    archives = download(spark, m01=[], m02=[])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(loader, "write", stop_at_february)
+        loader.backfill(archives)
     assert rows_of(loader.warehouse.audit.read().select("target_month")) == [("2024-01",)]
+    (run,), skipped = loader.resume(archives)
+    assert (run.target_month, skipped) == ("2024-02", ["2024-01"])
+
+
+def test_a_failure_names_the_output_that_refused(spark, tmp_path, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("read-only")
+
+    monkeypatch.setattr(CsvExports, "write", refuse)
+    loader = MonthLoader.open(spark, str(tmp_path), "both")
+    (run,) = loader.backfill(download(spark, m01=[street_line(street="new")]))
+    assert (run.status, run.error_message) == ("FAILED", "CSV export: read-only")
+    assert stored_streets(loader) == ["new"]
+
+
+def test_a_database_takes_reloads_and_keeps_a_failed_month(spark, monkeypatch):
+    def edition(street: str) -> UnpackedArchives:
+        return download(spark, **{f"m0{n}": [street_line(street=f"{street} {n}")] for n in (1, 2)})
+
+    url = trial_database_url(spark)
+    MonthLoader(Database(spark, url)).backfill(edition("old"))
+    loader = MonthLoader(Database(spark, url))
+    crimes, replace = loader.warehouse.crimes, loader.warehouse.crimes.replace
+    fault = F.when(F.col("source_month") == "2024-01", F.raise_error("disk full")).otherwise("x")
+    with monkeypatch.context() as patch:
+        patch.setattr(crimes, "replace", lambda rows: replace(rows.withColumn("category", fault)))
+        assert [run.status for run in loader.backfill(edition("new"))] == ["FAILED", "SUCCESS"]
+    assert stored_streets(loader) == ["new 2", "old 1"]
+    assert loader.resume(edition("new"))[1] == ["2024-02"]
+    assert stored_streets(loader) == ["new 1", "new 2"]
+    assert loader.warehouse.audit.read().count() == 5
+
+
+def test_the_set_up_can_start_a_backfill(spark, tmp_path):
+    content = zipped({entry_path(m): f"{HEADER}\n{street_line(m)}" for m in ("2024-01", "2024-02")})
+    zips = [(1, at("2024-06-15"), content)]
+    data = land(tmp_path, crimes=[crime()], scrape_runs=[], archive_zips=zips)
+    counted = rows_of(bulk_loads.startup_tables_and_views(spark, data, backfill_months=1))
+    assert {("crimes", "table", 2), ("scrape_runs", "table", 1)} <= set(counted)
 
 
 def test_a_failing_audit_log_only_warns(spark, loader, monkeypatch, caplog):
@@ -164,12 +206,27 @@ def test_a_large_file_is_shared_out_and_keeps_its_line_numbers(spark, monkeypatc
     columns = "source_month", "line_no", "line_text"
     expected = [("m", *line) for line in enumerate(lines)]
     assert_same_rows(archives.all_lines().select(*columns), expected)
-    shared = archives.data_lines(newest_editions(archives.files, 1))
+    shared = archives.data_lines(archives.editions(1))
     assert_same_rows(shared.select(*columns), expected[1:])
     assert shared.select(F.spark_partition_id()).distinct().count() == 8
     assert "Archives: 1 unreadable, such as zip_id 2" in caplog.messages
 
 
+def test_a_load_inflates_only_the_archives_that_offer_its_month(spark, tmp_path, caplog):
+    def archive(street: str, month: str) -> bytes:
+        return zipped({entry_path(month): f"{HEADER}\n{street_line(street=street)}"}, 0)
+
+    # Damaged on purpose, in a way that only inflating an entry can show.
+    broken = [archive("broken", m).replace(b"broken", b"BROKEN") for m in ("2024-01", "2024-03")]
+    contents = [broken[0], archive("sound", "2024-02"), broken[1]]
+    zips = table(spark, "archive_zips", [(n, at("2024-06-15"), c) for n, c in enumerate(contents)])
+    loader = MonthLoader.open(spark, str(tmp_path))
+    (run,) = loader.load_latest(PackedArchives(zips))
+    assert (run.target_month, stored_streets(loader)) == ("2024-02", ["sound"])
+    reports = [message for message in caplog.messages if "unreadable" in message]
+    assert reports == ["Archives: 1 unreadable, such as zip_id 2"]
+
+
 def test_zip_files_load_from_the_newest_sound_archive_of_each_month(spark, tmp_path, caplog):
     def archive(street: str, *months: str) -> bytes:
         return zipped({entry_path(m): f"{HEADER}\n{street_line(street=street)}" for m in months}, 0)
@@ -190,4 +247,5 @@ def test_zip_files_load_from_the_newest_sound_archive_of_each_month(spark, tmp_p
     loader = MonthLoader.open(spark, str(tmp_path / "warehouse"))
     loader.backfill(StoredArchives(spark, [str(folder)]))
     assert stored_streets(loader) == ["newer", "older"]
-    assert "Archives: 3 unreadable" in caplog.text
+    # Two have no directory, and the third shows its damage when it is inflated.
+    assert "Archives: 2 unreadable" in caplog.text and "Archives: 1 unreadable" in caplog.text

@@ -9,7 +9,22 @@ from streetledger.jobs.catalogue import JOBS
 from streetledger.jobs.sql import stated_jobs, statement
 from tests.compare import assert_matches_sql, physical_plan
 
-ALWAYS_AS_IF_LARGE = ["geocode_requests", "nearest_postcode_per_point", "archive_revision_diff"]
+# One job for each kind of spatial join, merge and stream.
+ALWAYS_AS_IF_LARGE = [
+    "answer_summary_requests",
+    "api_incident_upsert",
+    "archive_revision_diff",
+    "geocode_requests",
+    "hotspot_zones",
+    "month_crimes_in_polygons",
+    "nearest_postcode_per_point",
+    "overlapping_scrape_runs",
+    "postcode_category_counts",
+    "postcode_points_upsert",
+    "scheduled_archive_stream",
+    "search_answer_drift",
+    "stream_postcode_totals",
+]
 
 
 def pytest_generate_tests(metafunc):
