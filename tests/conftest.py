@@ -62,6 +62,8 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables, at the least size that has over 20 districts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
