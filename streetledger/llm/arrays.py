@@ -9,6 +9,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
 
+# The C allocator maps fresh pages for every array larger than the largest that it has freed.
+# Freeing one now lets the short-lived arrays of all later batches reuse memory.
+np.empty(16 << 20, np.uint8)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
