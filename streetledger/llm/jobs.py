@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetledger.llm.fingerprints import with_fingerprints
 from streetledger.llm.language_model import train_language_model
 from streetledger.llm.minhash import Resemblance
 from streetledger.llm.mixing import allot
@@ -80,6 +81,12 @@ def fm_index_dedup(spark: SparkSession, data_dir: str, min_words: int = 35) -> D
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint whose likeness to another falls with their edit distance."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
 def kd_tree_top_k(
     spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, scale: int = 1024
 ) -> DataFrame:

@@ -77,8 +77,8 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
-        `score` is the text's log10 probability, and `base_score` that under add-one unigrams. A null
-        or blank text is the end token alone. Rows are scored one by one, so ids may be null or
+        `score` is the text's log10 probability, and `base_score` that under add-one unigrams. A
+        null or blank text is the end token alone. Rows are scored one by one, so ids may be null or
         repeated. Other columns of `docs` are ignored.
         """
         parts = (self.design, self.vocabulary, self.masses, self.weights)

@@ -24,6 +24,7 @@ from streetledger.runtime.shipping import ship_package
 Weights = Mapping[str | None, float] | Sequence[float]
 
 MAX_RANGE_BITS = 16
+_CUT = ["cut", "cut_size", "cut_taken"]
 _ADDED = ["size", "source_size", "target", "taken"]
 _SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]*+"
 
@@ -139,9 +140,7 @@ def _cuts(sizes: DataFrame, budgets: DataFrame, store: Store) -> DataFrame:
     left = F.col("rest") - F.col("before")
     ends_here = (left > 0) & (left <= F.col("size"))
     found = balanced_join(summed, budgets.select("source", "rest"), ["source"], condition=ends_here)
-    return found.select(
-        "source", F.col("draw").alias("cut"), F.col("size").alias("cut_size"), left.alias("cut_taken")
-    )
+    return found.select("source", "draw", "size", left).toDF("source", *_CUT)
 
 
 def _count_words(texts: pa.Array) -> pa.Array:

@@ -63,17 +63,18 @@ class Layout:
         waiting = [(-length, document, 0) for document, length in enumerate(lengths)]
         heapq.heapify(waiting)
         while waiting:
-            shortfall, document, start = heapq.heappop(waiting)
-            sequence = np.where(rooms >= -shortfall, costs, np.inf).argmin()
-            if rooms[sequence] < -shortfall:
+            priority, document, start = heapq.heappop(waiting)
+            left = -priority
+            sequence = np.where(rooms >= left, costs, np.inf).argmin()
+            if rooms[sequence] < left:
                 sequence = rooms.argmax()
             room = int(rooms[sequence])
-            length = min(-shortfall, room)
+            length = min(left, room)
             yield int(sequence), self.capacity - room, document, start, length
             rooms[sequence] -= length
             costs[sequence] += self.cost(length)
-            if shortfall + length:
-                heapq.heappush(waiting, (shortfall + length, document, start + length))
+            if length < left:
+                heapq.heappush(waiting, (length - left, document, start + length))
 
 
 def pack_sequences(
@@ -113,7 +114,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
 
 
-def _pack_pool(pool: int, rows: pa.Table, encoder: Encoder, end_id: int, layout: Layout) -> pa.Table:
+def _pack_pool(
+    pool: int, rows: pa.Table, encoder: Encoder, end_id: int, layout: Layout
+) -> pa.Table:
     encoded = [encoder.encode(texts) for texts in text_slices(rows["text"])]
     ids, counts = (np.concatenate(column) for column in zip(*encoded, strict=True))
     ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -123,8 +126,9 @@ def _pack_pool(pool: int, rows: pa.Table, encoder: Encoder, end_id: int, layout:
     packed = ids[arrays.ranges(arrays.bounds_of(counts)[documents] + starts, lengths)].astype("<u4")
     piece_bounds = arrays.bounds_of(np.bincount(sequences))
     token_bounds = arrays.bounds_of(lengths)[piece_bounds]
+    doc_ids = rows["doc_id"].combine_chunks().take(documents)
     pieces = pa.StructArray.from_arrays(
-        [rows["doc_id"].combine_chunks().take(documents), starts, lengths, counts[documents], offsets],
+        [doc_ids, starts, lengths, counts[documents], offsets],
         ["doc_id", "start", "length", "doc_tokens", "offset"],
     )
     return pa.table(

@@ -89,7 +89,8 @@ def _repeated_runs(texts: DataFrame, search: Search, reach: int, store: Store) -
         verdicts = _searched(samples.where(~F.col("crowded")), search).union(dealt_again)
     verdicts = verdicts.select("key.anchor", "key.digest", "key.first", "key.later", "begin", "end")
     judged = pieces.join(verdicts, ["anchor", "digest"]).where("(place != first) = later")
-    return judged.selectExpr("place.key", "place.start + begin AS begin", "place.start + end AS end")
+    moved = [(F.col("place.start") + F.col(side)).alias(side) for side in ("begin", "end")]
+    return judged.select("place.key", *moved)
 
 
 def _shared_pieces(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
@@ -209,7 +210,7 @@ def _merge_spans(batches) -> Iterator[pa.RecordBatch]:
         owners, begins, ends = _merged(owners, begins[order], ends[order])
         spans = pa.StructArray.from_arrays([begins, ends], ["begin", "end"])
         bounds = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
-        yield pa.record_batch({"key": batch["key"], "spans": pa.ListArray.from_arrays(bounds, spans)})
+        yield batch.set_column(1, "spans", pa.ListArray.from_arrays(bounds, spans))
 
 
 def _merged(owners: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:

@@ -116,7 +116,8 @@ def train_quality_classifier(
 
 def _metadata_features(metadata: Sequence[Column | str]) -> Column:
     """The feature that each metadata value switches on, after one that is always on."""
-    hashes = [F.xxhash64(F.lit(number), value) for number, value in enumerate([F.lit(0), *metadata])]
+    values = [F.lit(0), *metadata]
+    hashes = [F.xxhash64(F.lit(number), value) for number, value in enumerate(values)]
     return F.array_distinct(F.array(*[F.pmod(one, F.lit(METADATA_FEATURES)) for one in hashes]))
 
 
@@ -163,7 +164,8 @@ def _statistics(texts: list[bytes], words: Words, owners: np.ndarray, shares: np
     sizes, count = np.maximum(used.sum(axis=1), 1), np.maximum(words.counts, 1)
     triples = arrays.window_hashes(words.symbols, 3)
     spans = zip(words.bounds.tolist(), np.maximum(words.counts - 2, 0).tolist(), strict=False)
-    repeats = [size - arrays.opens_run(np.sort(triples[at : at + size])).sum() for at, size in spans]
+    ordered = (np.sort(triples[at : at + size]) for at, size in spans)
+    repeats = [np.count_nonzero(own[1:] == own[:-1]) for own in ordered]
     return np.column_stack(
         [
             np.sqrt(used @ _KIND_OF_BYTE / sizes[:, None]),

@@ -88,7 +88,7 @@ def _cut_texts(texts: list[bytes], spans: list[list[dict] | None], whole_words:
     for text, found in zip(texts, spans, strict=True):
         found = found or []
         if whole_words:
-            shrunk = ((_edge(text, span["begin"], 1), _edge(text, span["end"], -1)) for span in found)
+            shrunk = ((_edge(text, at["begin"], 1), _edge(text, at["end"], -1)) for at in found)
             found = [{"begin": begin, "end": end} for begin, end in shrunk if begin < end]
         kept.append(b"".join(text[part] for part in kept_ranges(found)))
         removed.append(found)

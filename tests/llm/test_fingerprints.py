@@ -33,7 +33,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     variants = [text, text[:-400] + other[:400], text[:half] + other[:half], other]
     variants += [text[half:] + text[:half], text + text]
     pairs = [(sketch.fingerprint(text), sketch.fingerprint(variant)) for variant in variants]
-    scored = frame(spark, "a string, b string", pairs).select(sketch.likeness(F.col("a"), F.col("b")))
+    likeness = sketch.likeness(F.col("a"), F.col("b"))
+    scored = frame(spark, "a string, b string", pairs).select(likeness)
     same, slightly, halfway, unrelated, moved, doubled = np.ravel(rows_of(scored))
     assert same == 1 > slightly > 0.75 and 0.2 > halfway > 0.05 and unrelated < 0.01
     assert moved == pytest.approx(0.5, abs=0.08) and doubled == pytest.approx(0.25, abs=0.08)

@@ -72,7 +72,8 @@ def test_densified_signatures_agree_as_often_as_the_sets_overlap(size):
     rule, generator = Resemblance(), np.random.default_rng(size)
     pools = generator.integers(1 << 64, size=(400, size * 10 // 9), dtype=np.uint64)
     first, second = ([*np.sort(part)] for part in (pools[:, :size], pools[:, -size:]))
-    assert (rule.signatures(first) == rule.signatures(second)).mean() == pytest.approx(0.8, abs=0.01)
+    agreeing = rule.signatures(first) == rule.signatures(second)
+    assert agreeing.mean() == pytest.approx(0.8, abs=0.01)
     assert (rule.buckets(first) == rule.buckets(second)).any(axis=1).all()
 
 

@@ -31,7 +31,7 @@ def test_slices_follow_bytes_and_never_divide_a_text(monkeypatch):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9), max_size=30).map(sorted), st.integers(1, 7), st.integers(0, 9))
 def test_groups_stay_whole_across_batches(keys, batch_rows, limit):
-    rows = pa.table({"key": pa.array(keys, pa.int64()), "text": pa.array("x" * len(keys), "string")})
+    rows = pa.table([keys, ["x"] * len(keys)], schema=pa.schema({"key": "int64", "text": "string"}))
     cut = batches.whole_groups(rows.to_batches(batch_rows), ["key"], limit)
     parts = [part["key"].to_pylist() for part in cut]
     assert sum(parts, []) == keys
