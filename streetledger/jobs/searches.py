@@ -117,7 +117,7 @@ def search_answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def updated_postcodes(
     spark: SparkSession, data_dir: str, folder: str
 ) -> tuple[PostcodeTable, DataFrame]:
-    """The postcode table in `folder` with the geocoder replies applied, and how each row changed."""
+    """The postcode table in `folder` with the replies applied, and how each row changed."""
     postcodes, lookups = read_tables(spark, data_dir, "postcodes", "postcode_lookups")
     table = PostcodeTable(spark, f"{folder}/postcodes")
     table.recover()

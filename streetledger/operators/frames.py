@@ -38,10 +38,13 @@ def gathered_by_folder(rows: DataFrame, *folder: str) -> DataFrame:
 
     Rebalancing shares a large folder between tasks and gives a small one a single file. It would
     leave all files of a small write to one task, though, and opening them is most of that work.
+    Few rows that the caller has already gathered in one task stay there.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder)
-    return rows.hint("rebalance", *folder)
+    if not is_small(rows):
+        return rows.hint("rebalance", *folder)
+    if rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions() == 1:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

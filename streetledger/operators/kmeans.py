@@ -63,7 +63,7 @@ def _seeded(cells: DataFrame, members: DataFrame, cluster: int) -> DataFrame:
 def _measured(cells: DataFrame, groups: Sequence[Column]) -> DataFrame:
     """One row per member, with its squared distances (`gaps`) to the mean of each group.
 
-    An empty group's is null. The axes that a member lacks add the rest of the mean's squared length.
+    An empty group's is null. Axes that a member lacks add the rest of the mean's squared length.
     """
     numbers, value = range(len(groups)), F.col("value")
     facts = [name for name in cells.columns if name not in ("axis", "value")]

@@ -90,9 +90,10 @@ def _busy_buckets(
     The pairs of such a bucket are cut into nearly square tiles, which copies the fewest rows.
     """
     a, b = F.col("_left"), F.col("_right")
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     tallies = (
-        sides.groupBy(*keys)
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
         .groupBy(_bucket(left, keys))
         .agg(F.sum(a / PAIRS_PER_ROW * b + a + b), F.sum(a), F.sum(b))

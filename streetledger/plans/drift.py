@@ -22,7 +22,8 @@ def answer_drift(
     "Then" knows only the crimes loaded and the lookups fetched up to the request. A total is null
     where the postcode had no centre at that time.
     """
-    placed = materialise(_with_both_centres(distinct_requests(requests, "summary"), postcodes, lookups))
+    asked = distinct_requests(requests, "summary")
+    placed = materialise(_with_both_centres(asked, postcodes, lookups))
     # A request is searched around each of its centres, which is once unless the postcode moved.
     centre = F.explode(F.array_distinct(F.array_compact(F.array("then", "now")))).alias("centre")
     coordinates = {name: F.col("centre")[part] for name, part in zip(CENTRE, POINT, strict=True)}
@@ -32,7 +33,8 @@ def answer_drift(
     arrivals = materialise(_arrivals(searches))
     seen = as_of(searches.rows, arrivals, SEARCH, "requested_at", "total_crimes", F.sum)
     totals = arrivals.groupBy(*SEARCH).agg(F.sum("total_crimes").alias("ever"))
-    counted = balanced_join(reusable(seen), totals, SEARCH, "left").fillna(0, ["total_crimes", "ever"])
+    counted = balanced_join(reusable(seen), totals, SEARCH, "left")
+    counted = counted.fillna(0, ["total_crimes", "ever"])
 
     def around_centre(state: str, count: Column) -> Column:
         return F.max(F.when(F.col("centre") == F.col(state), count))
@@ -44,7 +46,8 @@ def answer_drift(
     )
     distance = distance_m(*[f"`{state}`.{part}" for state in ("then", "now") for part in POINT])
     moved = F.when(F.col("then").isNotNull() & F.col("now").isNotNull(), distance)
-    return placed.join(figures, "request_id", "left").select(*figures.columns, moved.alias("moved_m"))
+    answered = placed.join(figures, "request_id", "left")
+    return answered.select(*figures.columns, moved.alias("moved_m"))
 
 
 def _with_both_centres(requests: DataFrame, postcodes: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ def _with_both_centres(requests: DataFrame, postcodes: DataFrame, lookups: DataF
     def centre(lookup: str) -> Column:
         return F.when(F.col(lookup).isNull(), F.col("known")).otherwise(F.col(lookup)["point"])
 
+    ends = known.join(latest, "postcode_key", "full")
     return (
-        balanced_join(informed, known.join(latest, "postcode_key", "full"), ["postcode_key"], "left")
+        balanced_join(informed, ends, ["postcode_key"], "left")
         .withColumns({"then": centre("news"), "now": centre("latest")})
         .select("request_id", "requested_at", "radius_metres", "start", "then", "now")
     )

@@ -63,7 +63,7 @@ class PartitionedTable(Table):
 
     Inside it are `subfolders` by some of the table's own columns, so that a plain filter on those
     skips folders. Replacements use Spark's dynamic partition overwrite: new files are staged, and
-    swapped in only once every task has succeeded, so a failed write leaves the old rows as they were.
+    swapped in only once every task has succeeded, so a failed write changes no row.
     """
 
     partition: str

@@ -136,7 +136,8 @@ class _ZippedArchives(ABC):
         """`listing` has each archive's `time` and its `entries`, null if it has no directory."""
         listing = materialise(listing)
         self._report(listing.where(F.col("entries").isNull()))
-        entries = listing.select(self.key, "time", F.posexplode("entries").alias("no", "entry_path"))
+        numbered = F.posexplode("entries").alias("no", "entry_path")
+        entries = listing.select(self.key, "time", numbered)
         self._files = _dated(with_file_month(entries, suffix))
         self._suffix = suffix
         self._pieces: list[DataFrame] = []

@@ -77,7 +77,7 @@ def load_as_they_arrive(
 
 
 def _whole_files(index: DataFrame) -> DataFrame:
-    """Each file with the `line_no` of its header, its `kept` lines and the `batches` that hold it."""
+    """Each file with the `line_no` of its header, its `kept` lines and its `batches`."""
     head = F.min("head")
     return index.groupBy(*_FILE).agg(
         head["line_no"].alias("line_no"),

@@ -43,7 +43,8 @@ def test_searches_follow_the_stored_postcode_table(run, spark, tmp_path):
     warehouse = tmp_path / "warehouse"
     Warehouse(spark, str(warehouse)).crimes.append(table(spark, "crimes", [crime()]))
     moved = '{"result": {"latitude": 54.6, "longitude": -5.93}}'
-    lookups = [(1, at("2024-06-01"), "qx11aa", 200, moved), (2, at("2024-06-01"), "QX2 2BB", 404, "")]
+    fetched = at("2024-06-01")
+    lookups = [(1, fetched, "qx11aa", 200, moved), (2, fetched, "QX2 2BB", 404, "")]
     postcodes = [("QX1 1AA", 10.0, 10.0), ("QX2 2BB", 54.6, -5.93)]
     data = land(tmp_path / "data", postcodes=postcodes, postcode_lookups=lookups)
     run("run", "postcode_points_upsert", data, "--output-dir", warehouse)

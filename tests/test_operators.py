@@ -139,7 +139,8 @@ def test_kmeans_finds_separate_groups(spark):
     vectors = [[gauss(0.2 + 0.3 * (n % 3), 0.02), gauss(0.5, 0.02)] for n in range(300)]
     cells = [(n, *cell) for n, vector in enumerate(vectors) for cell in enumerate(vector)]
     found = rows_of(kmeans(frame(spark, "member int, axis int, value double", cells), 3))
-    assert sorted(cluster for _, cluster in {(n % 3, cluster) for n, cluster, _ in found}) == [0, 1, 2]
+    pairs = {(n % 3, cluster) for n, cluster, _ in found}
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2]
 
 
 def test_kmeans_keeps_equal_vectors_together(spark):
@@ -156,5 +157,5 @@ def test_probes_see_the_events_up_to_their_own_time(spark):
     seen = [[value for k, t, value in events if k == key and t <= time] for key, time in probes]
     columns = "key int, time timestamp"
     sides = frame(spark, columns, probes), frame(spark, f"{columns}, value long", events)
-    expected = [(*probe, sum(own) if own else None) for probe, own in zip(probes, seen, strict=True)]
+    expected = [(*row, sum(own) if own else None) for row, own in zip(probes, seen, strict=True)]
     assert_same_rows(as_of(*sides, ["key"], "time", "value", F.sum), expected)

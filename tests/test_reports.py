@@ -59,8 +59,10 @@ def test_a_body_cannot_close_its_own_envelope(spark, tmp_path):
     catalogues = [(n, NOON, 200, '[{"date":"2030-01"}]' + t) for n, t in enumerate(tails)]
     centre = '{"result":{"latitude":1,"longitude":2}}'
     lookups = [(n, NOON, "QX1 1AA", 200, centre + t) for n, t in enumerate(tails)]
-    data = land(tmp_path, api_responses=replies, month_catalogues=catalogues, postcode_lookups=lookups)
-    assert {row.verdict for row in JOBS["api_response_check"](spark, data).collect()} == {"malformed"}
+    land(tmp_path, api_responses=replies, month_catalogues=catalogues)
+    data = land(tmp_path, postcode_lookups=lookups)
+    checked = JOBS["api_response_check"](spark, data).collect()
+    assert {row.verdict for row in checked} == {"malformed"}
     assert all(row.used_fallback for row in JOBS["latest_available_month"](spark, data).collect())
     assert JOBS["postcode_points_load"](spark, data).isEmpty()
 
@@ -92,7 +94,8 @@ def test_each_kind_of_slip_is_repaired(spark, tmp_path):
 
 
 def test_an_incident_is_as_late_as_its_first_load(spark, tmp_path):
-    loads = [("a", "2024-03-31T23:59"), ("a", "2024-06-01"), (None, "2024-03-01"), (None, "2024-04-01")]
+    loads = [("a", "2024-03-31T23:59"), ("a", "2024-06-01")]
+    loads += [(None, "2024-03-01"), (None, "2024-04-01")]
     rows = [crime(persistent_id=name, scraped_at=at(time)) for name, time in loads]
     rows += [crime("2023-11", source_endpoint="bulk-csv-archive/2023-11"), crime("1970-01")]
     assert_same_rows(

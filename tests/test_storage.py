@@ -159,7 +159,7 @@ def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_
     assert untouched.exists()
 
 
-def test_a_merge_that_stops_in_the_swap_is_completed_at_the_next_start(spark, tmp_path, monkeypatch):
+def test_the_next_start_completes_a_merge_that_stopped_in_the_swap(spark, tmp_path, monkeypatch):
     crimes = Warehouse(spark, str(tmp_path)).crimes
     stored = [crime(persistent_id="stays"), crime("2023-05", persistent_id="moved")]
     crimes.append(table(spark, "crimes", stored))
