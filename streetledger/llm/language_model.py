@@ -2,8 +2,8 @@
 
 A text's tokens are its words with A to Z in lower case, and then an end token. The most frequent
 tokens have an output of the softmax to themselves. All others share outputs by their first letters,
-and divide them by their exact counts, so the vocabulary has no limit. Unknown tokens are one
-symbol, which keeps its add-one probability in any context.
+and divide them by their exact counts, so the vocabulary has no limit. Histories are read as outputs
+too. Unknown tokens are one symbol, which keeps its add-one probability in any context.
 
 Training is by parameter mixing (McDonald, Hall and Mann, 2010). In each step, tasks run stochastic
 gradient descent on shards of the corpus, and their updates are averaged in a shuffle.
@@ -27,6 +27,7 @@ from streetledger.llm.buckets import by_bucket, scatter
 from streetledger.llm.corpus import in_tasks, stored, working_tables
 from streetledger.llm.maxent import WIDTH, Design, MaxEnt
 from streetledger.llm.texts import Words
+from streetledger.operators.frames import shuffle_partitions
 from streetledger.operators.skew import balanced_join
 
 # At most this many counts go to every task. Rarer tokens are looked up by a join.
@@ -40,7 +41,7 @@ _STEM_BYTES = 4
 _STEM_MASK = np.uint64((1 << 11) - 1)
 _END = 0
 _SLICES_PER_TALLY = 16
-_UPDATE_BLOCKS = 256
+_MAX_UPDATE_BLOCKS = 4096
 
 _PARTLY_SCORED = (
     "doc_id long, n_tokens long, n_known long, counts double, gain double,"
@@ -173,6 +174,7 @@ def _summarise(
 
 def _mean_update(shards: DataFrame, shared: Broadcast) -> np.ndarray | float:
     """How the shards change the weights on average. Only that one model's worth is collected."""
+    parts = min(shuffle_partitions(shards.sparkSession), _MAX_UPDATE_BLOCKS)
 
     def learn(rows: pa.Table) -> pa.Table:
         design, vocabulary, masses, weights = shared.value
@@ -181,7 +183,7 @@ def _mean_update(shards: DataFrame, shared: Broadcast) -> np.ndarray | float:
             tokens, lengths = tokens_of(texts)
             _, outputs = vocabulary.look_up(tokens)
             model.learn(design.histories(outputs, lengths), outputs)
-        blocks = np.array_split((model.weights - weights).astype(np.float16), _UPDATE_BLOCKS)
+        blocks = np.array_split((model.weights - weights).astype(np.float16), parts)
         return pa.table({"block": range(len(blocks)), "update": [b.tobytes() for b in blocks]})
 
     def average(

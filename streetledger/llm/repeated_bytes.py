@@ -16,6 +16,7 @@ from streetledger.llm.corpus import annotated
 from streetledger.llm.passages import Search, kept_ranges, repeated_spans
 from streetledger.llm.suffixes import SmallerValues, SuffixArray
 from streetledger.llm.texts import WHITE_SPACE, Bytes, utf8
+from streetledger.operators.frames import with_computed
 
 # With 16-bit positions a round of sorting triples the depth, and stays in the processor's cache.
 SHARD_BYTES = (1 << 16) - 1
@@ -48,7 +49,7 @@ def remove_repeated_bytes(
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_texts(utf8(texts), spans.to_pylist(), whole_words)
 
-    return marked.withColumn("kept", cut("text", "spans")).withColumns(
+    return with_computed(marked.drop("kept"), kept=cut("text", "spans")).withColumns(
         {"spans": F.col("kept.spans"), "kept": F.col("kept.kept")}
     )
 
