@@ -7,6 +7,9 @@
    against the hub is tried against the others, so a poor hub loses no link.
 4. A large star is dealt into *tiles*, each with a copy of the hub. Members that are then still
    apart from the bulk of their star visit the other tiles that could hold a partner.
+
+Joins on buckets and hubs are salted. In the others a row has one partner and both sides come from a
+shuffle of their own, so adaptive execution splits a hot key.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm import arrays
@@ -36,9 +39,6 @@ from streetledger.operators.skew import balanced_join
 # About this many shingles are compared in one piece of work.
 TILE_SHINGLES = 1 << 18
 
-# A task collapses about this many links at once, before the rounds that join its results.
-LINKS_PER_REGION = 500_000
-
 _PROFILE = (
     "key struct<id: long, tag: long>, doc_id long, n_shingles long, digest binary,"
     " buckets array<long>"
@@ -55,8 +55,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """
     texts = docs.select(document_key(docs).alias("key"), F.col("doc_id").cast("long"), "text")
     with working_tables(docs.sparkSession) as store:
-        profiles = in_tasks(texts, _profile_texts, _PROFILE, rule)
-        profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
+        profiles = store(in_tasks(texts, _profile_texts, _PROFILE, rule))
         worded = profiles.where("n_shingles > 0")
         sets = worded.groupBy("digest").agg(
             F.min("key").alias("key"),
@@ -67,14 +66,14 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         # Numbered in this order, the least node of a component holds its first document.
         nodes = store(sets.orderBy("key").withColumn("node", F.monotonically_increasing_id()))
         roots = nodes.selectExpr("node AS component", "doc_id AS component_id", "key AS leader")
-        followers = balanced_join(_components(nodes, texts, rule, store), roots, ["component"])
+        followers = _components(nodes, texts, rule, store).join(roots, "component")
         named = nodes.join(followers, "node", "left").select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("leader", "key").alias("leader"),
         )
         own = ["key", "doc_id", "n_shingles"]
-        grouped = balanced_join(worded.select(*own, "digest"), store(named), ["digest"]).select(
+        grouped = worded.select(*own, "digest").join(named, "digest").select(
             *own, "component_id", (F.col("key") == F.col("leader")).alias("leads")
         )
         wordless = profiles.where("n_shingles = 0").select(*own, "doc_id", F.lit(True))
@@ -95,11 +94,10 @@ def _components(nodes: DataFrame, texts: DataFrame, rule: Resemblance, store: St
     """The `component` of each `node` that is not the least of its own."""
     seats = _seats(nodes, store)
     wanted = nodes.select("key", "node").join(seats, "node", "left_semi")
-    found = texts.join(wanted, "key")
-    texts = store(found.groupBy("node").agg(F.first("text").alias("text")))
+    texts = store(one_per_key(texts).join(wanted, "key").select("node", "text"))
 
     links = store(_confirmed(seats.withColumn("component", F.col("node")), texts, rule))
-    components = _connected(links)
+    components = connected_components(links)
     divided = seats.where((F.col("tiles") > 1) & (F.col("node") != F.col("hub")))
     if divided.isEmpty():
         return components
@@ -112,12 +110,7 @@ def _components(nodes: DataFrame, texts: DataFrame, rule: Resemblance, store: St
     more = store(_confirmed(visits.union(hosts.select(visits.columns)), texts, rule))
     if more.isEmpty():
         return components
-    return _connected(links.union(more))
-
-
-def _connected(links: DataFrame) -> DataFrame:
-    regions = 1 + links.count() // LINKS_PER_REGION
-    return connected_components(links, F.pmod(F.xxhash64("a"), F.lit(regions)))
+    return connected_components(links.union(more))
 
 
 def _seats(nodes: DataFrame, store: Store) -> DataFrame:
@@ -141,9 +134,12 @@ def _visits(seats: DataFrame, texts: DataFrame, rule: Resemblance, store: Store)
     Only those outside their star's largest component need any, and only if enough of their shingles
     occur in the star's other tiles. Texts that merely share boilerplate fail that test.
     """
-    parts = seats.groupBy("hub", "component").count()
+    parts = seats.groupBy("hub", "component").agg(
+        F.count("*").alias("count"), F.min("n_shingles").alias("smallest")
+    )
     bulk = parts.groupBy("hub").agg(
         F.max_by("component", F.struct("count", "component")).alias("bulk"),
+        F.min("smallest").alias("smallest"),
         F.count("*").alias("parts"),
     )
     unsettled = balanced_join(seats, store(bulk.where("parts > 1").drop("parts")), ["hub"])
@@ -159,7 +155,9 @@ def _visits(seats: DataFrame, texts: DataFrame, rule: Resemblance, store: Store)
         .agg(F.count("*").alias("private"))
     )
     apart = unsettled.where("apart").join(private, ["hub", "node"], "left").fillna(0, "private")
-    able = 100 * (F.col("n_shingles") - F.col("private")) >= rule.percent * F.col("n_shingles")
+    # At best, a partner has all the other shingles and is as small as the star's members can be.
+    overlap = F.col("n_shingles") - F.col("private")
+    able = 100 * overlap >= rule.percent * (F.col("private") + F.greatest("smallest", overlap))
     others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
     return apart.where(able).select("hub", "node", "component", F.explode(others).alias("tile"))
 
@@ -171,7 +169,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _tiles(seats: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """Bring the texts of each tile together."""
-    filled = balanced_join(seats.select("hub", "tile", "node", column), texts, ["node"])
+    filled = seats.select("hub", "tile", "node", column).join(texts, "node")
     return filled.repartition("hub", "tile").sortWithinPartitions("hub", "tile", "node")
 
 
