@@ -15,6 +15,9 @@ from streetledger.runtime.shipping import ship_package
 # Writes a DataFrame to the shared folder and returns a scan of it.
 Store = Callable[[DataFrame], DataFrame]
 
+# Its fields are nullable, as in a stored table. A join that had to convert it would shuffle again.
+KEY_TYPE = "struct<id: long, tag: long>"
+
 _LAST_ID = (1 << 63) - 1
 
 
@@ -24,9 +27,9 @@ def document_key(docs: DataFrame) -> Column:
     Only rows that agree in both id and text share a key.
     """
     return F.struct(
-        F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(docs["doc_id"].isNull(), docs["text"]).alias("tag"),
-    )
+        F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID)),
+        F.xxhash64(docs["doc_id"].isNull(), docs["text"]),
+    ).cast(KEY_TYPE)
 
 
 def annotated(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from streetledger.llm import jobs, near_duplicates, statements
 from streetledger.llm.minhash import Resemblance
 from streetledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import documents, lowered, odd_rows, prose, stated, words_of
 
 
@@ -54,12 +54,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tile):
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (None, text), (4, prose(2, 200)), (6, ""), (7, "")]
     docs = documents(spark, [*rows, rows[1], rows[3]])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    # One shuffle of the documents, and one of the leaders' keys.
+    assert physical_plan(kept).count(") Exchange") == 2
     assert_same_rows(kept, documents(spark, [rows[1], *rows[3:]]))
 
 
