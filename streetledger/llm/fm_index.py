@@ -67,33 +67,30 @@ class FMIndex:
         self._shallower = SmallerValues(self._shared)
 
     def matching_statistics(
-        self, symbols: np.ndarray, bounds: np.ndarray, occurrences: int = 1
+        self, symbols: np.ndarray, bounds: np.ndarray, occurrences: int = 1, threshold: int = 0
     ) -> np.ndarray:
         """At each position of some texts, the longest string there with `occurrences` in the index.
 
-        A symbol that the index lacks is given as 0.
+        A symbol that the index lacks is given as 0. A text is left as soon as it has no room for a
+        match of `threshold`, so shorter ones may be reported as 0.
         """
-        lengths = np.diff(bounds)
-        everything = np.array([[0], [self._size]])
-        rows = np.repeat(everything, len(lengths), axis=1)
-        matched = np.zeros(len(lengths), np.int64)
         statistics = np.zeros(len(symbols), np.int64)
-        for step in range(1, int(lengths.max(initial=0)) + 1):
-            active = np.flatnonzero(lengths >= step)
-            places = bounds[active + 1] - step
+        firsts, places = bounds[:-1], bounds[1:] - 1
+        rows = np.repeat([[0], [self._size]], len(places), axis=1)
+        matched = np.zeros(len(places), np.int64)
+        while (going := places - firsts >= np.maximum(threshold - matched - 1, 0)).any():
+            state = firsts, places, rows, matched
+            firsts, places, rows, matched = (part.compress(going, axis=-1) for part in state)
             wanted = symbols[places]
-            possible = (wanted > 0) & (self._counts[wanted] >= occurrences)
-            rows[:, active[~possible]], matched[active[~possible]] = everything, 0
-            pending, wanted = active[possible], wanted[possible]
-            while len(pending):
-                longer = self._first_rows[wanted] + self._tree.rank(wanted, rows.take(pending, 1))
-                found = longer[1] - longer[0] >= occurrences
-                rows[:, pending[found]] = longer[:, found]
-                matched[pending[found]] += 1
-                pending, wanted = pending[~found], wanted[~found]
-                if len(pending):
-                    rows[:, pending], matched[pending] = self._parents(*rows[:, pending])
-            statistics[places] = matched[active]
+            longer = self._first_rows[wanted] + self._tree.rank(wanted, rows)
+            found = (longer[1] - longer[0] >= occurrences) & (wanted > 0)
+            stuck = np.flatnonzero(~found & (matched > 0))
+            rows, matched = np.where(found, longer, rows), matched + found
+            statistics[places] = matched * found
+            places -= 1
+            if len(stuck):
+                places[stuck] += 1
+                rows[:, stuck], matched[stuck] = self._parents(*rows[:, stuck])
         return statistics
 
     def _parents(self, tops: np.ndarray, ends: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:

@@ -5,6 +5,7 @@ where each finds itself once, so a repeat is a match with two occurrences.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetledger.llm.arrays import bounds_of, ranges
 from streetledger.llm.corpus import annotated
 from streetledger.llm.fm_index import FMIndex
 from streetledger.llm.passages import Search, kept_ranges, repeated_spans
 from streetledger.llm.texts import Words, utf8
 
-SHARD_BYTES = (1 << 20) - 1
+SHARD_BYTES = 2 << 20
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
@@ -45,7 +47,14 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
 def _repeated_windows(shard: Words, window: int) -> np.ndarray:
     symbols = pd.factorize(shard.symbols)[0] + 1
     index = FMIndex(symbols, shard.bounds)
-    return index.matching_statistics(symbols, shard.bounds, occurrences=2) >= window
+    # Equal texts have equal statistics, so one of each is streamed.
+    lengths = np.diff(shard.bounds)
+    texts = [symbols[begin:end].tobytes() for begin, end in pairwise(shard.bounds.tolist())]
+    kinds = pd.factorize(np.array(texts, object))[0]
+    chosen = np.unique(kinds, return_index=True)[1]
+    streamed, bounds = ranges(shard.bounds[chosen], lengths[chosen]), bounds_of(lengths[chosen])
+    statistics = index.matching_statistics(symbols[streamed], bounds, 2, threshold=window)
+    return statistics[ranges(bounds[kinds], lengths)] >= window
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
