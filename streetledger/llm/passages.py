@@ -37,12 +37,16 @@ from streetledger.llm.corpus import (
     stored,
     working_tables,
 )
+from streetledger.llm.suffixes import MAX_SYMBOLS
 from streetledger.llm.texts import Bytes, Words, utf8
 
-# The pieces of one anchor are dealt again when they are varied and hold more symbols than this.
-ANCHOR_SYMBOLS = 1 << 20
+# The pieces of one anchor are dealt again when they are varied and hold more bytes than this.
+ANCHOR_BYTES = 1 << 18
 
-MAX_WINDOW = 1 << 16
+# Each kind of piece sets one of 64 bits, and about 175 kinds set this many.
+VARIED_BITS = 60
+
+MAX_WINDOW = 1 << 14
 _TILE_WINDOWS = 1 << 15
 
 
@@ -95,14 +99,12 @@ def _repeated_runs(texts: DataFrame, search: Search, reach: int, store: Store) -
 
 def _shared_pieces(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
     """Where the pieces lie whose anchor occurs more than once, and whether it is `crowded`."""
-    sizes = "start int, symbols int, offset int, bytes int"
-    facts = StructType.fromDDL(f"anchor long, digest long, {sizes}, recurs boolean")
-    schema = StructType([texts.schema["key"], *facts])
-    # Each kind of piece sets one of 64 bits. Eight times as many kinds as are asked for here would
-    # still fit a shard, and are all but certain to set that many.
+    facts = "anchor long, digest long, start int, offset int, bytes int, recurs boolean"
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(facts)])
+    # Eight times as many kinds as bits are all but certain to set them, and still fit a shard.
     variety = F.expr("bit_count(bit_or(shiftleft(1L, int(digest & 63))))")
-    varied = variety >= min(60, max(2, ANCHOR_SYMBOLS // (32 * search.window)))
-    crowded = varied & (F.sum("symbols") > ANCHOR_SYMBOLS) & (reach > 1)
+    varied = variety >= min(VARIED_BITS, MAX_SYMBOLS // (32 * search.window))
+    crowded = varied & (F.sum("bytes") > ANCHOR_BYTES) & (reach > 1)
     uses = F.sum(1 + F.col("recurs").cast("int"))
     with working_tables(texts.sparkSession) as briefly:
         pieces = briefly(in_tasks(texts, _cut_texts, schema, search, reach))
@@ -164,7 +166,6 @@ def _cut_texts(batches, search: Search, reach: int) -> Iterator[pa.RecordBatch]:
                 "anchor": anchors[runs].view(np.int64),
                 "digest": digests.view(np.int64),
                 "start": (begins - units.bounds[owners]).astype(np.int32),
-                "symbols": (ends - begins).astype(np.int32),
                 "offset": offsets.astype(np.int32),
                 "bytes": sizes.astype(np.int32),
                 "recurs": recurs[runs],

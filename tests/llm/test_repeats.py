@@ -75,6 +75,8 @@ def test_matching_statistics_of_any_text(texts, streamed, occurrences):
     bounds = bounds_of([len(streamed), len(texts[0])])
     found = index.matching_statistics(np.array(streamed + texts[0]), bounds, occurrences)
     assert found.tolist() == expected
+    long = index.matching_statistics(np.array(streamed + texts[0]), bounds, occurrences, 4)
+    assert (long * (long >= 4) == found * (found >= 4)).all()
 
 
 def removed_by_counting(texts: list, window: int, keep_first: bool = False) -> list[list[bool]]:
@@ -115,7 +117,8 @@ def tangled_rows() -> list[tuple]:
 def anchors(request, monkeypatch):
     """With crowded anchors, pieces are dealt again and again."""
     if request.param == "crowded":
-        monkeypatch.setattr(passages, "ANCHOR_SYMBOLS", 150)
+        monkeypatch.setattr(passages, "ANCHOR_BYTES", 150)
+        monkeypatch.setattr(passages, "VARIED_BITS", 2)
 
 
 def test_every_copy_of_repeated_bytes_goes(spark, anchors):
