@@ -18,7 +18,7 @@ from streetledger.llm.suffixes import SmallerValues, SuffixArray
 from streetledger.llm.texts import WHITE_SPACE, Bytes, utf8
 from streetledger.operators.frames import with_computed
 
-# With 16-bit positions a round of sorting triples the depth, and stays in the processor's cache.
+# With 16-bit positions a pass of sorting triples the depth, and stays in the processor's cache.
 SHARD_BYTES = (1 << 16) - 1
 
 # A cut moves at most this many bytes to reach the edge of a word.

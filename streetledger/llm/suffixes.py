@@ -11,7 +11,7 @@ MAX_SYMBOLS = (1 << 21) - 1
 class SuffixArray:
     """The `order` of the suffixes of `symbols` by their first `depth` symbols, ties by position.
 
-    It is built by prefix doubling (Manber and Myers, 1993). Each round packs as many ranks into a
+    It is built by prefix doubling (Manber and Myers, 1993). Each pass packs as many ranks into a
     sort key as fit, so a small shard multiplies the sorted depth by three or more.
     """
 
