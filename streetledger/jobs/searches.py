@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger.defaults import SEARCH_MONTHS, SEARCH_RADIUS_M
