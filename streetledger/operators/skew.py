@@ -26,6 +26,9 @@ MIN_SLICE_ROWS = 10_000
 # Testing this many pairs costs about as much as shuffling one row.
 PAIRS_PER_ROW = 10
 
+# Tiles go to tasks by a hash, which is even only if each task gets several.
+TILES_PER_SHARE = 4
+
 _HOT_BUCKETS = StructType().add("_bucket", "long").add("_slices", "integer")
 
 
@@ -57,9 +60,9 @@ def fan_out_join(
     judged by its number of pairs, however few bytes its rows take.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    if is_small(left) and is_small(right):
-        tasks = min(tasks, left.sparkSession.sparkContext.defaultParallelism)
     left_hot, right_hot = _busy_buckets(left, right, keys)
+    if not (left_hot or right_hot) and is_small(left) and is_small(right):
+        tasks = min(tasks, left.sparkSession.sparkContext.defaultParallelism)
     salts = []
     if left_hot:
         left, right = _salted(left, right, keys, left_hot, "_left_salt")
@@ -102,7 +105,7 @@ def _busy_buckets(
     share = max(MIN_SLICE_ROWS, sum(tally[1] for tally in tallies) / _slice_count(left))
     across, down = {}, {}
     for bucket, work, left_rows, right_rows in tallies:
-        tiles = math.ceil(work / share)
+        tiles = math.ceil(TILES_PER_SHARE * work / share) if work > share else 1
         square = round(math.sqrt(tiles * (left_rows + 1) / (right_rows + 1)))
         across[bucket] = min(max(square, 1), tiles)
         down[bucket] = math.ceil(tiles / across[bucket])
