@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from streetledger.llm import arrays
 from streetledger.llm.batches import SLICE_BYTES, group_bounds, row_slices, whole_groups
 from streetledger.llm.corpus import (
+    KEY_TYPE,
     Store,
     document_key,
     in_tasks,
@@ -39,10 +40,7 @@ from streetledger.operators.skew import balanced_join
 # About this many shingles are compared in one piece of work.
 TILE_SHINGLES = 1 << 18
 
-_PROFILE = (
-    "key struct<id: long, tag: long>, doc_id long, n_shingles long, digest binary,"
-    " buckets array<long>"
-)
+_PROFILE = f"key {KEY_TYPE}, doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
