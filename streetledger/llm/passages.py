@@ -75,13 +75,11 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     """
     texts = docs.select(document_key(docs).alias("key"), docs["text"].cast("binary").alias("text"))
     with working_tables(docs.sparkSession) as store:
-        runs = _repeated_runs(texts, search, max(1, search.window * 3 // 4), store)
-        found = runs.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-        return stored(in_tasks(found, _merge_spans, found.schema))
+        return stored(_spans(texts, search, max(1, search.window * 3 // 4), store))
 
 
-def _repeated_runs(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
-    """The (`key`, `begin`, `end`) ranges that repeats cover. A window has `reach` strings."""
+def _spans(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
+    """The maximal `spans` of each `key`, with anchors chosen among `reach` strings of a window."""
     pieces = _shared_pieces(texts, search, reach, store)
     samples = _sample_pieces(pieces, texts)
     if pieces.where("crowded").isEmpty():
@@ -89,12 +87,14 @@ def _repeated_runs(texts: DataFrame, search: Search, reach: int, store: Store) -
     else:
         samples = store(samples)
         crowded = samples.where("crowded").select("key", "text")
-        dealt_again = _repeated_runs(crowded, search, max(1, reach // 20), store)
-        verdicts = _searched(samples.where(~F.col("crowded")), search).union(dealt_again)
+        dealt_again = _spans(crowded, search, max(1, reach // 20), store)
+        roomy = _searched(samples.where(~F.col("crowded")), search)
+        verdicts = roomy.union(dealt_again.select("key", F.inline("spans")))
     verdicts = verdicts.select("key.anchor", "key.digest", "key.first", "key.later", "begin", "end")
     judged = pieces.join(verdicts, ["anchor", "digest"]).where("(place != first) = later")
     moved = [(F.col("place.start") + F.col(side)).alias(side) for side in ("begin", "end")]
-    return judged.select("place.key", *moved)
+    found = judged.groupBy("place.key").agg(F.collect_set(F.struct(*moved)).alias("spans"))
+    return in_tasks(found, _merge_spans, found.schema)
 
 
 def _shared_pieces(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
