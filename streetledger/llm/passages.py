@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,7 @@ from streetledger.llm.corpus import (
 )
 from streetledger.llm.suffixes import MAX_SYMBOLS
 from streetledger.llm.texts import Bytes, Words, utf8
+from streetledger.operators.frames import with_computed
 
 # The pieces of one anchor are dealt again when they are varied and hold more bytes than this.
 ANCHOR_BYTES = 1 << 18
@@ -94,7 +95,22 @@ def _spans(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFr
     judged = pieces.join(verdicts, ["anchor", "digest"]).where("(place != first) = later")
     moved = [(F.col("place.start") + F.col(side)).alias(side) for side in ("begin", "end")]
     found = judged.groupBy("place.key").agg(F.collect_set(F.struct(*moved)).alias("spans"))
-    return in_tasks(found, _merge_spans, found.schema)
+    return united_spans(found)
+
+
+def united_spans(rows: DataFrame) -> DataFrame:
+    """Unite the `spans` of each `key` that overlap or touch, and put them in ascending order.
+
+    With begins and ends sorted apart, a gap lies wherever a begin exceeds the end before it.
+    """
+    sides = with_computed(rows, begins=F.sort_array("spans.begin"), ends=F.sort_array("spans.end"))
+
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(F.get("begins", at) > F.get("ends", at - 1), F.lit(True))
+
+    begins = F.filter("begins", lambda _, at: gap_before(at)).alias("begin")
+    ends = F.filter("ends", lambda _, at: gap_before(at + 1)).alias("end")
+    return sides.select("key", F.arrays_zip(begins, ends).alias("spans"))
 
 
 def _shared_pieces(texts: DataFrame, search: Search, reach: int, store: Store) -> DataFrame:
@@ -203,17 +219,6 @@ def _search_shards(batches, search: Search) -> Iterator[pa.RecordBatch]:
         yield from found.to_batches()
 
 
-def _merge_spans(batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners = arrays.owners_of(batch["spans"].value_lengths().to_numpy())
-        begins, ends = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-        order = np.lexsort((begins, owners))
-        owners, begins, ends = _merged(owners, begins[order], ends[order])
-        spans = pa.StructArray.from_arrays([begins, ends], ["begin", "end"])
-        bounds = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
-        yield batch.set_column(1, "spans", pa.ListArray.from_arrays(bounds, spans))
-
-
 def _merged(owners: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """Unite the ranges of an owner that overlap or touch. They come in order of owner and begin."""
     apart = owners << 32

@@ -101,6 +101,17 @@ def rest_of(text, mask: list[bool]) -> list:
     return [symbol for symbol, gone in zip(text, mask, strict=True) if not gone]
 
 
+def test_spans_that_overlap_nest_or_touch_are_united(spark):
+    pick, rows, expected = random.Random(2), [], []
+    for key in range(300):
+        begins = pick.choices(range(40), k=key % 12)
+        spans = [(begin, begin + pick.randint(1, 9)) for begin in begins]
+        rows.append((key, spans))
+        expected.append((key, spans_of([any(a <= at < b for a, b in spans) for at in range(50)])))
+    given = spark.createDataFrame(rows, "key long, spans array<struct<begin: long, end: long>>")
+    assert_same_rows(passages.united_spans(given), expected)
+
+
 def tangled_rows() -> list[tuple]:
     """Texts that share stretches of every length, with each other and with themselves."""
     pick, common = random.Random(1), prose(0, 300)
