@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streetledger.llm import jobs, passages, statements
+from streetledger.llm import corpus, jobs, passages, statements
 from streetledger.llm.arrays import bounds_of
 from streetledger.llm.fm_index import FMIndex, WaveletTree
 from streetledger.llm.repeated_bytes import previous_factors, remove_repeated_bytes
@@ -160,6 +160,53 @@ def test_cuts_can_respect_words_and_characters(spark):
     assert_same_rows(cut.select("doc_id", "kept"), [(n, t.encode()) for n, t in enumerate(kept)])
 
 
+def shuffled_bytes(plan) -> int:
+    """The size of the rows that an executed plan has shuffled."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+
+
+def few_repeats() -> tuple[list[tuple], list[tuple]]:
+    """200 texts of which four share a passage, and the (doc_id, spans, kept) of each."""
+    rows = [(n, prose(n, 1000) + prose(999, 100) * (n % 50 == 0)) for n in range(200)]
+    texts = [text.encode() for _, text in rows]
+    return rows, [
+        (row[0], spans_of(mask), bytes(rest_of(text, mask)))
+        for row, text, mask in zip(rows, texts, removed_by_counting(texts, 400), strict=True)
+    ]
+
+
+def test_texts_without_repeated_bytes_are_not_shuffled(spark, as_if_large, monkeypatch):
+    rows, expected = few_repeats()
+    moved = []
+
+    def measured(result):
+        result.collect()
+        moved.append(shuffled_bytes(result._jdf.queryExecution().executedPlan()))
+        return result
+
+    monkeypatch.setattr(passages, "stored", lambda spans: corpus.stored(measured(spans)))
+    cut = measured(remove_repeated_bytes(documents(spark, rows), keep_first=False))
+    assert_same_rows(cut.select("doc_id", "spans", "kept"), expected)
+    searching, cutting = moved
+    size = sum(len(text) for _, text in rows)
+    assert 0 < searching < size / 10
+    assert 0 < cutting < size / 10
+
+
+def test_an_overfull_sieve_changes_no_result(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(corpus, "SIEVE_WORDS", 1)
+    rows, expected = few_repeats()
+    cut = remove_repeated_bytes(documents(spark, rows), keep_first=False)
+    assert_same_rows(cut.select("doc_id", "spans", "kept"), expected)
+
+
 def test_every_copy_of_repeated_words_goes(spark, anchors):
     rows = [*tangled_rows(), *odd_rows(long_words=70_000)]
     texts = [tuple(words_of(row[1])) for row in rows]
