@@ -1,6 +1,7 @@
 """Stored tables, merges, exports and the SQL catalog."""
 
 import re
+import time
 from datetime import date
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from streetledger.plans.searches import area_summary
 from streetledger.runtime import files, scratch
 from streetledger.schemas import CRIME_COLUMNS
 from streetledger.sinks.csv_exports import CsvExports
-from streetledger.sinks.database import DatabaseTable, trial_database_url
+from streetledger.sinks.database import Database, DatabaseTable, trial_database_url
 from streetledger.sinks.tables import CrimeTable, MonthlyStore
 from streetledger.sinks.warehouse import Warehouse
 from streetledger.sources.exports import check_records
@@ -193,6 +194,23 @@ def test_a_failed_database_batch_raises_and_leaves_no_rows(spark):
     assert target.read().isEmpty()
 
 
+def test_stored_rows_do_not_multiply_the_cost_of_a_database_load(spark):
+    target = Database(spark, trial_database_url(spark)).crimes
+
+    def seconds_to_load(*sources: str) -> float:
+        rows = table(spark, "crimes", [crime(source_endpoint=source) for source in sources])
+        started = time.perf_counter()
+        target.replace(rows)
+        return time.perf_counter() - started
+
+    seconds_to_load("/a", "/b'\\é", "", "/kept")
+    alone = seconds_to_load(*["/a"] * 6000)
+    beside_others = seconds_to_load(*["/b'\\é", ""] * 3000)
+    counts = target.read().groupBy("source_endpoint").count()
+    assert_same_rows(counts, [("/a", 6000), ("/b'\\é", 3000), ("", 3000), ("/kept", 1)])
+    assert beside_others < 10 * alone
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = scratch.materialise(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
