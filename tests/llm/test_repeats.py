@@ -200,6 +200,24 @@ def test_texts_without_repeated_bytes_are_not_shuffled(spark, as_if_large, monke
     assert 0 < cutting < size / 10
 
 
+def test_texts_with_repeated_bytes_are_cut_without_another_shuffle(spark, as_if_large):
+    rows = [(n, prose(n, 1000) + prose(999, 100)) for n in range(100)]
+    cut = remove_repeated_bytes(documents(spark, rows, clashing=False), keep_first=False)
+    assert all(row.spans for row in cut.collect())
+    moved = shuffled_bytes(cut._jdf.queryExecution().executedPlan())
+    assert 0 < moved < sum(len(text) for _, text in rows) / 10
+    assert not spark.catalog.listTables(pattern="texts_*")
+
+
+def test_odd_and_repeated_rows_keep_all_their_columns(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(corpus, "SIEVE_WORDS", 1)
+    rows = [*tangled_rows(), *odd_rows(long_words=200), *[(None, None), (7, ""), (7, "t" * 50)] * 2]
+    docs = documents(spark, rows).drop("spans", "kept")
+    cut = remove_repeated_bytes(docs, 40, keep_first=False)
+    assert cut.dtypes[:-2] == docs.dtypes
+    assert_same_rows(cut.select(docs.columns), docs)
+
+
 def test_an_overfull_sieve_changes_no_result(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(corpus, "SIEVE_WORDS", 1)
     rows, expected = few_repeats()
