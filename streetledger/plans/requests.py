@@ -20,10 +20,13 @@ from streetledger.plans import summaries
 from streetledger.plans.geocoding import with_centres
 from streetledger.plans.streets import STREET_POINT, busiest_first, named, point_totals
 from streetledger.runtime.reporting import report_problems
-from streetledger.runtime.scratch import materialise
+from streetledger.runtime.scratch import materialise, reusable
 
 CIRCLE = (*CENTRE, "radius_metres")
-SEARCH = (*CIRCLE, "first_day")
+
+# Circles go by number. Keyed by coordinates, rows would be wider, and shuffled anew for every
+# window and join, since Spark normalises floating-point keys for each.
+SEARCH = ("circle_no", "first_day")
 
 # Longer periods reach past every date, and would only overflow the calendar.
 _MAX_MONTHS = 1_200_000
@@ -112,7 +115,9 @@ class Searches:
         dated = self._crimes.select(F.unix_date("crime_date")).distinct()
         self._days = sorted(day for (day,) in dated.collect())
         later = F.filter(F.lit(self._days).cast("array<int>"), lambda day: day >= F.col("start"))
-        self.rows = with_computed(located, first_day=F.get(later, 0))
+        asked = with_computed(located, first_day=F.get(later, 0))
+        self._circles = _numbered_circles(asked)
+        self.rows = reusable(_with_circle_no(asked, self._circles))
 
     def counts(
         self, count: Callable[[DataFrame], DataFrame], *labels: str, few_labels: bool = True
@@ -126,12 +131,10 @@ class Searches:
         last_day = next((day for day in self._days if day >= self._latest), None)
         day = F.least(F.unix_date("crime_date"), F.lit(last_day))
         points = count(self._crimes.where(is_located()).withColumn("day", day))
-        periods = F.sort_array(F.collect_set("first_day")).alias("first_days")
-        circles = self.rows.select(*SEARCH).dropna().groupBy(*CIRCLE).agg(periods)
         if few_labels:
-            pairs = unbundled(varying_radius_join(bundled(points), circles, "radius_metres"))
+            pairs = unbundled(varying_radius_join(bundled(points), self._circles, "radius_metres"))
         else:
-            pairs = varying_radius_join(points, circles, "radius_metres")
+            pairs = varying_radius_join(points, self._circles, "radius_metres")
         return (
             pairs.withColumn("first_day", F.explode("first_days"))
             .where(F.col("day") >= F.col("first_day"))
@@ -140,6 +143,20 @@ class Searches:
         )
 
 
+def _numbered_circles(asked: DataFrame) -> DataFrame:
+    """Each distinct circle with its `first_days` and a `circle_no`, which writing it down fixes."""
+    periods = F.sort_array(F.collect_set("first_day")).alias("first_days")
+    circles = asked.select(*CIRCLE, "first_day").dropna().groupBy(*CIRCLE).agg(periods)
+    return materialise(circles.withColumn("circle_no", F.monotonically_increasing_id()))
+
+
+def _with_circle_no(asked: DataFrame, circles: DataFrame) -> DataFrame:
+    """Requests without a circle get scattered negative numbers, as null would be one hot key."""
+    numbered = balanced_join(asked, circles.drop("first_days"), CIRCLE, "left")
+    unused = F.hash("request_id").cast("long") - 2**31
+    return numbered.withColumn("circle_no", F.coalesce("circle_no", unused))
+
+
 def _searches(
     requests: DataFrame, request_type: str, postcodes: DataFrame, crimes: DataFrame
 ) -> Searches:
@@ -151,8 +168,10 @@ def _summaries(requests: DataFrame, postcodes: DataFrame, crimes: DataFrame) ->
     facets = searches.counts(
         lambda rows: summaries.count_facets(rows, [*POINT, "day"]), "category_name", "crime_month"
     )
+    # The few counts of a search lie in different tasks, and are smaller as rows than as part lists.
+    nested = summaries.nest(facets.repartition(*SEARCH), SEARCH)
     results = summaries.summary_or_empty()
-    return balanced_join(searches.rows, summaries.nest(facets, SEARCH), SEARCH, "left").select(
+    return balanced_join(searches.rows, nested, SEARCH, "left").select(
         "request_id",
         "request_type",
         "found",

@@ -1,12 +1,15 @@
 """Searches and district reports on a small town whose answers can be worked out by hand."""
 
+import re
+
 import pytest
 
 from streetledger.jobs.searches import postcode_hotspots, postcode_summary
 from streetledger.plans import districts, requests, searches, streets
 from streetledger.plans.geocoding import UnknownPostcodeError
+from streetledger.runtime.session import configured
 from tests.builders import TODAY, at, crime, table
-from tests.compare import physical_plan, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 # Mill Lane is 445 m from the postcode, the unnamed street 451 m and Far Road 556 m.
 TOWN = [
@@ -89,6 +92,36 @@ def test_extreme_periods_do_not_overflow(spark, crimes, postcodes):
     assert [total for _, _, total in sorted(rows_of(totals))] == [0, 23]
 
 
+def search_log(spark):
+    """Requests of both kinds: one logged twice, and some that have no circle or no period."""
+    typed = [("QX1 1AA", None, None), ("qx11aa", 100, 13), ("QX1 1AA", -1, None)]
+    typed += [("QX1 1AA", 500, 0), ("QX9 9ZZ", None, None), ("nowhere", 5, 5), (None, None, None)]
+    asked = [
+        (number, at("2024-06-15"), kind, *one)
+        for kind, first in (("summary", 0), ("hotspots", 10))
+        for number, one in enumerate(typed, first)
+    ]
+    return table(spark, "search_requests", [*asked, asked[0]])
+
+
+def test_odd_and_repeated_requests_get_one_answer_each(spark, crimes, postcodes, as_if_large):
+    answers = requests.answer_all(search_log(spark), postcodes, crimes)
+    totals = [11, 19, 0, 0, 0, None, None]
+    hotspots = [(7, 3), (7,), (), (7, 3), (), None, None]
+    assert_same_rows(
+        answers.select("request_id", "total_crimes", answers.hotspots.total_crimes.alias("each")),
+        [(number, total, None) for number, total in enumerate(totals)]
+        + [(number, None, each) for number, each in enumerate(hotspots, 10)],
+    )
+
+
+def test_answers_meet_their_requests_where_they_were_made(spark, crimes, postcodes):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(requests.answer_all(search_log(spark), postcodes, crimes))
+    # Each kind shuffles to add up its counts, to gather them by search, and to bring the requests.
+    assert len(re.findall(r"hashpartitioning\(.*first_day", plan)) == 6
+
+
 def test_scorecard_is_ordered_and_sends_halves_to_the_even_digit(crimes):
     scores = districts.scorecard(crimes, TODAY)
     shown = scores.select("postcode_district", "total_crimes_12m", "drugs", "avg_crimes_per_month")
