Scan the stored crimes less often in api_incident_upsert

Symptom: api_incident_upsert read 9.95 million rows to merge 0.2 million incidents into a table of 1.2 million.
Evidence: The merge read the stored feed rows five times. The split by reply was repeated under both halves of the compaction, and versions were counted even when that could add no partition.
Fix: One narrow pass finds the partitions that gain rows and those that hold rows of the same replies, and only the latter are split and joined. Versions are counted only if another partition has an identified row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1214 -> 934 s, shuffle 5.34 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3574 -> 3546 s, shuffle 32.65 -> 29.01 GB, spill 0.00 -> 0.00 GB, read 41.37 -> 27.75 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1022 -> 976 s, shuffle 5.33 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """Reports on the saved feed replies, and their way into the crimes table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import month_text, utc_date
@@ -74,23 +74,48 @@ def merge_replies(table: CrimeTable, responses: DataFrame) -> None:
     """
     table.recover()
     incoming, stored = materialise(table.with_partition(feed_crimes(responses))), table.scan()
-    contested = _contested_partitions(stored.unionByName(incoming), table.partition)
-    touched = contested.union(incoming.select(table.partition)).distinct()
-    partitions = [row[0] for row in touched.collect()]
+    gaining, repeated = _partitions_of_replies(stored, incoming, table.partition)
+    contested = _contested_partitions(stored, incoming, table.partition, gaining)
+    partitions = sorted(gaining | contested)
 
     stored = stored.where(F.col(table.partition).isin(partitions))
-    from_a_reply = F.col("response_id").isNotNull()
-    replies = incoming.select("response_id").distinct()
-    from_other_replies = stored.where(from_a_reply).join(replies, "response_id", "left_anti")
-    merged = stored.where(~from_a_reply).unionByName(from_other_replies).unionByName(incoming)
-    table.rewrite(compact(merged), partitions)
+    if repeated:
+        in_doubt = F.col(table.partition).isin(repeated) & F.col("response_id").isNotNull()
+        replies = incoming.select("response_id").distinct()
+        from_other_replies = stored.where(in_doubt).join(replies, "response_id", "left_anti")
+        stored = stored.where(~in_doubt).unionByName(from_other_replies)
+    table.rewrite(compact(stored.unionByName(incoming)), partitions)
+
+
+def _partitions_of_replies(
+    stored: DataFrame, incoming: DataFrame, partition: str
+) -> tuple[set[str], set[str]]:
+    """The partitions that gain a row, and those that already hold rows of the same replies."""
+    from_replies = stored.where(F.col("response_id").isNotNull())
+    origins = (
+        incoming.select("response_id", partition, F.lit(True).alias("is_new"))
+        .union(from_replies.select("response_id", partition, F.lit(False)))
+        .distinct()
+        .withColumn("is_merged", F.bool_or("is_new").over(Window.partitionBy("response_id")))
+    )
+    found = origins.where("is_merged").select(partition, "is_new").distinct().collect()
+    return {name for name, new in found if new}, {name for name, new in found if not new}
+
 
+def _contested_partitions(
+    stored: DataFrame, incoming: DataFrame, partition: str, gaining: set[str]
+) -> set[str]:
+    """The partitions besides the `gaining` that hold a version of an incident with more than one.
 
-def _contested_partitions(rows: DataFrame, partition: str) -> DataFrame:
-    """The partitions that hold a version of an incident with more than one."""
+    Versions are counted only if one of them has an identified row, which no bulk load brings.
+    """
+    if stored.where(~F.col(partition).isin(gaining) & is_identified()).isEmpty():
+        return set()
     incidents = (
-        rows.where(is_identified())
+        stored.unionByName(incoming)
+        .where(is_identified())
         .groupBy("persistent_id")
         .agg(F.count("*").alias("versions"), F.collect_set(partition).alias("partitions"))
     )
-    return incidents.where("versions > 1").select(F.explode("partitions"))
+    contested = incidents.where("versions > 1").select(F.explode("partitions")).distinct()
+    return {name for (name,) in contested.collect()} - gaining

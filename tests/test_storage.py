@@ -160,6 +160,34 @@ def test_a_merge_moves_an_incident_and_leaves_other_months_unwritten(spark, tmp_
     assert untouched.exists()
 
 
+def test_a_merge_of_new_replies_scans_the_table_twice_to_rewrite_it(spark, tmp_path, monkeypatch):
+    crimes, plans = Warehouse(spark, str(tmp_path)).crimes, []
+    body = '[{"persistent_id": "a", "month": "2024-01"}, {"month": "2024-01"}]'
+    earlier, later = ([(n, at("2024-06-02"), "QX1", "/feed", 200, body)] for n in (1, 2))
+    merge_replies(crimes, table(spark, "api_responses", earlier))
+    monkeypatch.setattr(crimes, "rewrite", lambda rows, _: plans.append(physical_plan(rows)))
+    merge_replies(crimes, table(spark, "api_responses", later))
+    assert plans[0].count("PartitionFilters") == 2 and "Join" not in plans[0]
+
+
+def test_a_merge_settles_odd_ids_and_replaces_only_its_own_replies(spark, tmp_path):
+    crimes = Warehouse(spark, str(tmp_path)).crimes
+    twice = [crime(month, persistent_id="twice") for month in ("2023-01", "2023-02")]
+    crimes.append(table(spark, "crimes", [*twice, *[crime(), crime(persistent_id=" ")] * 2]))
+
+    def merged(bodies: dict[int, str | None]):
+        replies = [(n, at("2024-06-02"), "QX1", "/feed", 200, body) for n, body in bodies.items()]
+        merge_replies(crimes, table(spark, "api_responses", replies))
+        return crimes.scan().select("persistent_id", "crime_month", "response_id")
+
+    stored = [("twice", "2023-02", None), *[(None, "2024-01", None), (" ", "2024-01", None)] * 2]
+    assert_same_rows(merged({}), stored)
+    body = '[{"month": "2024-01"}, {"persistent_id": "withdrawn", "month": "2024-01"}]'
+    merged({1: body, 2: '[{"month": "2024-01"}]', 3: None})
+    again = merged({1: '[{"month": "2024-01"}]'})
+    assert_same_rows(again, [*stored, (None, "2024-01", 1), (None, "2024-01", 2)])
+
+
 def test_the_next_start_completes_a_merge_that_stopped_in_the_swap(spark, tmp_path, monkeypatch):
     crimes = Warehouse(spark, str(tmp_path)).crimes
     stored = [crime(persistent_id="stays"), crime("2023-05", persistent_id="moved")]
